@@ -109,7 +109,7 @@ def stamp_and_route(app_logs: DataFrame) -> DataFrame:
     )
 
 
-def rejects(app_logs: DataFrame) -> DataFrame:
+def reject_rows(app_logs: DataFrame) -> DataFrame:
     """Rows that cannot be routed or parsed, with the reason and the raw body.
 
     'not_json': the body is null, empty or not one JSON object.
@@ -121,13 +121,16 @@ def rejects(app_logs: DataFrame) -> DataFrame:
     reason = F.when(~obj | F.col("j").isNull(), F.lit("not_json")).when(
         j["type"].isin(STARTUP, EVENT) & L.device_id(j).isNull(), F.lit("missing_mid")
     )
-    return (
-        p.select("log_id", "received_at", reason.alias("reason"), F.col("body").alias("raw"))
-        .where(F.col("reason").isNotNull())
-        .dropDuplicates(["log_id"])
+    return p.select("log_id", "received_at", reason.alias("reason"), F.col("body").alias("raw")).where(
+        F.col("reason").isNotNull()
     )
 
 
+def rejects(app_logs: DataFrame) -> DataFrame:
+    """One reject row per failing ``log_id``."""
+    return reject_rows(app_logs).dropDuplicates(["log_id"])
+
+
 def received_between(app_logs: DataFrame, start_utc: Column, end_utc: Column) -> DataFrame:
     """Rows received in [start, end); pushed down to the Parquet scan."""
     return app_logs.where((F.col("received_at") >= start_utc) & (F.col("received_at") < end_utc))
