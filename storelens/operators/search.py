@@ -103,7 +103,9 @@ def scored_matches(day_rows: DataFrame, keyword: str) -> DataFrame:
     )
 
 
-RANK_ORDER = [F.col("score").desc(), F.col("user_id").asc(), F.col("sku_id").asc()]
+def rank_order() -> list[Column]:
+    """Score descending, then user_id and sku_id ascending by code point."""
+    return [F.col("score").desc(), F.col("user_id").asc(), F.col("sku_id").asc()]
 
 
 def facet(matches: DataFrame, field: str, k: int) -> DataFrame:

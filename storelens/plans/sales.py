@@ -45,8 +45,8 @@ def _ranked_page(spark, base_dir, day, keyword, page_no, page_size) -> DataFrame
     scored = Q.scored_matches(_day(spark, base_dir, day), keyword)
     skip = (page_no - 1) * page_size
     # Only the first page_no * page_size rows are kept, by a bounded top-k sort.
-    top = scored.orderBy(*Q.RANK_ORDER).limit(skip + page_size)
-    ranked = Q.top_k_ranked(top, Q.RANK_ORDER, "rank")
+    top = scored.orderBy(*Q.rank_order()).limit(skip + page_size)
+    ranked = Q.top_k_ranked(top, Q.rank_order(), "rank")
     return ranked.where(F.col("rank") > skip)
 
 
@@ -70,7 +70,7 @@ def sale_search_page(
 def sale_relevance_ranking(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Every match of the day ranked by BM25, then user_id and sku_id."""
     scored = Q.scored_matches(_day(spark, base_dir, day), keyword).select("score", "user_id", "sku_id", "sku_name")
-    ranked = global_row_number(scored, Q.RANK_ORDER, "rank")
+    ranked = global_row_number(scored, Q.rank_order(), "rank")
     return ranked.select("rank", "score", "user_id", "sku_id", "sku_name")
 
 
