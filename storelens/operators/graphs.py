@@ -14,11 +14,27 @@ from pyspark.sql import functions as F
 from storelens.session import checkpoint_root
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 200, check_every: int = 5) -> DataFrame:
+# Largest edge or node list that a PageRank round broadcasts; beyond it the
+# round joins by shuffling.
+BROADCAST_ROWS = 1_000_000
+
+
+def _sized(df: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a side whose counted row number is within the limit."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 300, rounds_per_job: int = 10) -> DataFrame:
     """PageRank of weighted edges (src, dst, w): (node, rank), ranks summing to 1.
 
-    Pages without out-weight spread their rank evenly over all pages.
+    Pages without out-weight spread their rank evenly over all pages. Since
+    ranks sum to 1, the teleport and dangling shares together are one uniform
+    term, ``(1 - damping * total inflow) / n``, so a round is one join and one
+    grouped sum over the edges. ``rounds_per_job`` rounds are chained into one
+    job, then checkpointed and tested for convergence (L1 change below tol).
     """
+    from pyspark.sql import Window
+
     checkpoint_root(edges.sparkSession)
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.checkpoint(eager=True)
@@ -27,30 +43,27 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
         return nodes.select("node", F.lit(0.0).alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")).checkpoint(eager=True)
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
+    norm_side, node_side = _sized(norm, norm.count()), _sized(nodes, n)
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
-    base = (1.0 - damping) / n
-    for i in range(1, max_rounds + 1):
-        dangling = ranks.join(has_out, "node", "left").where(F.col("_has_out").isNull()).agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d")
-        )
-        flow = ranks.join(norm, ranks["node"] == norm["src"]).groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("rank") * F.col("p")).alias("_in")
-        )
-        new = nodes.join(flow, "node", "left").select(
-            "node",
-            (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + dangling.scalar() / F.lit(n))).alias("rank"),
-        )
-        if i % check_every == 0:
-            new = new.checkpoint(eager=True)
-            delta = new.join(ranks.withColumnRenamed("rank", "_old"), "node").agg(
-                F.sum(F.abs(F.col("rank") - F.col("_old")))
-            ).first()[0]
-            ranks = new
-            if delta is not None and delta < tol:
-                break
-        else:
-            ranks = new
+    # The window spans the page rows only (one per page), never the edges.
+    everything = Window.partitionBy()
+    done = 0
+    while done < max_rounds:
+        previous = ranks
+        for _ in range(min(rounds_per_job, max_rounds - done)):
+            inflow = ranks.join(norm_side, ranks["node"] == norm_side["src"]).groupBy(F.col("dst").alias("node")).agg(
+                F.sum(F.col("rank") * F.col("p")).alias("_in")
+            )
+            full = node_side.join(inflow, "node", "left").select("node", F.coalesce("_in", F.lit(0.0)).alias("_in"))
+            uniform = (F.lit(1.0) - F.lit(damping) * F.sum("_in").over(everything)) / F.lit(n)
+            ranks = full.select("node", (F.lit(damping) * F.col("_in") + uniform).alias("rank"))
+            done += 1
+        ranks = ranks.checkpoint(eager=True)
+        delta = ranks.join(previous.withColumnRenamed("rank", "_old"), "node").agg(
+            F.sum(F.abs(F.col("rank") - F.col("_old")))
+        ).first()[0]
+        if delta is not None and delta < tol:
+            break
     return ranks
 
 
