@@ -1,9 +1,11 @@
 """Column functions for app log bodies.
 
-A body is parsed once with ``from_json`` under a fixed schema. The device id
-is read as a variant so that its JSON type can be checked: only a JSON string
-counts as a device. Numbers in text fields come back as their JSON text, so a
-uid of 7 and one of "7" are the same user.
+A body is parsed once with ``from_json`` under a fixed schema. Numbers in
+text fields come back as their JSON text, so a uid of 7 and one of "7" are
+the same user. Only a JSON string counts as a device id; since a number,
+boolean, object or array reads back as text starting with a digit, '-', '{'
+or '[' (or as 'true'/'false'), only such texts are parsed again to check the
+JSON type.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BODY_SCHEMA = (
-    "struct<type:string, mid:variant, uid:string, os:string, appid:string, area:string, "
+    "struct<type:string, mid:string, uid:string, os:string, appid:string, area:string, "
     "ch:string, vs:string, evid:string, pgid:string, npgid:string, itemid:string, "
     "_corrupt_record:string>"
 )
@@ -28,13 +30,13 @@ def is_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
 
 
-def device_id(parsed: Column) -> Column:
+def device_id(parsed: Column, body: Column) -> Column:
     """``mid`` when it is a non-empty JSON string, kept exactly as sent; else null."""
-    mid = parsed["mid"]
-    text = F.try_variant_get(mid, "$", "string")
-    return F.when(
-        (F.schema_of_variant(mid) == F.lit("STRING")) & (F.length(text) > 0), text
-    )
+    text = parsed["mid"]
+    ambiguous = text.rlike(r"^[-0-9\[{]") | text.isin("true", "false")
+    as_variant = F.from_json(body, "struct<mid:variant>")["mid"]
+    is_string = F.when(ambiguous, F.schema_of_variant(as_variant) == F.lit("STRING")).otherwise(F.lit(True))
+    return F.when((F.length(text) > 0) & is_string, text)
 
 
 def whole_int(text: Column) -> Column:

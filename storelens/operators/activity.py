@@ -39,6 +39,17 @@ def dau_records(launches: DataFrame) -> DataFrame:
     return rows.withColumn("log_type", F.lit("startup")).select(*DAU_COLUMNS)
 
 
+def first_launch_hours(launches: DataFrame) -> DataFrame:
+    """(log_date, mid, log_hour) of each device's earliest launch per day.
+
+    Only the time is needed, so a plain ``min`` (a hash aggregate, combined on
+    the map side) replaces the struct minimum of ``dau_records``; ties on the
+    time cannot change the hour.
+    """
+    firsts = launches.groupBy("log_date", "mid").agg(F.min("event_time").alias("event_time"))
+    return firsts.select("log_date", "mid", "event_time", F.date_format("event_time", "HH").alias("log_hour"))
+
+
 def first_seen_per_day(df: DataFrame, key: str, date_col: str = "log_date") -> DataFrame:
     """Count keys by the date of their first appearance: (log_date, n)."""
     first = df.groupBy(key).agg(F.min(date_col).alias(date_col))

@@ -18,8 +18,16 @@ EVENT = "event"
 
 
 def parsed_logs(app_logs: DataFrame) -> DataFrame:
-    """log_id, received_at, body and the parsed struct ``j``."""
-    return app_logs.select("log_id", "received_at", "body", L.parse_body(F.col("body")).alias("j"))
+    """log_id, received_at, body and the parsed struct ``j``, parsed once per row.
+
+    The struct is produced by a generator (one-element explode) rather than a
+    projection: the optimizer moves filters below projections by inlining
+    their expressions, which would repeat the JSON parse in every predicate,
+    but it does not inline through a generator.
+    """
+    return app_logs.select(
+        "log_id", "received_at", "body", F.explode(F.array(L.parse_body(F.col("body")))).alias("j")
+    )
 
 
 def _time_parts(ts: Column) -> list[Column]:
@@ -30,15 +38,25 @@ def _time_parts(ts: Column) -> list[Column]:
     ]
 
 
+def may_have_type(body: Column, type_name: str) -> Column:
+    """Cheap exact pre-filter before JSON parsing.
+
+    A body whose decoded ``type`` is ``type_name`` holds that word literally,
+    unless a letter of it is written as a \\uXXXX escape (the only JSON escape
+    that yields a letter). Bodies with neither are skipped without parsing.
+    """
+    return body.contains(type_name) | body.contains("\\u")
+
+
 def launches(app_logs: DataFrame) -> DataFrame:
     """Startup logs with a device: one row per received copy.
 
     A launch is a JSON object with ``type`` exactly 'startup' and ``mid`` a
     non-empty string. ``uid`` is its JSON text, so 7 and "7" are one user.
     """
-    p = parsed_logs(app_logs)
+    p = parsed_logs(app_logs.where(may_have_type(F.col("body"), STARTUP)))
     j = F.col("j")
-    mid = L.device_id(j)
+    mid = L.device_id(j, F.col("body"))
     return p.where(L.is_object(j) & (j["type"] == STARTUP) & mid.isNotNull()).select(
         "log_id",
         *_time_parts(F.col("received_at")),
@@ -59,9 +77,9 @@ def events(app_logs: DataFrame) -> DataFrame:
     Page and item ids are ints when the JSON holds an integer or a string of
     digits, else null.
     """
-    p = parsed_logs(app_logs)
+    p = parsed_logs(app_logs.where(may_have_type(F.col("body"), EVENT)))
     j = F.col("j")
-    mid = L.device_id(j)
+    mid = L.device_id(j, F.col("body"))
     return p.where(L.is_object(j) & (j["type"] == EVENT) & mid.isNotNull()).select(
         "log_id",
         *_time_parts(F.col("received_at")),
@@ -92,11 +110,11 @@ def stamp_and_route(app_logs: DataFrame) -> DataFrame:
     earlier ``ts`` is replaced. The topic is 'startup' for ``type`` exactly
     'startup', else 'event'. One row per received copy.
     """
-    p = app_logs.select(
-        "log_id",
-        "received_at",
-        L.parse_body(F.col("body")).alias("j"),
-        F.from_json("body", "map<string,variant>").alias("m"),
+    both = F.struct(
+        L.parse_body(F.col("body")).alias("j"), F.from_json("body", "map<string,variant>").alias("m")
+    )
+    p = app_logs.select("log_id", "received_at", F.explode(F.array(both)).alias("_p")).select(
+        "log_id", "received_at", "_p.j", "_p.m"
     )
     j = F.col("j")
     kept = F.map_filter("m", lambda k, v: k != F.lit("ts"))
@@ -119,7 +137,7 @@ def reject_rows(app_logs: DataFrame) -> DataFrame:
     j = F.col("j")
     obj = L.is_object(j)
     reason = F.when(~obj | F.col("j").isNull(), F.lit("not_json")).when(
-        j["type"].isin(STARTUP, EVENT) & L.device_id(j).isNull(), F.lit("missing_mid")
+        j["type"].isin(STARTUP, EVENT) & L.device_id(j, F.col("body")).isNull(), F.lit("missing_mid")
     )
     return p.select("log_id", "received_at", reason.alias("reason"), F.col("body").alias("raw")).where(
         F.col("reason").isNotNull()

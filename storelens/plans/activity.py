@@ -16,7 +16,7 @@ from storelens.operators import app_logs as AL
 from storelens.plans.common import DEFAULT_DAY, as_date, at_least, utc_midnight
 from storelens.session import job_folder, prepare
 from storelens.sources.sinks import append_partitioned, read_back
-from storelens.sources.tables import read_table
+from storelens.sources.tables import read_table, spread
 
 DAU_SCHEMA = (
     "mid string, log_id bigint, event_time timestamp, log_hour string, log_hour_minute string, "
@@ -26,7 +26,7 @@ DAU_SCHEMA = (
 
 
 def _logs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(prepare(spark), base_dir, "app_logs")
+    return spread(read_table(prepare(spark), base_dir, "app_logs"))
 
 
 def _logs_on_days(spark: SparkSession, base_dir: str, first: dt.date, last: dt.date) -> DataFrame:
@@ -62,7 +62,7 @@ def launch_count_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _dau_of_day(spark: SparkSession, base_dir: str, day: dt.date, first: dt.date | None = None) -> DataFrame:
     logs = _logs_on_days(spark, base_dir, first or day, day)
-    return A.dau_records(AL.launches(logs))
+    return A.first_launch_hours(AL.launches(logs))
 
 
 def dau_hourly_comparison(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:

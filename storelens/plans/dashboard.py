@@ -61,7 +61,7 @@ def daily_totals_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hourly_series_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    dau = A.dau_records(AL.launches(_logs(spark, base_dir)))
+    dau = A.first_launch_hours(AL.launches(_logs(spark, base_dir)))
     dau_h = dau.groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour")).agg(
         F.count(F.lit(1)).alias("dau")
     )

@@ -17,7 +17,7 @@ from storelens.plans.common import DEFAULT_DAY, as_date, at_least
 from storelens.session import job_folder, prepare
 from storelens.sources.change_log import change_rows
 from storelens.sources.sinks import append_partitioned, read_back
-from storelens.sources.tables import read_table
+from storelens.sources.tables import read_table, spread
 
 ORDERS_SCHEMA = (
     "entry_id bigint, id string, user_id string, area string, consignee string, "
@@ -27,7 +27,7 @@ ORDERS_SCHEMA = (
 
 
 def _binlog(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(prepare(spark), base_dir, "binlog_entries")
+    return spread(read_table(prepare(spark), base_dir, "binlog_entries"))
 
 
 def valid_orders(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,16 +45,29 @@ def select_entries(
 
 
 def row_images(entries: DataFrame) -> DataFrame:
-    """One row per changed row: entry fields, row_index, before and after maps."""
+    """One row per changed row: entry fields, row_index, before and after maps.
+
+    The maps are built inside the generator's input, once per changed row;
+    filters on fields derived from them then stay above the generator instead
+    of being inlined (and the maps rebuilt) in every predicate.
+    """
+    images = F.transform(
+        "rows",
+        lambda r: F.struct(
+            image_map(r["before"]).alias("before"),
+            image_map(r["after"]).alias("after"),
+            r["after"].alias("_after_cols"),
+        ),
+    )
     return entries.select(
         "entry_id", "executed_at", "schema_name", "table_name", "event_type",
-        F.posexplode("rows").alias("row_index", "r"),
+        F.posexplode(images).alias("row_index", "r"),
     ).select(
         "entry_id", "executed_at", "schema_name", "table_name", "event_type",
         F.col("row_index").cast("int").alias("row_index"),
-        image_map(F.col("r.before")).alias("before"),
-        image_map(F.col("r.after")).alias("after"),
-        F.col("r.after").alias("_after_cols"),
+        F.col("r.before").alias("before"),
+        F.col("r.after").alias("after"),
+        F.col("r._after_cols").alias("_after_cols"),
     )
 
 
