@@ -14,29 +14,45 @@ from storelens.plans.orders import daily_revenue, valid_orders
 
 
 def daily_totals(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """Three rows for one day: dau, newMid and orderAmount, in that order."""
+    """Three rows for one day: dau, newMid and orderAmount, in that order.
+
+    Active and new devices come from one pass over the launches: per device,
+    the first launch date and whether it launched on the day.
+    """
     d = F.lit(as_date(day))
     launches = AL.launches(_logs(spark, base_dir))
-    first = launches.groupBy("mid").agg(F.min("log_date").alias("first_date"))
-    dau = launches.where(F.col("log_date") == d).agg(F.count_distinct("mid").alias("value"))
-    new = first.where(F.col("first_date") == d).agg(F.count(F.lit(1)).alias("value"))
+    per_device = launches.groupBy("mid").agg(
+        F.min("log_date").alias("first_date"), F.max((F.col("log_date") == d).cast("int")).alias("on_day")
+    )
+    devices = per_device.agg(
+        F.count_if(F.col("on_day") == 1).alias("dau"), F.count_if(F.col("first_date") == d).alias("new")
+    )
     amount = valid_orders(spark, base_dir).where(F.col("create_date") == d).agg(
         O.money_as_double(F.sum("total_amount")).alias("value")
     )
-    rows = [(1, "dau", dau), (2, "newMid", new), (3, "orderAmount", amount)]
-    out = None
-    for pos, name, agg in rows:
-        part = agg.select(F.lit(pos).alias("position"), F.lit(name).alias("id"), F.col("value").cast("double"))
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def _per_day(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    launches = AL.launches(_logs(spark, base_dir))
-    dau = daily_dau(launches).withColumnRenamed("log_date", "day")
-    new = A.first_seen_per_day(launches, "mid").select(F.col("log_date").alias("day"), F.col("n").alias("new_devices"))
-    rev = daily_revenue(valid_orders(spark, base_dir)).withColumnRenamed("create_date", "day")
-    return dau, new, rev
+    parts = [
+        devices.select(F.lit(1).alias("position"), F.lit("dau").alias("id"), F.col("dau").cast("double").alias("value")),
+        devices.select(F.lit(2).alias("position"), F.lit("newMid").alias("id"), F.col("new").cast("double").alias("value")),
+        amount.select(F.lit(3).alias("position"), F.lit("orderAmount").alias("id"), F.col("value").cast("double")),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _device_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per launch date: active devices and devices launching for the first time.
+
+    One shuffle makes the (device, date) pairs; a window over each device's
+    dates (bounded by the days it was active) marks its first one.
+    """
+    from pyspark.sql import Window
+
+    pairs = AL.launches(_logs(spark, base_dir)).select("mid", "log_date").distinct()
+    first = F.min("log_date").over(Window.partitionBy("mid"))
+    return (
+        pairs.select("log_date", (F.col("log_date") == first).alias("_first"))
+        .groupBy(F.col("log_date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("dau"), F.count_if("_first").alias("new_devices"))
+    )
 
 
 def _day_span(*frames: DataFrame) -> DataFrame:
@@ -49,9 +65,10 @@ def _day_span(*frames: DataFrame) -> DataFrame:
 
 
 def daily_totals_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    dau, new, rev = _per_day(spark, base_dir)
-    spine = _day_span(dau, rev)
-    j = spine.join(dau, "day", "left").join(new, "day", "left").join(rev, "day", "left")
+    devices = _device_days(spark, base_dir)
+    rev = daily_revenue(valid_orders(spark, base_dir)).withColumnRenamed("create_date", "day")
+    spine = _day_span(devices, rev)
+    j = spine.join(devices, "day", "left").join(rev, "day", "left")
     return j.select(
         "day",
         F.coalesce("dau", F.lit(0).cast("bigint")).alias("dau"),
