@@ -74,3 +74,16 @@ def whole_years(born: Column, on: Column) -> Column:
 
 def hour_labels() -> list[str]:
     return [f"{h:02d}" for h in range(24)]
+
+
+def label(code: Column, labels: dict[str, str]) -> Column:
+    """Display label of a code (for example a gender or an age band); null when unknown."""
+    pairs = []
+    for k, v in labels.items():
+        pairs += [F.lit(k), F.lit(v)]
+    return F.try_element_at(F.create_map(*pairs), code)
+
+
+def today(tz: str = "UTC") -> Column:
+    """The current date in a time zone, for use as a default query day."""
+    return F.to_date(F.from_utc_timestamp(F.current_timestamp(), tz))

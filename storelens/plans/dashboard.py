@@ -130,3 +130,37 @@ def area_activity_vs_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce("orders", F.lit(0).cast("bigint")).alias("orders"),
         O.money_as_double(F.col("amount_exact")).alias("amount"),
     )
+
+
+HOURLY_METRICS = ("dau", "orderAmount")
+
+
+def hourly_comparison(spark: SparkSession, base_dir: str, metric: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """The dashboard's hourly chart: metric 'dau' or 'orderAmount', today against the day before."""
+    from storelens.plans.activity import dau_hourly_comparison
+    from storelens.plans.orders import order_amount_hourly_comparison
+
+    if metric == "dau":
+        return dau_hourly_comparison(spark, base_dir, day)
+    if metric == "orderAmount":
+        return order_amount_hourly_comparison(spark, base_dir, day)
+    raise ValueError(f"metric must be one of {HOURLY_METRICS}, got {metric!r}")
+
+
+def totals_response(totals: DataFrame) -> DataFrame:
+    """The totals as one JSON array of {id, name, value} in position order.
+
+    ``totals`` has one row per metric (three), gathered into one row.
+    """
+    names = {"dau": "active devices", "newMid": "new devices", "orderAmount": "order revenue"}
+    from storelens.functions.text import label
+
+    items = F.array_sort(F.collect_list(F.struct("position", "id", label(F.col("id"), names).alias("name"), "value")))
+    return totals.agg(F.to_json(F.transform(items, lambda e: e.dropFields("position"))).alias("json"))
+
+
+def hourly_response(hourly: DataFrame) -> DataFrame:
+    """The hourly chart as one JSON object {today: {hour: v}, yesterday: {hour: v}} over 24 rows."""
+    today = F.map_from_entries(F.collect_list(F.struct("hour", "today")))
+    yesterday = F.map_from_entries(F.collect_list(F.struct("hour", "yesterday")))
+    return hourly.agg(F.to_json(F.struct(today.alias("today"), yesterday.alias("yesterday"))).alias("json"))
