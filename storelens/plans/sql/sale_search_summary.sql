@@ -10,8 +10,8 @@ matches AS (
 ),
 aged AS (
   SELECT user_gender,
-         CASE WHEN regexp_full_match(trim(user_age, E' \t\n\r\x0b\x0c'), '[+-]?[0-9]+')
-              THEN TRY_CAST(trim(user_age, E' \t\n\r\x0b\x0c') AS INTEGER) END AS age
+         CASE WHEN regexp_full_match(trim(user_age, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(user_age, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS INTEGER) END AS age
   FROM matches
 ),
 counts AS (
