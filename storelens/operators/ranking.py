@@ -18,7 +18,10 @@ from storelens.session import checkpoint_root
 def global_row_number(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` = 1..n following ``order`` (ties broken arbitrarily but stably)."""
     checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    # A per-row tie-breaker lets the range partitioner split runs of equal
+    # keys (such as repeated rows) instead of sending each run to one task.
+    tie = F.monotonically_increasing_id().alias("_tie")
+    ordered = df.select("*", tie).orderBy(*order, F.col("_tie")).drop("_tie").checkpoint(eager=True)
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_pid"),

@@ -211,10 +211,11 @@ def load_dau_batch(spark: SparkSession, launches: DataFrame, dau_dir: str, seen_
     dau table and writes the grown seen set as the next version.
     """
     keys = ["log_date", "mid"]
+    # Reduce to one row per key first (combined map-side), then drop seen keys.
+    fresh = A.earliest_per_key(launches, keys, ["event_time", "log_id"], [])
     if batch > 0:
         seen = spark.read.parquet(f"{seen_dir}/v={batch - 1}")
-        launches = launches.join(seen, keys, "left_anti")
-    fresh = A.earliest_per_key(launches, keys, ["event_time", "log_id"], [])
+        fresh = fresh.join(seen, keys, "left_anti")
     fresh = fresh.checkpoint(eager=True)
     append_partitioned(fresh, dau_dir, "log_date")
     grown = fresh.select(*keys)
@@ -242,10 +243,11 @@ def dau_incremental_load(spark: SparkSession, base_dir: str, cutoff: str = "2026
 
 def late_records(launches: DataFrame, dau: DataFrame) -> DataFrame:
     """Earliest launch of each (log_date, mid) that the dau table lacks."""
-    missing = launches.join(dau.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
-    return A.earliest_per_key(missing, ["log_date", "mid"], ["event_time", "log_id"], []).select(
-        "log_date", "mid", "log_id", "event_time"
-    )
+    # One row per key before the anti join, so a device with a large share of
+    # all launches is reduced map-side instead of crossing the shuffle whole.
+    firsts = A.earliest_per_key(launches, ["log_date", "mid"], ["event_time", "log_id"], [])
+    missing = firsts.join(dau.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
+    return missing.select("log_date", "mid", "log_id", "event_time")
 
 
 def dau_late_reconcile(spark: SparkSession, base_dir: str, dau: DataFrame | None = None, late_dir: str | None = None) -> DataFrame:
