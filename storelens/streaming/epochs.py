@@ -39,3 +39,23 @@ def has_epochs(spark: SparkSession, path: str) -> bool:
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jvm_path) and len(fs.listStatus(jvm_path)) > 0
+
+
+def fresh_keys(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], part_col: str, schema: str, epoch: int) -> DataFrame:
+    """Rows of this micro-batch whose key no earlier epoch holds, one per key.
+
+    The earlier epochs are read only for the partitions (days) the batch
+    touches, and the batch is reduced to one row per key before the anti
+    join, so the work follows the batch, not the table.
+    """
+    batch = rows.dropDuplicates(keys)
+    if not has_epochs(spark, path):
+        return batch
+    touched = batch.select(part_col).distinct()
+    seen = read_epochs(spark, path, schema, before=epoch).join(touched, part_col, "left_semi").select(*keys)
+    return batch.join(seen, keys, "left_anti")
+
+
+def summed(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Current value of each group: the sum of its increments over all epochs."""
+    return df.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])

@@ -27,7 +27,7 @@ from storelens.operators import orders as O
 from storelens.operators.sessions import activity as activity_rows
 from storelens.operators.sessions import sessionize
 from storelens.sources.sinks import append_partitioned
-from storelens.streaming.epochs import latest_per_key, read_epochs, write_epoch
+from storelens.streaming.epochs import fresh_keys, latest_per_key, read_epochs, summed, write_epoch
 
 DEFAULT_DELAY = "30 hours"
 
@@ -112,27 +112,34 @@ def _touched_days(spark: SparkSession, path: str, days: DataFrame, upto: int) ->
     return rows.join(days, "log_date", "left_semi")
 
 
+DAU_KEY_SCHEMA = "mid string, log_id bigint, event_time timestamp, log_hour string, area string, log_date date"
+
+
 def start_dau_by_hour_area(raw_logs: DataFrame, root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Newly active devices per (log_date, log_hour, area), refreshed per micro-batch."""
+    """Newly active devices per (log_date, log_hour, area), as increments per micro-batch.
+
+    Each batch keeps its first launch of every (log_date, mid) not seen in an
+    earlier epoch, adds those keys to the key table and writes the count per
+    group as that epoch's increment; readers sum the increments.
+    """
     spark = raw_logs.sparkSession
 
     def batch(df: DataFrame, epoch: int) -> None:
-        rows = _launch_rows(df).persist()
-        write_epoch(rows, f"{root}/launches", epoch, "log_date")
-        days = rows.select("log_date").distinct()
-        dau = A.earliest_per_key(_touched_days(spark, f"{root}/launches", days, epoch), ["log_date", "mid"], ["event_time", "log_id"], ["log_hour", "area"])
-        counts = dau.groupBy("log_date", "log_hour", "area").agg(F.count(F.lit(1)).alias("devices"))
-        write_epoch(counts, f"{root}/counts", epoch)
-        rows.unpersist()
+        firsts = A.earliest_per_key(
+            AL.launches(df), ["log_date", "mid"], ["event_time", "log_id"], ["log_hour", "area"]
+        )
+        fresh = fresh_keys(spark, f"{root}/keys", firsts, ["log_date", "mid"], "log_date", DAU_KEY_SCHEMA, epoch).persist()
+        write_epoch(fresh.select("mid", "log_id", "event_time", "log_hour", "area", "log_date"), f"{root}/keys", epoch, "log_date")
+        inc = fresh.groupBy("log_date", "log_hour", "area").agg(F.count(F.lit(1)).alias("devices"))
+        write_epoch(inc, f"{root}/counts", epoch)
+        fresh.unpersist()
 
     return _start_batches(raw_logs, checkpoint, batch, "dau_by_hour_area", once)
 
 
 def read_dau_by_hour_area(spark: SparkSession, root: str) -> DataFrame:
     counts = read_epochs(spark, f"{root}/counts", "log_date date, log_hour string, area string, devices bigint")
-    # A day refreshed later replaces all of its groups, so take each day's latest epoch.
-    last = counts.groupBy("log_date").agg(F.max("epoch").alias("epoch"))
-    return counts.join(last, ["log_date", "epoch"]).select("log_date", "log_hour", "area", "devices")
+    return summed(counts, ["log_date", "log_hour", "area"], ["devices"])
 
 
 def start_hourly_buckets(raw_logs: DataFrame, root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -171,30 +178,48 @@ def read_hourly_buckets(spark: SparkSession, root: str) -> DataFrame:
 EVENT_SCHEMA = "log_id bigint, mid string, evid string, bucket_start timestamp, log_date date"
 
 
+EVENT_PAIR_SCHEMA = "bucket_start timestamp, evid_key string, mid string, log_date date"
+
+
 def start_event_minutes(raw_logs: DataFrame, root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Events and devices per (UTC minute, evid), refreshed for touched minutes."""
+    """Events and devices per (UTC minute, evid), as increments per micro-batch.
+
+    New events are those whose log_id no earlier epoch holds; new devices of
+    a group are (minute, evid, mid) triples no earlier epoch holds.
+    """
     spark = raw_logs.sparkSession
 
     def batch(df: DataFrame, epoch: int) -> None:
         rows = AL.events(df).select(
-            "log_id", "mid", "evid", F.date_trunc("minute", "event_time").alias("bucket_start"), "log_date"
+            "log_id", "mid", "evid", F.date_trunc("minute", "event_time").alias("bucket_start"), "log_date",
+            F.coalesce("evid", F.lit("\u0000")).alias("evid_key"),
+        )
+        ev = fresh_keys(spark, f"{root}/events", rows, ["log_id"], "log_date", EVENT_SCHEMA + ", evid_key string", epoch).persist()
+        write_epoch(ev, f"{root}/events", epoch, "log_date")
+        pairs = fresh_keys(
+            spark, f"{root}/pairs", ev.select("bucket_start", "evid_key", "mid", "log_date"),
+            ["bucket_start", "evid_key", "mid"], "log_date", EVENT_PAIR_SCHEMA, epoch,
         ).persist()
-        write_epoch(rows, f"{root}/events", epoch, "log_date")
-        touched = rows.select("log_date", "bucket_start").distinct()
-        all_rows = read_epochs(spark, f"{root}/events", EVENT_SCHEMA).where(F.col("epoch") <= epoch)
-        hit = all_rows.join(touched, ["log_date", "bucket_start"], "left_semi")
-        counts = hit.groupBy("bucket_start", "evid").agg(
-            F.count_distinct("log_id").alias("events"), F.count_distinct("mid").alias("devices")
+        write_epoch(pairs, f"{root}/pairs", epoch, "log_date")
+        inc_events = ev.groupBy("bucket_start", "evid_key").agg(F.count(F.lit(1)).alias("events"), F.first("evid").alias("evid"))
+        inc_devices = pairs.groupBy("bucket_start", "evid_key").agg(F.count(F.lit(1)).alias("devices"))
+        inc = inc_events.join(inc_devices, ["bucket_start", "evid_key"], "full").select(
+            "bucket_start", "evid_key", "evid",
+            F.coalesce("events", F.lit(0).cast("bigint")).alias("events"),
+            F.coalesce("devices", F.lit(0).cast("bigint")).alias("devices"),
         )
-        write_epoch(counts, f"{root}/counts", epoch)
-        rows.unpersist()
+        write_epoch(inc, f"{root}/counts", epoch)
+        ev.unpersist()
+        pairs.unpersist()
 
     return _start_batches(raw_logs, checkpoint, batch, "event_minutes", once)
 
 
 def read_event_minutes(spark: SparkSession, root: str) -> DataFrame:
-    c = read_epochs(spark, f"{root}/counts", "bucket_start timestamp, evid string, events bigint, devices bigint")
-    return latest_per_key(c.withColumn("_evid_key", F.coalesce("evid", F.lit("\u0000null"))), ["bucket_start", "_evid_key"]).drop("_evid_key")
+    c = read_epochs(spark, f"{root}/counts", "bucket_start timestamp, evid_key string, evid string, events bigint, devices bigint")
+    return c.groupBy("bucket_start", "evid_key").agg(
+        F.max("evid").alias("evid"), F.sum("events").alias("events"), F.sum("devices").alias("devices")
+    ).select("bucket_start", "evid", "events", "devices")
 
 
 # ------------------------------------------------------------ order hourly
@@ -213,57 +238,53 @@ def _order_rows(batch: DataFrame) -> DataFrame:
 
 
 def start_order_hourly(raw_binlog: DataFrame, root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Valid orders and revenue per creation hour; replayed entries count once."""
+    """Valid orders and revenue per creation hour, as increments; replayed entries count once."""
     spark = raw_binlog.sparkSession
 
     def batch(df: DataFrame, epoch: int) -> None:
-        rows = _order_rows(df).persist()
-        write_epoch(rows, f"{root}/orders", epoch, "create_date")
-        touched = rows.select("create_date", "create_hour").distinct()
-        all_rows = read_epochs(spark, f"{root}/orders", ORDER_ROW_SCHEMA).where(F.col("epoch") <= epoch)
-        once_each = all_rows.join(touched, ["create_date", "create_hour"], "left_semi").dropDuplicates(["entry_id", "row_index"])
-        counts = once_each.groupBy("create_date", "create_hour").agg(
-            F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("double").alias("amount")
+        fresh = fresh_keys(spark, f"{root}/orders", _order_rows(df), ["entry_id", "row_index"], "create_date", ORDER_ROW_SCHEMA, epoch).persist()
+        write_epoch(fresh, f"{root}/orders", epoch, "create_date")
+        inc = fresh.groupBy("create_date", "create_hour").agg(
+            F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("amount")
         )
-        write_epoch(counts, f"{root}/counts", epoch)
-        rows.unpersist()
+        write_epoch(inc, f"{root}/counts", epoch)
+        fresh.unpersist()
 
     return _start_batches(raw_binlog, checkpoint, batch, "order_hourly", once)
 
 
 def read_order_hourly(spark: SparkSession, root: str) -> DataFrame:
-    c = read_epochs(spark, f"{root}/counts", "create_date date, create_hour string, orders bigint, amount double")
-    return latest_per_key(c, ["create_date", "create_hour"])
+    c = read_epochs(spark, f"{root}/counts", "create_date date, create_hour string, orders bigint, amount decimal(38,2)")
+    return summed(c, ["create_date", "create_hour"], ["orders", "amount"]).select(
+        "create_date", "create_hour", "orders", F.col("amount").cast("double").alias("amount")
+    )
 
 
 # ------------------------------------------------------------ daily totals
 
 
+DAY_KEY_SCHEMA = "mid string, log_date date"
+
+
 def start_live_totals(raw_logs: DataFrame, raw_binlog: DataFrame, root: str, checkpoint: str, once: bool = True) -> list[StreamingQuery]:
-    """Per-day dau, order count and revenue, refreshed for days each micro-batch touches."""
+    """Per-day dau, order count and revenue, as increments per micro-batch of each feed."""
     spark = raw_logs.sparkSession
 
     def logs_batch(df: DataFrame, epoch: int) -> None:
-        rows = _launch_rows(df).persist()
-        write_epoch(rows, f"{root}/launches", epoch, "log_date")
-        days = rows.select("log_date").distinct()
-        dau = _touched_days(spark, f"{root}/launches", days, epoch).groupBy(F.col("log_date").alias("day")).agg(
-            F.count_distinct("mid").alias("dau")
-        )
-        write_epoch(dau, f"{root}/dau", epoch)
-        rows.unpersist()
+        pairs = AL.launches(df).select("mid", "log_date")
+        fresh = fresh_keys(spark, f"{root}/device_days", pairs, ["log_date", "mid"], "log_date", DAY_KEY_SCHEMA, epoch).persist()
+        write_epoch(fresh, f"{root}/device_days", epoch, "log_date")
+        write_epoch(fresh.groupBy(F.col("log_date").alias("day")).agg(F.count(F.lit(1)).alias("dau")), f"{root}/dau", epoch)
+        fresh.unpersist()
 
     def orders_batch(df: DataFrame, epoch: int) -> None:
-        rows = _order_rows(df).persist()
-        write_epoch(rows, f"{root}/orders", epoch, "create_date")
-        days = rows.select("create_date").distinct()
-        all_rows = read_epochs(spark, f"{root}/orders", ORDER_ROW_SCHEMA).where(F.col("epoch") <= epoch)
-        once_each = all_rows.join(days, "create_date", "left_semi").dropDuplicates(["entry_id", "row_index"])
-        rev = once_each.groupBy(F.col("create_date").alias("day")).agg(
-            F.count(F.lit(1)).alias("order_count"), F.sum("total_amount").cast("double").alias("order_amount")
+        fresh = fresh_keys(spark, f"{root}/orders", _order_rows(df), ["entry_id", "row_index"], "create_date", ORDER_ROW_SCHEMA, epoch).persist()
+        write_epoch(fresh, f"{root}/orders", epoch, "create_date")
+        inc = fresh.groupBy(F.col("create_date").alias("day")).agg(
+            F.count(F.lit(1)).alias("order_count"), F.sum("total_amount").cast("decimal(38,2)").alias("order_amount")
         )
-        write_epoch(rev, f"{root}/revenue", epoch)
-        rows.unpersist()
+        write_epoch(inc, f"{root}/revenue", epoch)
+        fresh.unpersist()
 
     return [
         _start_batches(raw_logs, f"{checkpoint}/logs", logs_batch, "live_totals_logs", once),
@@ -272,14 +293,17 @@ def start_live_totals(raw_logs: DataFrame, raw_binlog: DataFrame, root: str, che
 
 
 def read_live_totals(spark: SparkSession, root: str) -> DataFrame:
-    dau = latest_per_key(read_epochs(spark, f"{root}/dau", "day date, dau bigint"), ["day"])
-    rev = latest_per_key(read_epochs(spark, f"{root}/revenue", "day date, order_count bigint, order_amount double"), ["day"])
+    dau = summed(read_epochs(spark, f"{root}/dau", "day date, dau bigint"), ["day"], ["dau"])
+    rev = summed(
+        read_epochs(spark, f"{root}/revenue", "day date, order_count bigint, order_amount decimal(38,2)"),
+        ["day"], ["order_count", "order_amount"],
+    )
     j = dau.join(rev, "day", "full")
     return j.select(
         "day",
         F.coalesce("dau", F.lit(0).cast("bigint")).alias("dau"),
         F.coalesce("order_count", F.lit(0).cast("bigint")).alias("order_count"),
-        F.coalesce("order_amount", F.lit(0.0)).alias("order_amount"),
+        F.coalesce(F.col("order_amount").cast("double"), F.lit(0.0)).alias("order_amount"),
     )
 
 
