@@ -27,7 +27,7 @@ from storelens.operators import orders as O
 from storelens.operators.sessions import activity as activity_rows
 from storelens.operators.sessions import sessionize
 from storelens.sources.sinks import append_partitioned
-from storelens.streaming.epochs import fresh_keys, latest_per_key, read_epochs, summed, write_epoch
+from storelens.streaming.epochs import fresh_keys, has_epochs, latest_per_key, read_epochs, summed, write_epoch
 
 DEFAULT_DELAY = "30 hours"
 
@@ -99,19 +99,6 @@ def read_dau(spark: SparkSession, dau_dir: str, late_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- live launch tables
 
-LAUNCH_SCHEMA = "log_id bigint, mid string, event_time timestamp, log_hour string, area string, log_date date"
-
-
-def _launch_rows(batch: DataFrame) -> DataFrame:
-    return AL.launches(batch).select("log_id", "mid", "event_time", "log_hour", "area", "log_date")
-
-
-def _touched_days(spark: SparkSession, path: str, days: DataFrame, upto: int) -> DataFrame:
-    """Rows of the launch table on the given days, from epochs up to ``upto``."""
-    rows = read_epochs(spark, path, LAUNCH_SCHEMA).where(F.col("epoch") <= upto)
-    return rows.join(days, "log_date", "left_semi")
-
-
 DAU_KEY_SCHEMA = "mid string, log_id bigint, event_time timestamp, log_hour string, area string, log_date date"
 
 
@@ -142,35 +129,63 @@ def read_dau_by_hour_area(spark: SparkSession, root: str) -> DataFrame:
     return summed(counts, ["log_date", "log_hour", "area"], ["devices"])
 
 
+def _hour_of(ts):
+    return F.date_trunc("hour", ts)
+
+
+FIRST_SCHEMA = "mid string, event_time timestamp, log_date date"
+LOG_KEY_SCHEMA = "log_id bigint, log_date date"
+BUCKET_PAIR_SCHEMA = "bucket_start timestamp, mid string, log_date date"
+
+
 def start_hourly_buckets(raw_logs: DataFrame, root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Launches, devices and new devices per UTC hour bucket, refreshed per micro-batch."""
+    """Launches, devices and new devices per UTC hour bucket, as increments per micro-batch.
+
+    New launches are log ids no earlier epoch holds, new devices of a bucket
+    are (bucket, mid) pairs no earlier epoch holds. A device-day's first
+    launch can move earlier when a late row arrives; the batch then moves its
+    count from the old bucket to the new one (-1 and +1).
+    """
     spark = raw_logs.sparkSession
 
     def batch(df: DataFrame, epoch: int) -> None:
-        rows = _launch_rows(df).persist()
-        write_epoch(rows, f"{root}/launches", epoch, "log_date")
-        days = rows.select("log_date").distinct()
-        day_rows = _touched_days(spark, f"{root}/launches", days, epoch)
-        bucket = F.date_trunc("hour", F.col("event_time")).alias("bucket_start")
-        basic = day_rows.groupBy(bucket).agg(
-            F.count_distinct("log_id").alias("launches"), F.count_distinct("mid").alias("devices")
+        rows = AL.launches(df).select("log_id", "mid", "event_time", "log_date")
+        new_logs = fresh_keys(spark, f"{root}/log_ids", rows, ["log_id"], "log_date", LOG_KEY_SCHEMA + ", mid string, event_time timestamp", epoch).persist()
+        write_epoch(new_logs, f"{root}/log_ids", epoch, "log_date")
+        pairs = new_logs.select(_hour_of(F.col("event_time")).alias("bucket_start"), "mid", "log_date")
+        new_pairs = fresh_keys(spark, f"{root}/pairs", pairs, ["bucket_start", "mid"], "log_date", BUCKET_PAIR_SCHEMA, epoch).persist()
+        write_epoch(new_pairs, f"{root}/pairs", epoch, "log_date")
+
+        firsts = new_logs.groupBy("log_date", "mid").agg(F.min("event_time").alias("event_time"))
+        if has_epochs(spark, f"{root}/firsts"):
+            known = read_epochs(spark, f"{root}/firsts", FIRST_SCHEMA, before=epoch).join(
+                firsts.select("log_date").distinct(), "log_date", "left_semi"
+            ).groupBy("log_date", "mid").agg(F.min("event_time").alias("_known"))
+            cmp = firsts.join(known, ["log_date", "mid"], "left")
+        else:
+            cmp = firsts.withColumn("_known", F.lit(None).cast("timestamp"))
+        moved = cmp.where(F.col("_known").isNull() | (F.col("event_time") < F.col("_known"))).persist()
+        write_epoch(moved.select("mid", "event_time", "log_date"), f"{root}/firsts", epoch, "log_date")
+        plus = moved.select(_hour_of(F.col("event_time")).alias("bucket_start"), F.lit(1).alias("d"))
+        minus = moved.where(F.col("_known").isNotNull()).select(_hour_of(F.col("_known")).alias("bucket_start"), F.lit(-1).alias("d"))
+        new_devices = plus.unionByName(minus).groupBy("bucket_start").agg(F.sum("d").cast("bigint").alias("new_devices"))
+
+        launches_inc = new_logs.groupBy(_hour_of(F.col("event_time")).alias("bucket_start")).agg(F.count(F.lit(1)).alias("launches"))
+        devices_inc = new_pairs.groupBy("bucket_start").agg(F.count(F.lit(1)).alias("devices"))
+        inc = launches_inc.join(devices_inc, "bucket_start", "full").join(new_devices, "bucket_start", "full").select(
+            "bucket_start",
+            *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ["launches", "devices", "new_devices"]],
         )
-        firsts = A.earliest_per_key(day_rows, ["log_date", "mid"], ["event_time", "log_id"], [])
-        new = firsts.groupBy(F.date_trunc("hour", F.col("event_time")).alias("bucket_start")).agg(
-            F.count(F.lit(1)).alias("new_devices")
-        )
-        out = basic.join(new, "bucket_start", "left").select(
-            "bucket_start", "launches", "devices", F.coalesce("new_devices", F.lit(0).cast("bigint")).alias("new_devices")
-        )
-        write_epoch(out, f"{root}/buckets", epoch)
-        rows.unpersist()
+        write_epoch(inc, f"{root}/buckets", epoch)
+        for f in (new_logs, new_pairs, moved):
+            f.unpersist()
 
     return _start_batches(raw_logs, checkpoint, batch, "hourly_buckets", once)
 
 
 def read_hourly_buckets(spark: SparkSession, root: str) -> DataFrame:
     b = read_epochs(spark, f"{root}/buckets", "bucket_start timestamp, launches bigint, devices bigint, new_devices bigint")
-    return latest_per_key(b, ["bucket_start"])
+    return summed(b, ["bucket_start"], ["launches", "devices", "new_devices"]).where(F.col("launches") > 0)
 
 
 # ------------------------------------------------------------ event minutes

@@ -150,3 +150,18 @@ def test_orders_stream_equals_batch_across_restart(spark, feeds, scratch_dir):
     streamed = sorted((r.entry_id, r.id, r.total_amount) for r in spark.read.parquet(out).collect())
     batch = sorted((r.entry_id, r.id, r.total_amount) for r in O.orders(read_table(spark, src, "binlog_entries")).collect())
     assert streamed == batch
+
+
+def test_hourly_buckets_move_a_first_launch_that_arrives_late(spark, scratch_dir):
+    landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    _land(landing, "app_logs", [_launch_batch(b) for b in SEQUENCE])
+    J.run(J.start_hourly_buckets(stream_table(spark, landing, "app_logs"), root, f"{root}/ck"))
+    got = {r.bucket_start: (r.launches, r.devices, r.new_devices) for r in J.read_hourly_buckets(spark, root).collect()}
+    launches = AL.launches(spark.read.parquet(landing))
+    dau = A.dau_records(launches)
+    bucket = F.date_trunc("hour", "event_time")
+    basic = {r[0]: (r[1], r[2]) for r in launches.groupBy(bucket).agg(F.count_distinct("log_id"), F.count_distinct("mid")).collect()}
+    new = {r[0]: r[1] for r in dau.groupBy(bucket).count().collect()}
+    assert got == {k: (v[0], v[1], new.get(k, 0)) for k, v in basic.items()}
+    # Device a first launched at 10:00 in the stream, then a row at 08:00 arrived.
+    assert got[dt.datetime(2024, 1, 1, 8)][2] == 1 and got[dt.datetime(2024, 1, 1, 10)][2] == 0
