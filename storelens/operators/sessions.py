@@ -22,6 +22,19 @@ def _islands(df: DataFrame, part: list[str], start: str, end: str, gap_us: int)
     return flagged.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
 
 
+def merge_fragments(fragments: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Merge per-device fragments (mid, s, e, items, launches) whose gap is within ``gap_minutes``."""
+    gap_us = gap_minutes * 60 * 1_000_000
+    merged = _islands(fragments, ["mid"], "s", "e", gap_us)
+    return merged.groupBy("mid", "_sid").agg(
+        F.min("s").alias("session_start"), F.max("e").alias("session_end"),
+        F.sum("items").alias("items"), F.sum("launches").alias("launches"),
+    ).select(
+        "mid", "session_start", "session_end", "items", "launches",
+        (F.col("items") - F.col("launches")).alias("events"),
+    )
+
+
 def sessionize(acts: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """(mid, session_start, session_end, items, launches, events) from (mid, t, is_launch).
 
@@ -33,16 +46,9 @@ def sessionize(acts: DataFrame, gap_minutes: int = 30) -> DataFrame:
     frag = _islands(rows.withColumn("_t2", F.col("t")), ["mid", "_day"], "t", "_t2", gap_us)
     fragments = frag.groupBy("mid", "_day", "_sid").agg(
         F.min("t").alias("s"), F.max("t").alias("e"),
-        F.count(F.lit(1)).alias("items"), F.sum("is_launch").alias("launches"),
-    )
-    merged = _islands(fragments, ["mid"], "s", "e", gap_us)
-    return merged.groupBy("mid", "_sid").agg(
-        F.min("s").alias("session_start"), F.max("e").alias("session_end"),
-        F.sum("items").alias("items"), F.sum("launches").alias("launches"),
-    ).select(
-        "mid", "session_start", "session_end", "items", "launches",
-        (F.col("items") - F.col("launches")).alias("events"),
+        F.count(F.lit(1)).alias("items"), F.sum("is_launch").cast("bigint").alias("launches"),
     )
+    return merge_fragments(fragments.drop("_day", "_sid"), gap_minutes)
 
 
 def activity(launches: DataFrame, events: DataFrame) -> DataFrame:

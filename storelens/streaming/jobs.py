@@ -14,6 +14,7 @@ own group whenever they arrive, and distinct counts stay exact.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from storelens.operators import activity as A
 from storelens.operators import app_logs as AL
 from storelens.operators import orders as O
 from storelens.operators.sessions import activity as activity_rows
-from storelens.operators.sessions import sessionize
+from storelens.operators.sessions import merge_fragments
 from storelens.sources.sinks import append_partitioned
 from storelens.streaming.epochs import fresh_keys, has_epochs, latest_per_key, read_epochs, summed, write_epoch
 
@@ -324,31 +325,75 @@ def read_live_totals(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ sessions
 
-ACT_SCHEMA = "log_id bigint, mid string, t timestamp, is_launch int, log_date date"
-SESSION_SCHEMA = "mid string, session_start timestamp, session_end timestamp, items bigint, launches bigint, events bigint"
+SESSION_ROW_SCHEMA = "mid string, session_start timestamp, session_end timestamp, items bigint, launches bigint, end_date date"
+REMOVED_SCHEMA = "mid string, session_start timestamp, end_date date"
+SEEN_LOG_SCHEMA = "log_id bigint, mid string, t timestamp, is_launch int, log_date date"
 
 
-def start_sessions(raw_logs: DataFrame, root: str, checkpoint: str, gap_minutes: int = 30, once: bool = True) -> StreamingQuery:
-    """Device sessions, re-cut for the devices each micro-batch touches.
+def _live_sessions(spark: SparkSession, root: str, before: int | None = None, from_date=None) -> DataFrame:
+    """Sessions added in epochs (before ``before``) and not removed by a later epoch."""
+    adds = read_epochs(spark, f"{root}/added", SESSION_ROW_SCHEMA, before)
+    if from_date is not None:
+        adds = adds.where(F.col("end_date") >= F.lit(from_date))
+    if not has_epochs(spark, f"{root}/removed"):
+        return adds
+    rem = read_epochs(spark, f"{root}/removed", REMOVED_SCHEMA, before)
+    if from_date is not None:
+        rem = rem.where(F.col("end_date") >= F.lit(from_date))
+    rem = rem.select(F.col("mid").alias("_m"), F.col("session_start").alias("_s"), F.col("epoch").alias("_r"))
+    cond = (adds["mid"] == rem["_m"]) & (adds["session_start"] == rem["_s"]) & (rem["_r"] > adds["epoch"])
+    return adds.join(rem, cond, "left_anti")
+
 
-    A late row can join or merge sessions, so the sessions of touched devices
-    are rebuilt from their activity and written as that epoch's version.
+def start_sessions(raw_logs: DataFrame, root: str, checkpoint: str, gap_minutes: int = 30, once: bool = True) -> StreamingQuery:
+    """Device sessions, kept current per micro-batch with work bounded by the batch.
+
+    New rows (log ids no earlier epoch holds) can only merge with sessions of
+    their device that end within the gap before the batch's first row of that
+    device and start within the gap after its last; sessions are more than
+    the gap apart, so no other session can change. Those sessions are read
+    (the table is partitioned by end date), merged with the new rows as
+    interval fragments, and replaced: the merged sessions are added and the
+    old ones recorded as removed, in one epoch.
     """
     spark = raw_logs.sparkSession
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
 
     def batch(df: DataFrame, epoch: int) -> None:
-        rows = activity_rows(AL.launches(df), AL.events(df)).withColumn("log_date", F.to_date("t")).persist()
-        write_epoch(rows, f"{root}/activity", epoch, "log_date")
-        touched = rows.select("mid").distinct()
-        acts = read_epochs(spark, f"{root}/activity", ACT_SCHEMA).where(F.col("epoch") <= epoch)
-        mine = acts.join(touched, "mid", "left_semi").dropDuplicates(["log_id"])
-        write_epoch(sessionize(mine, gap_minutes), f"{root}/sessions", epoch)
-        rows.unpersist()
+        rows = activity_rows(AL.launches(df), AL.events(df)).withColumn("log_date", F.to_date("t"))
+        new = fresh_keys(spark, f"{root}/log_ids", rows, ["log_id"], "log_date", SEEN_LOG_SCHEMA, epoch).persist()
+        write_epoch(new, f"{root}/log_ids", epoch, "log_date")
+        first = new.agg(F.min("t")).first()[0]
+        if first is None:
+            new.unpersist()
+            return
+        span = new.groupBy("mid").agg(F.min("t").alias("_lo"), F.max("t").alias("_hi"))
+        parts = new.select(
+            "mid", F.col("t").alias("s"), F.col("t").alias("e"), F.lit(1).cast("bigint").alias("items"),
+            F.col("is_launch").cast("bigint").alias("launches"),
+        )
+        if has_epochs(spark, f"{root}/added"):
+            cutoff = (first - dt.timedelta(minutes=gap_minutes)).date()
+            near = _live_sessions(spark, root, epoch, cutoff).join(span, "mid").where(
+                (F.col("session_end") >= F.col("_lo") - gap) & (F.col("session_start") <= F.col("_hi") + gap)
+            ).persist()
+            old = near.select(
+                "mid", F.col("session_start").alias("s"), F.col("session_end").alias("e"), "items", "launches"
+            )
+            write_epoch(near.select("mid", "session_start", "end_date"), f"{root}/removed", epoch, "end_date")
+            parts = parts.unionByName(old)
+        merged = merge_fragments(parts, gap_minutes).select(
+            "mid", "session_start", "session_end", "items", "launches", F.to_date("session_end").alias("end_date")
+        )
+        write_epoch(merged, f"{root}/added", epoch, "end_date")
+        new.unpersist()
 
     return _start_batches(raw_logs, checkpoint, batch, "device_sessions", once)
 
 
 def read_sessions(spark: SparkSession, root: str) -> DataFrame:
-    s = read_epochs(spark, f"{root}/sessions", SESSION_SCHEMA)
-    last = s.groupBy("mid").agg(F.max("epoch").alias("epoch"))
-    return s.join(last, ["mid", "epoch"]).drop("epoch")
+    s = _live_sessions(spark, root)
+    return s.select(
+        "mid", "session_start", "session_end", "items", "launches",
+        (F.col("items") - F.col("launches")).alias("events"),
+    )

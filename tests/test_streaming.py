@@ -165,3 +165,24 @@ def test_hourly_buckets_move_a_first_launch_that_arrives_late(spark, scratch_dir
     assert got == {k: (v[0], v[1], new.get(k, 0)) for k, v in basic.items()}
     # Device a first launched at 10:00 in the stream, then a row at 08:00 arrived.
     assert got[dt.datetime(2024, 1, 1, 8)][2] == 1 and got[dt.datetime(2024, 1, 1, 10)][2] == 0
+
+
+def naive(x):
+    return x.replace(tzinfo=None)
+
+
+def test_sessions_bridge_when_a_late_row_fills_the_gap(spark, scratch_dir):
+    landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    batches = [
+        [(1, "a", t(1, 10)), (2, "a", t(1, 11)), (3, "b", t(1, 9))],
+        [(4, "a", t(1, 10, 30)), (4, "a", t(1, 10, 30))],
+        [(5, "a", t(1, 11, 31))],
+    ]
+    _land(landing, "app_logs", [_launch_batch(b) for b in batches])
+    J.run(J.start_sessions(stream_table(spark, landing, "app_logs"), root, f"{root}/ck"))
+    got = sorted((r.mid, r.session_start, r.session_end, r.items) for r in J.read_sessions(spark, root).collect())
+    assert got == [
+        ("a", naive(t(1, 10)), naive(t(1, 11)), 3),
+        ("a", naive(t(1, 11, 31)), naive(t(1, 11, 31)), 1),
+        ("b", naive(t(1, 9)), naive(t(1, 9)), 1),
+    ]
