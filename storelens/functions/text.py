@@ -87,3 +87,15 @@ def label(code: Column, labels: dict[str, str]) -> Column:
 def today(tz: str = "UTC") -> Column:
     """The current date in a time zone, for use as a default query day."""
     return F.to_date(F.from_utc_timestamp(F.current_timestamp(), tz))
+
+
+def camel_keys(m: Column) -> Column:
+    """Rename map keys from snake_case to lowerCamel (``create_time`` -> ``createTime``)."""
+
+    def camel(k: Column) -> Column:
+        parts = F.split(k, "_")
+        head = F.element_at(parts, 1)
+        tail = F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), lambda p: F.initcap(p))
+        return F.concat(head, F.array_join(tail, ""))
+
+    return F.transform_keys(m, lambda k, v: camel(k))

@@ -55,3 +55,10 @@ def test_matches_all_needs_every_keyword_token(spark):
     df = spark.createDataFrame([(name, k) for k in ["手机 PRO", "pro max", "128", "", "  "]], "n string, k string")
     got = [r[0] for r in df.select(matches_all(tokenize(F.col("n")), tokenize(F.col("k")))).collect()]
     assert got == [True, False, False, False, False]
+
+
+def test_camel_keys(spark):
+    from storelens.functions.text import camel_keys
+
+    df = spark.createDataFrame([({"create_time": "1", "id": "2", "consignee_tel": None},)], "m map<string,string>")
+    assert df.select(camel_keys(F.col("m"))).first()[0] == {"createTime": "1", "id": "2", "consigneeTel": None}
