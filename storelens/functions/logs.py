@@ -44,9 +44,6 @@ def whole_int(text: Column) -> Column:
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
 
 
-def non_empty(text: Column) -> Column:
-    return F.when(F.length(text) > 0, text)
-
 
 def utc_hour(ts: Column) -> Column:
     return F.date_format(ts, "HH")

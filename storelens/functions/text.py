@@ -72,10 +72,6 @@ def whole_years(born: Column, on: Column) -> Column:
     return (F.year(on) - F.year(born) - F.when(before_birthday, 1).otherwise(0)).cast("int")
 
 
-def hour_labels() -> list[str]:
-    return [f"{h:02d}" for h in range(24)]
-
-
 def label(code: Column, labels: dict[str, str]) -> Column:
     """Display label of a code (for example a gender or an age band); null when unknown."""
     pairs = []

@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.text import hour_labels
 
 DAU_COLUMNS = [
     "log_date", "mid", "log_id", "event_time", "log_hour", "log_hour_minute",

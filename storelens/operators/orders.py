@@ -91,13 +91,6 @@ def money_as_double(total: Column) -> Column:
     return F.coalesce(total, F.lit(0).cast(MONEY)).cast("double")
 
 
-def revenue_by(orders_df: DataFrame, keys: list[str]) -> DataFrame:
-    """Orders and exact revenue per key: (keys..., orders, amount decimal)."""
-    return orders_df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("amount")
-    )
-
-
 def status_transitions(binlog: DataFrame) -> DataFrame:
     """Order status changes in updates: (from_status, to_status, changes, orders)."""
     entries = select_entries(binlog, tables=["order_info"], events=["UPDATE"])

@@ -32,9 +32,6 @@ def matching(sales: DataFrame, keyword: str) -> DataFrame:
     return with_tokens(sales).where(matches_all(F.col("_tokens"), keyword_tokens(keyword)))
 
 
-def parsed_age(sales: DataFrame) -> Column:
-    return whole_number(F.col("user_age"))
-
 
 def summary(matches: DataFrame) -> DataFrame:
     """One row: total, gender shares and age-band shares of the matches."""

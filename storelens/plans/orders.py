@@ -4,8 +4,6 @@ rejects, table replicas and revenue measures.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -27,13 +27,6 @@ def read_epochs(spark: SparkSession, path: str, schema: str, before: int | None
     return df
 
 
-def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the highest epoch for each key."""
-    others = [c for c in df.columns if c not in keys and c != "epoch"]
-    last = F.max_by(F.struct(*others), F.col("epoch")).alias("_v")
-    return df.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in others])
-
-
 def has_epochs(spark: SparkSession, path: str) -> bool:
     """Whether any epoch was written yet (a listing of the folder, not a data scan)."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

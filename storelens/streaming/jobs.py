@@ -28,7 +28,7 @@ from storelens.operators import orders as O
 from storelens.operators.sessions import activity as activity_rows
 from storelens.operators.sessions import merge_fragments
 from storelens.sources.sinks import append_partitioned
-from storelens.streaming.epochs import fresh_keys, has_epochs, latest_per_key, read_epochs, summed, write_epoch
+from storelens.streaming.epochs import fresh_keys, has_epochs, read_epochs, summed, write_epoch
 
 DEFAULT_DELAY = "30 hours"
 

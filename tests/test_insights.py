@@ -127,3 +127,15 @@ def test_clusters_cover_every_active_device(spark, sf):
     devices = AL.launches(logs).select("mid").union(AL.events(logs).select("mid")).distinct().count()
     assert clusters.count() == devices
     assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_stored_sketches_merge_to_the_same_estimate(spark, sf):
+    from storelens.operators import sketches as K
+
+    launches = AL.launches(read_table(spark, sf, "app_logs")).select("log_date", "mid", "log_id")
+    whole = {r.log_date: r.dau_estimate for r in K.distinct_estimate(launches, ["log_date"], "mid", "dau_estimate").collect()}
+    early = launches.where(F.col("log_id") % 2 == 0)
+    late = launches.where(F.col("log_id") % 2 == 1).unionByName(launches.limit(50))
+    parts = K.daily_sketches(early, ["log_date"], "mid").unionByName(K.daily_sketches(late, ["log_date"], "mid"))
+    merged = {r.log_date: r.estimate for r in K.merge_sketches(parts, ["log_date"]).collect()}
+    assert merged == whole
