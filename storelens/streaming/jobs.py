@@ -80,12 +80,22 @@ def start_dau_stream(raw_logs: DataFrame, dau_dir: str, rejects_dir: str, checkp
     return [q1, q2]
 
 
-def reconcile_dau(spark: SparkSession, all_logs: DataFrame, dau_dir: str, late_dir: str) -> None:
-    """Append to the sibling table the launches of keys that neither table has yet."""
+def reconcile_dau(spark: SparkSession, all_logs: DataFrame, dau_dir: str, late_dir: str, since: dt.date | None = None) -> None:
+    """Append to the sibling table the launches of keys that neither table has yet.
+
+    ``since`` limits the pass to logs received on or after that UTC day (the
+    range reaches the Parquet scan), so a scheduled reconcile reads only the
+    days the stream may have dropped rows from, not the whole history.
+    """
     from storelens.plans.activity import late_records
 
+    logs = all_logs
     seen = read_dau(spark, dau_dir, late_dir)
-    append_partitioned(late_records(AL.launches(all_logs), seen), late_dir, "log_date")
+    if since is not None:
+        start = dt.datetime(since.year, since.month, since.day, tzinfo=dt.timezone.utc)
+        logs = logs.where(F.col("received_at") >= F.lit(start))
+        seen = seen.where(F.col("log_date") >= F.lit(since))
+    append_partitioned(late_records(AL.launches(logs), seen), late_dir, "log_date")
 
 
 def read_dau(spark: SparkSession, dau_dir: str, late_dir: str) -> DataFrame:

@@ -186,3 +186,17 @@ def test_sessions_bridge_when_a_late_row_fills_the_gap(spark, scratch_dir):
         ("a", naive(t(1, 11, 31)), naive(t(1, 11, 31)), 1),
         ("b", naive(t(1, 9)), naive(t(1, 9)), 1),
     ]
+
+
+def test_reconcile_since_a_day_reads_only_recent_logs(spark, scratch_dir):
+    landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    _land(landing, "app_logs", [_launch_batch(b) for b in SEQUENCE])
+    for q in J.start_dau_stream(stream_table(spark, landing, "app_logs"), f"{root}/dau", f"{root}/rej", f"{root}/ck"):
+        J.run(q)
+    J.reconcile_dau(spark, spark.read.parquet(landing), f"{root}/dau", f"{root}/late", since=dt.date(2024, 1, 2))
+    keys = {r.mid for r in J.read_dau(spark, f"{root}/dau", f"{root}/late").collect()}
+    assert "late" not in keys  # its row is from 2024-01-01, before the reconciled days
+    J.reconcile_dau(spark, spark.read.parquet(landing), f"{root}/dau", f"{root}/late", since=dt.date(2024, 1, 1))
+    rows = J.read_dau(spark, f"{root}/dau", f"{root}/late").collect()
+    assert sorted(r.mid for r in rows if r.mid == "late") == ["late"]
+    assert len({(r.log_date, r.mid) for r in rows}) == len(rows)
