@@ -71,7 +71,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Components of a bipartite graph given as (left, right) links.
 
     Returns (left, component) with the smallest left id of each component as
-    its label. Labels flow left -> right -> left by min-propagation until no
+    its label. Labels flow left -> right -> left by min-propagation, and each
+    round also replaces a label by its own label (pointer jumping), until no
     label changes.
     """
     checkpoint_root(edges.sparkSession)
@@ -80,8 +81,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         right = links.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
         back = links.join(right, "right").groupBy("left").agg(F.min("label").alias("_new"))
-        new = labels.join(back, "left", "left").select(
+        hooked = labels.join(back, "left", "left").select(
             "left", F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label")
+        )
+        # Shortcut: a label is itself a left node of the same component, so
+        # taking its label too halves chains each round instead of walking them.
+        parent = hooked.select(F.col("left").alias("label"), F.col("label").alias("_up"))
+        new = hooked.join(parent, "label", "left").select(
+            "left", F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label")
         ).checkpoint(eager=True)
         changed = new.join(labels.withColumnRenamed("label", "_old"), "left").where(
             F.col("label") != F.col("_old")

@@ -139,3 +139,10 @@ def test_stored_sketches_merge_to_the_same_estimate(spark, sf):
     parts = K.daily_sketches(early, ["log_date"], "mid").unionByName(K.daily_sketches(late, ["log_date"], "mid"))
     merged = {r.log_date: r.estimate for r in K.merge_sketches(parts, ["log_date"]).collect()}
     assert merged == whole
+
+
+def test_components_on_a_long_chain(spark):
+    # A path d0 - u0 - d1 - u1 - ... of 40 devices: one component labelled d00.
+    links = [(f"d{i:02d}", f"u{i:02d}") for i in range(40)] + [(f"d{i + 1:02d}", f"u{i:02d}") for i in range(39)]
+    got = {r.left: r.component for r in G.connected_components(spark.createDataFrame(links, "left string, right string")).collect()}
+    assert set(got.values()) == {"d00"} and len(got) == 40
