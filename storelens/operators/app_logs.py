@@ -25,11 +25,18 @@ def parsed_logs(app_logs: DataFrame) -> DataFrame:
     their expressions, which would repeat the JSON parse in every predicate,
     but it does not inline through a generator.
     """
-    return app_logs.select(
+    return _spread(app_logs).select(
         "log_id", "received_at", "body", F.explode(F.array(L.parse_body(F.col("body")))).alias("j")
     )
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Spread a small batch input over all cores before the CPU-bound parse (streams pass through)."""
+    from storelens.sources.tables import spread
+
+    return df if df.isStreaming else spread(df)
+
+
 def _time_parts(ts: Column) -> list[Column]:
     return [
         ts.alias("event_time"),
@@ -113,7 +120,7 @@ def stamp_and_route(app_logs: DataFrame) -> DataFrame:
     both = F.struct(
         L.parse_body(F.col("body")).alias("j"), F.from_json("body", "map<string,variant>").alias("m")
     )
-    p = app_logs.select("log_id", "received_at", F.explode(F.array(both)).alias("_p")).select(
+    p = _spread(app_logs).select("log_id", "received_at", F.explode(F.array(both)).alias("_p")).select(
         "log_id", "received_at", "_p.j", "_p.m"
     )
     j = F.col("j")
