@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from storelens.operators import app_logs as AL
 
 T0 = dt.datetime(2026, 12, 15, 8, 0, 0, 5000, tzinfo=dt.timezone.utc)
@@ -63,3 +65,33 @@ def test_every_object_is_routed_once_and_nothing_is_lost(spark):
     not_json = {r.log_id for r in AL.rejects(logs).collect() if r.reason == "not_json"}
     assert routed.isdisjoint(not_json)
     assert routed | not_json == {i for i, _ in BODIES}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_collect_app_logs_matches_python(spark, data_root, folder):
+    import math
+    import os
+
+    import pyarrow.parquet as pq
+
+    from storelens.plans import activity
+
+    src = os.path.join(data_root, folder)
+    got = {r.log_id: (r.log_date, r.topic, json.loads(r.value)) for r in activity.collect_app_logs(spark, src).collect()}
+    want = {}
+    for row in pq.read_table(os.path.join(src, "app_logs.parquet")).to_pylist():
+        body = row["body"]
+        try:
+            obj = json.loads(body) if body else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            continue
+        ms = math.floor(row["received_at"].timestamp() * 1000)
+        obj.pop("ts", None)
+        obj["ts"] = ms
+        topic = "startup" if obj.get("type") == "startup" else "event"
+        want[row["log_id"]] = (row["received_at"].astimezone(dt.timezone.utc).date(), topic, obj)
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == v, k
