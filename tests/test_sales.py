@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from storelens.operators import sales as S
@@ -46,3 +48,26 @@ def test_validation_flags(spark):
     df = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
     got = sorted((r.rule, r.user_id, r.detail, r.n) for r in S.validation_report(df).collect())
     assert got == [("bad_age", "2", "n/a", 1), ("bad_gender", "2", None, 1), ("repeated_row", "1", None, 2)]
+
+
+@pytest.mark.parametrize("keyword,page_no", [("gaming phone", 1), ("手机", 2), ("", 1)])
+def test_report_json_agrees_with_summary_and_page(spark, data_root, keyword, page_no):
+    import json
+    from decimal import Decimal
+
+    sf = os.path.join(data_root, "sf0.01")
+    doc = json.loads(sales.sale_report_json(spark, sf, "2026-12-15", keyword, page_no, 3).first().json)
+    s = sales.sale_search_summary(spark, sf, "2026-12-15", keyword).first()
+    assert doc["total"] == s.total
+    assert doc["stat"] == [
+        {"title": "gender", "options": [{"name": "M", "value": s.gender_m}, {"name": "F", "value": s.gender_f}]},
+        {"title": "age", "options": [
+            {"name": "under_20", "value": s.age_under_20}, {"name": "20_to_30", "value": s.age_20_to_30},
+            {"name": "over_30", "value": s.age_over_30}]},
+    ]
+    page = sales.sale_search_page(spark, sf, "2026-12-15", keyword, page_no, 3).orderBy("rank").collect()
+    as_json = [
+        {k: (float(v) if isinstance(v, Decimal) else v) for k, v in r.asDict().items() if k not in ("rank", "score")}
+        for r in page
+    ]
+    assert doc["detail"] == as_json
