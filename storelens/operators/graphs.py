@@ -42,8 +42,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")).checkpoint(eager=True)
-    norm_side, node_side = _sized(norm, norm.count()), _sized(nodes, n)
+    # A zero-weight move from every page to itself makes every page appear in
+    # each round's inflow, so a round needs no join with the node list.
+    norm = (
+        edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
+        .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p")))
+        .checkpoint(eager=True)
+    )
+    norm_side = _sized(norm, norm.count())
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     # The window spans the page rows only (one per page), never the edges.
     everything = Window.partitionBy()
@@ -51,10 +57,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
     while done < max_rounds:
         previous = ranks
         for _ in range(min(rounds_per_job, max_rounds - done)):
-            inflow = ranks.join(norm_side, ranks["node"] == norm_side["src"]).groupBy(F.col("dst").alias("node")).agg(
+            full = ranks.join(norm_side, ranks["node"] == norm_side["src"]).groupBy(F.col("dst").alias("node")).agg(
                 F.sum(F.col("rank") * F.col("p")).alias("_in")
             )
-            full = node_side.join(inflow, "node", "left").select("node", F.coalesce("_in", F.lit(0.0)).alias("_in"))
             uniform = (F.lit(1.0) - F.lit(damping) * F.sum("_in").over(everything)) / F.lit(n)
             ranks = full.select("node", (F.lit(damping) * F.col("_in") + uniform).alias("rank"))
             done += 1
