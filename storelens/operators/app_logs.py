@@ -115,21 +115,22 @@ def stamp_and_route(app_logs: DataFrame) -> DataFrame:
     ``value`` is the object with ``ts`` set to ``received_at`` in epoch
     milliseconds; every other key keeps its JSON value and type, and an
     earlier ``ts`` is replaced. The topic is 'startup' for ``type`` exactly
-    'startup', else 'event'. One row per received copy.
+    'startup', else 'event'. One row per received copy. The body is parsed
+    once, into an open map of variants, which is null unless the body is one
+    JSON object.
     """
-    both = F.struct(
-        L.parse_body(F.col("body")).alias("j"), F.from_json("body", "map<string,variant>").alias("m")
+    p = _spread(app_logs).select(
+        "log_id", "received_at",
+        F.explode(F.array(F.from_json("body", "map<string,variant>"))).alias("m"),
     )
-    p = _spread(app_logs).select("log_id", "received_at", F.explode(F.array(both)).alias("_p")).select(
-        "log_id", "received_at", "_p.j", "_p.m"
-    )
-    j = F.col("j")
+    kind = F.try_variant_get(F.col("m")["type"], "$", "string")
+    is_startup = (F.schema_of_variant(F.col("m")["type"]) == F.lit("STRING")) & (kind == STARTUP)
     kept = F.map_filter("m", lambda k, v: k != F.lit("ts"))
     ts = F.create_map(F.lit("ts"), L.epoch_millis(F.col("received_at")).cast("variant"))
-    return p.where(L.is_object(j) & F.col("m").isNotNull()).select(
+    return p.where(F.col("m").isNotNull()).select(
         "log_id",
         F.to_date("received_at").alias("log_date"),
-        F.when(j["type"] == STARTUP, F.lit(STARTUP)).otherwise(F.lit(EVENT)).alias("topic"),
+        F.when(F.coalesce(is_startup, F.lit(False)), F.lit(STARTUP)).otherwise(F.lit(EVENT)).alias("topic"),
         F.to_json(F.map_concat(kept, ts)).alias("value"),
     )
 
