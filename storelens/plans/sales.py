@@ -39,15 +39,22 @@ def sale_search_summary(spark: SparkSession, base_dir: str, day: str = DEFAULT_D
     return Q.summary(Q.matching(_day(spark, base_dir, day), keyword))
 
 
-def _ranked_page(spark, base_dir, day, keyword, page_no, page_size) -> DataFrame:
+# Pages ending within this many rows come from a top-k sort, which keeps that
+# many rows in one task; deeper pages come from the distributed ranking.
+TOP_K_ROWS = 10_000
+
+
+def _ranked_page(spark, base_dir, day, keyword, page_no, page_size, top_k_rows: int = TOP_K_ROWS) -> DataFrame:
     at_least("page_no", page_no, 1)
     at_least("page_size", page_size, 1)
     scored = Q.scored_matches(_day(spark, base_dir, day), keyword)
     skip = (page_no - 1) * page_size
-    # Only the first page_no * page_size rows are kept, by a bounded top-k sort.
-    top = scored.orderBy(*Q.rank_order()).limit(skip + page_size)
-    ranked = Q.top_k_ranked(top, Q.rank_order(), "rank")
-    return ranked.where(F.col("rank") > skip)
+    if skip + page_size <= top_k_rows:
+        top = scored.orderBy(*Q.rank_order()).limit(skip + page_size)
+        ranked = Q.top_k_ranked(top, Q.rank_order(), "rank")
+    else:
+        ranked = global_row_number(scored, Q.rank_order(), "rank")
+    return ranked.where((F.col("rank") > skip) & (F.col("rank") <= skip + page_size))
 
 
 PAGE_COLUMNS = ["user_id", "sku_id", "sku_name", "user_gender", "user_age", "sku_price", "sku_num", "order_amount"]
@@ -55,9 +62,9 @@ PAGE_COLUMNS = ["user_id", "sku_id", "sku_name", "user_gender", "user_age", "sku
 
 def sale_search_page(
     spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD,
-    page_no: int = 1, page_size: int = 10,
+    page_no: int = 1, page_size: int = 10, top_k_rows: int = TOP_K_ROWS,
 ) -> DataFrame:
-    page = _ranked_page(spark, base_dir, day, keyword, page_no, page_size)
+    page = _ranked_page(spark, base_dir, day, keyword, page_no, page_size, top_k_rows)
     return page.select(
         "rank", "score", "user_id", "sku_id", "sku_name", "user_gender",
         whole_number(F.col("user_age")).alias("user_age"),
@@ -147,7 +154,7 @@ def build_sale_detail_daycount(spark: SparkSession, base_dir: str, table_dir: st
     built = S.build_daycount(t["order_detail"], t["user_info"], t["sku_info"], t["category_tree"])
     table = table_dir or job_folder(spark, "sale_detail_daycount")
     (
-        built.write.mode("overwrite")
+        built.hint("rebalance", "dt").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt")
         .parquet(table)
