@@ -45,10 +45,12 @@ def dau_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def new_devices_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices counted on the UTC day of their first-ever launch: (log_date, n)."""
     return A.first_seen_per_day(AL.launches(_logs(spark, base_dir)), "mid")
 
 
 def new_users_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signed-in users counted on the UTC day of their first launch with a uid: (log_date, n)."""
     launches = AL.launches(_logs(spark, base_dir)).where(F.length("uid") > 0)
     return A.first_seen_per_day(launches, "uid")
 
@@ -74,6 +76,7 @@ def dau_hourly_comparison(spark: SparkSession, base_dir: str, day: str = DEFAULT
 
 
 def cumulative_dau_by_hour(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Running total through the day of devices that became active, for all 24 hours."""
     from pyspark.sql import Window
 
     d = as_date(day)
@@ -95,36 +98,44 @@ def _distinct_by_hour(spark: SparkSession, base_dir: str, day: str, key: str) ->
 
 
 def active_devices_by_hour(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Distinct devices launching in each UTC hour of a day; a device counts in every hour it launched."""
     return _distinct_by_hour(spark, base_dir, day, "mid")
 
 
 def active_users_by_hour(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Distinct signed-in users launching in each UTC hour of a day."""
     return _distinct_by_hour(spark, base_dir, day, "uid")
 
 
 def daily_dau(launches: DataFrame) -> DataFrame:
+    """Distinct launching devices per UTC day: (log_date, dau)."""
     return launches.groupBy("log_date").agg(F.count_distinct("mid").alias("dau"))
 
 
 def dau_day_over_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily active devices with the percent change against the calendar day before."""
     daily = daily_dau(AL.launches(_logs(spark, base_dir)))
     return A.change_against_previous_day(daily, "log_date", "dau")
 
 
 def weekly_active_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct devices active in the seven days ending on each day, next to that day's dau, with no gaps."""
     return A.weekly_active(AL.launches(_logs(spark, base_dir)))
 
 
 def device_retention_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices first seen on a day that launch again 0 to 7 days later, with the share of the cohort."""
     return A.retention_by_cohort(AL.launches(_logs(spark, base_dir)))
 
 
 def event_funnel_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day: devices that launched, of those clicked an item, of those added to cart."""
     logs = _logs(spark, base_dir)
     return A.funnel(AL.launches(logs), AL.events(logs))
 
 
 def page_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moves between app pages over all event logs, with the devices making them."""
     ev = AL.events(_logs(spark, base_dir)).where(F.col("pgid").isNotNull() & F.col("npgid").isNotNull())
     return ev.groupBy("pgid", "npgid").agg(
         F.count_distinct("log_id").alias("moves"), F.count_distinct("mid").alias("devices")
@@ -150,11 +161,13 @@ def top_items_by_clicks(spark: SparkSession, base_dir: str, k: int = 10) -> Data
 
 
 def dau_by_version_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily active devices by operating system, channel and app version of their first launch."""
     dau = A.dau_records(AL.launches(_logs(spark, base_dir)))
     return dau.groupBy("log_date", "os", "ch", "vs").agg(F.count(F.lit(1)).alias("devices"))
 
 
 def event_counts_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events, acting devices and signed-in users per day and event kind."""
     ev = AL.events(_logs(spark, base_dir))
     return ev.groupBy("log_date", "evid").agg(
         F.count_distinct("log_id").alias("events"),
@@ -199,6 +212,7 @@ def collect_app_logs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def app_log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine app log rows that are not JSON objects or are startup/event logs without a device."""
     root = job_folder(spark, "log_rejects")
     AL.rejects(_logs(spark, base_dir)).write.parquet(root)
     return read_back(spark, root, "log_id bigint, received_at timestamp, reason string, raw string")

@@ -65,6 +65,7 @@ def _day_span(*frames: DataFrame) -> DataFrame:
 
 
 def daily_totals_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active devices, new devices and order revenue for every day at once, with no gaps."""
     devices = _device_days(spark, base_dir)
     rev = daily_revenue(valid_orders(spark, base_dir)).withColumnRenamed("create_date", "day")
     spine = _day_span(devices, rev)
@@ -78,6 +79,7 @@ def daily_totals_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hourly_series_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dense hourly series of newly active devices and order revenue for every day at once."""
     dau = A.first_launch_hours(AL.launches(_logs(spark, base_dir)))
     dau_h = dau.groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour")).agg(
         F.count(F.lit(1)).alias("dau")
@@ -96,6 +98,7 @@ def hourly_series_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revenue_per_active_device(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, order revenue next to active devices and revenue per device."""
     launches = AL.launches(_logs(spark, base_dir))
     dau = daily_dau(launches).withColumnRenamed("log_date", "day")
     rev = daily_revenue(valid_orders(spark, base_dir)).withColumnRenamed("create_date", "day")
@@ -112,6 +115,7 @@ def revenue_per_active_device(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def area_activity_vs_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day and area, newly active devices beside orders and revenue; null areas match each other."""
     dau = A.dau_records(AL.launches(_logs(spark, base_dir)))
     dev = dau.groupBy(F.col("log_date").alias("day"), F.col("area").alias("area")).agg(
         F.count(F.lit(1)).alias("devices")

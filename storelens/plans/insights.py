@@ -17,10 +17,12 @@ from storelens.sources.tables import read_table
 
 
 def approx_dau_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily active devices estimated from mergeable HyperLogLog sketches."""
     return K.distinct_estimate(AL.launches(_logs(spark, base_dir)), ["log_date"], "mid", "dau_estimate")
 
 
 def approx_active_devices_by_area_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct active devices per day, hour and area, estimated with sketches over launches and events."""
     logs = _logs(spark, base_dir)
     cols = ["log_date", "log_hour", "area", "mid"]
     activity = AL.launches(logs).select(*cols).unionByName(AL.events(logs).select(*cols))
@@ -28,6 +30,7 @@ def approx_active_devices_by_area_hour(spark: SparkSession, base_dir: str) -> Da
 
 
 def heavy_hitter_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each day's items drawing at least one percent of item clicks, with their click counts."""
     clicks = AL.events(_logs(spark, base_dir)).where(
         (F.col("evid") == "item_click") & F.col("itemid").isNotNull()
     )
@@ -35,6 +38,7 @@ def heavy_hitter_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_rank_of_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """App pages ranked by PageRank over the weighted graph of page-to-page moves."""
     ev = AL.event_table(_logs(spark, base_dir)).where(F.col("pgid").isNotNull() & F.col("npgid").isNotNull())
     edges = ev.groupBy(F.col("pgid").alias("src"), F.col("npgid").alias("dst")).agg(
         F.count(F.lit(1)).cast("double").alias("w")
@@ -43,6 +47,7 @@ def page_rank_of_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def device_user_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices grouped with the signed-in users they appear with, as connected components."""
     logs = _logs(spark, base_dir)
     pairs = AL.launches(logs).select("mid", "uid").unionByName(AL.events(logs).select("mid", "uid"))
     links = pairs.where(F.length("uid") > 0).select(F.col("mid").alias("left"), F.col("uid").alias("right")).distinct()
@@ -55,11 +60,13 @@ def device_user_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def device_behavior_clusters(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Devices clustered by activity profile (launches, event mix, active days and hours, pages)."""
     logs = _logs(spark, base_dir)
     return M.cluster_devices(M.device_profiles(AL.launches(logs), AL.events(logs)), k)
 
 
 def item_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Top listed SKUs per device from implicit feedback (clicks, favourites, cart adds) with ALS."""
     feedback = M.implicit_feedback(AL.events(_logs(spark, base_dir)))
     skus = read_table(spark, base_dir, "sku_info").select(F.col("id").alias("sku_id"), "sku_name")
     recs = M.recommend_items(feedback, skus, k)
@@ -67,6 +74,7 @@ def item_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> Dat
 
 
 def order_cancellation_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cancellation probability of every order from a model trained on a held-out split of the change log."""
     binlog = _binlog(spark, base_dir)
     orders = O.orders(binlog)
     updates = row_images(select_entries(binlog, tables=["order_info"], events=["UPDATE"]))

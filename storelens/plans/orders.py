@@ -29,6 +29,7 @@ def _binlog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def valid_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid inserted orders from the change log, parsed and masked."""
     return O.orders(_binlog(spark, base_dir))
 
 
@@ -46,12 +47,14 @@ def orders_from_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_change_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine inserted order rows lacking an id, a numeric amount or a full creation time."""
     root = job_folder(spark, "order_rejects")
     O.order_rejects(_binlog(spark, base_dir)).write.parquet(root)
     return read_back(spark, root, "entry_id bigint, id string, reason string, raw string")
 
 
 def change_log_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The change log flattened to one record per changed row with before and after maps."""
     return change_rows(_binlog(spark, base_dir))
 
 
@@ -65,6 +68,7 @@ def _replica(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
 
 
 def order_info_replica(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current state of the order table after applying every insert, update and delete."""
     rows = _replica(spark, base_dir, "order_info")
     img = F.col("img")
     return rows.select(
@@ -81,6 +85,7 @@ def order_info_replica(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_info_replica(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current state of the user table after applying every insert, update and delete."""
     rows = _replica(spark, base_dir, "user_info")
     img = F.col("img")
     return rows.select(
@@ -94,6 +99,7 @@ def user_info_replica(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_amount_hourly_comparison(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Order revenue per creation hour of a day, next to the same for the day before."""
     d = as_date(day)
     orders = valid_orders(spark, base_dir)
     hourly = A.versus_previous_day(orders, "create_date", "create_hour", d, F.col("total_amount"))
@@ -102,12 +108,14 @@ def order_amount_hourly_comparison(spark: SparkSession, base_dir: str, day: str
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
+    """Valid orders and exact revenue per creation date."""
     return orders.groupBy("create_date").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("amount_exact")
     )
 
 
 def order_amount_day_over_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily order revenue with the percent change against the calendar day before."""
     daily = daily_revenue(valid_orders(spark, base_dir)).select(
         "create_date", F.col("amount_exact").alias("amount")
     )
@@ -116,6 +124,7 @@ def order_amount_day_over_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_amount_by_area(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, band_width: int = 100) -> DataFrame:
+    """Orders and revenue per area for one day, with a band index for map shading."""
     d = as_date(day)
     at_least("band_width", band_width, 1)
     orders = valid_orders(spark, base_dir).where(F.col("create_date") == F.lit(d))
@@ -128,21 +137,26 @@ def order_amount_by_area(spark: SparkSession, base_dir: str, day: str = DEFAULT_
 
 
 def order_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order status changes seen in updates, by old and new status."""
     return O.status_transitions(_binlog(spark, base_dir))
 
 
 def user_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: orders, exact revenue and first and last order times."""
     return O.user_summary(valid_orders(spark, base_dir))
 
 
 def order_payment_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day: orders paid and unpaid, matching inserted orders with inserted payments."""
     binlog = _binlog(spark, base_dir)
     return O.payment_match(binlog, O.orders(binlog))
 
 
 def late_order_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per creation date: how late inserted orders reached the change log."""
     return O.late_audit(valid_orders(spark, base_dir))
 
 
 def order_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order amounts per day."""
     return O.amount_quantiles(valid_orders(spark, base_dir))

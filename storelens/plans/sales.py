@@ -36,6 +36,7 @@ def export_sale_day(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY,
 
 
 def sale_search_summary(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """Matching rows of a keyword search on one day, with gender and age-band shares."""
     return Q.summary(Q.matching(_day(spark, base_dir, day), keyword))
 
 
@@ -64,6 +65,7 @@ def sale_search_page(
     spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD,
     page_no: int = 1, page_size: int = 10, top_k_rows: int = TOP_K_ROWS,
 ) -> DataFrame:
+    """One page of a day's matching rows, ordered by BM25 relevance of the product name."""
     page = _ranked_page(spark, base_dir, day, keyword, page_no, page_size, top_k_rows)
     return page.select(
         "rank", "score", "user_id", "sku_id", "sku_name", "user_gender",
@@ -118,6 +120,7 @@ def sale_facet_counts(
     spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD,
     field: str = "sku_category1_name", k: int = 5,
 ) -> DataFrame:
+    """The largest buckets of matching rows per value of a chosen field."""
     at_least("k", k, 1)
     sales = _day(spark, base_dir, day)
     if field not in sales.columns:
@@ -126,6 +129,7 @@ def sale_facet_counts(
 
 
 def sale_age_shares_top_ages(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """Age-band shares where only the two most frequent ages enter the numerators."""
     return Q.age_shares_top_ages(Q.matching(_day(spark, base_dir, day), keyword), 2)
 
 
@@ -141,6 +145,7 @@ def sale_text_round_trip(spark: SparkSession, base_dir: str, day: str = DEFAULT_
 
 
 def sku_name_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search tokens of every SKU name, keeping the analyzer dictionary's words whole."""
     prepare(spark)
     skus = read_table(spark, base_dir, "sku_info")
     pattern = dictionary_pattern(read_table(spark, base_dir, "analyzer_words"))
@@ -164,24 +169,29 @@ def build_sale_detail_daycount(spark: SparkSession, base_dir: str, table_dir: st
 
 
 def sale_day_validation(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Rows of one warehouse day that break the table's expectations, written beside the export."""
     root = job_folder(spark, "sale_validation")
     S.validation_report(_day(spark, base_dir, day)).write.parquet(root)
     return spark.read.schema("rule string, user_id string, sku_id string, detail string, n bigint").parquet(root)
 
 
 def sale_search_across_days(spark: SparkSession, base_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """Keyword hit counts, units and amount per day over the whole sale table."""
     return S.search_across_days(_sales(spark, base_dir), keyword)
 
 
 def sale_volume_by_category(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, field: str = "sku_category1_name") -> DataFrame:
+    """Units sold per value of a category or name field on one day."""
     return S.volume_by(_day(spark, base_dir, day), field)
 
 
 def sku_sales_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top five SKUs by amount per day within each top-level category."""
     return S.leaderboard(_sales(spark, base_dir))
 
 
 def sku_revenue_by_category_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily revenue, units and distinct orders per top-level category from order lines."""
     prepare(spark)
     t = {n: read_table(spark, base_dir, n) for n in ["order_detail", "sku_info", "category_tree"]}
     return S.revenue_by_category_day(t["order_detail"], t["sku_info"], t["category_tree"])

@@ -41,36 +41,42 @@ def dau_stream(spark: SparkSession, base_dir: str, delay: str = J.DEFAULT_DELAY)
 
 
 def dau_by_hour_area_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newly active devices per day, hour and area, kept live as startup logs stream in."""
     root = job_folder(spark, "dau_by_hour_area")
     J.run(J.start_dau_by_hour_area(_logs_stream(spark, base_dir), root, f"{root}/_checkpoint"))
     return J.read_dau_by_hour_area(spark, root)
 
 
 def live_hourly_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Launches, devices and new devices per hour bucket, kept live as startup logs stream in."""
     root = job_folder(spark, "hourly_buckets")
     J.run(J.start_hourly_buckets(_logs_stream(spark, base_dir), root, f"{root}/_checkpoint"))
     return J.read_hourly_buckets(spark, root)
 
 
 def event_stream_minute_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events and devices per minute and event kind, kept live as event logs stream in."""
     root = job_folder(spark, "event_minutes")
     J.run(J.start_event_minutes(_logs_stream(spark, base_dir), root, f"{root}/_checkpoint"))
     return J.read_event_minutes(spark, root)
 
 
 def order_amount_stream_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and revenue per creation hour, kept live as order inserts stream in."""
     root = job_folder(spark, "order_hourly")
     J.run(J.start_order_hourly(_binlog_stream(spark, base_dir), root, f"{root}/_checkpoint"))
     return J.read_order_hourly(spark, root)
 
 
 def live_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-day active devices, orders and revenue, kept live from both streams."""
     root = job_folder(spark, "live_totals")
     _run_all(J.start_live_totals(_logs_stream(spark, base_dir), _binlog_stream(spark, base_dir), root, f"{root}/_checkpoint"))
     return J.read_live_totals(spark, root)
 
 
 def device_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Device sessions split by 30 minutes of silence, kept live as app logs stream in."""
     root = job_folder(spark, "sessions")
     J.run(J.start_sessions(_logs_stream(spark, base_dir), root, f"{root}/_checkpoint"))
     return J.read_sessions(spark, root)
