@@ -129,16 +129,18 @@ class SpanModel:
         self.unseen = 0.0
 
     def _segments(self, tokens: list[str]) -> list[list[tuple[int, str, list[str]]]]:
-        """For each end, the spans that may stop there. An entity holds a digit and has no white space or comma at its edges."""
+        """For each end, the spans that may stop there. An entity holds nine digits, an @ sign or three dots."""
         ends = [[] for _ in range(len(tokens) + 1)]
         for i, first in enumerate(tokens):
             ends[i + 1].append((i, "other", [f"token {_class(first[0])} {min(len(first), 20)}"]))
             if not (first[0].isalnum() or first[0] in "+("):
                 continue
-            has_digit = False
+            digits = at_signs = dots = 0
             for j in range(i + 1, min(i + MAX_TOKENS, len(tokens)) + 1):
-                has_digit |= tokens[j - 1][0].isdigit() or tokens[j - 1] == "@"
-                if has_digit and tokens[j - 1][0].isalnum() and j > i + (len(first) < 13):
+                last = tokens[j - 1]
+                digits += len(last) if last[0].isdigit() else 0
+                at_signs, dots = at_signs + (last == "@"), dots + (last == ".")
+                if (digits >= 9 or at_signs or digits and dots >= 3) and last[0].isalnum():
                     seen = span_features(tokens, i, j)
                     ends[j] += [(i, kind, seen) for kind in KINDS]
         return ends
