@@ -23,7 +23,7 @@ from storelens.llm import tables
 from storelens.llm.byte_letters import byte_letters
 
 #: Pieces that one worker remembers; beyond it, the memory is cleared and filled again.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 700_000
 
 #: White space outside ASCII. Its last bytes also end ordinary letters.
 _WIDE_SPACE = re.compile(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -55,9 +55,17 @@ class _KnownPieces(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self._tokenizer = tokenizer
+        self._model = tokenizer.model
+        self._letters = byte_letters()
 
     def __missing__(self, piece: bytes) -> list[int]:
-        ids = self[piece] = self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+        text = piece.decode()
+        if text.removeprefix(" ").isalpha():
+            # One word, which needs no further splitting: only the merges are left to do.
+            ids = [t.id for t in self._model.tokenize(piece.decode("latin-1").translate(self._letters))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        self[piece] = ids
         return ids
 
 

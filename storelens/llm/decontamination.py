@@ -112,7 +112,7 @@ def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     same = F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.xxhash64("text") == F.col("its_hash"))
     windows = (
         documents.select("doc_id", "text")
-        .join(promising, same)
+        .join(tables.growing(promising), same)
         .dropDuplicates(["doc_id", "its_hash"])
         .select("doc_id", "windows", _shingles().alias("all_shingles"))
         .select("doc_id", "all_shingles", F.explode("windows").alias("w"))
@@ -151,7 +151,7 @@ def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
 def without_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     leaking = tables.stored(find_leaks(documents, items).select(F.col("doc_id").alias("leaking_id")).distinct(), "leaks")
-    return documents.join(leaking, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left_anti")
+    return documents.join(tables.growing(leaking), F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
             "\n",
         ),
     )
-    return documents.join(repeated, same, "left").select(
+    return documents.join(tables.growing(repeated), same, "left").select(
         *(documents[c] for c in documents.columns if c != "text"),
         F.when(F.col("repeated").isNull(), F.col("text")).otherwise(kept).alias("text"),
         F.coalesce(F.size("repeated"), F.lit(0)).alias("n_removed_lines"),

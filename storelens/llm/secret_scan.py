@@ -188,7 +188,7 @@ def scan(documents: DataFrame, rules: list[Rule]) -> DataFrame:
     index = build_index(documents, set().union(*map(_trigrams, indexed.values())))
     candidates = tables.stored(find_candidates(index, indexed), "secret-candidates")
     joined = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
-        candidates, F.col("doc_id").eqNullSafe(F.col("candidate_id")), "left"
+        tables.growing(candidates), F.col("doc_id").eqNullSafe(F.col("candidate_id")), "left"
     )
     none = F.array().cast("array<struct<start:int,number:int,end:int,kind:string>>")
     found = []

@@ -245,7 +245,7 @@ def one_of_each(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MA
         .select(F.col("doc_id").alias("other_id"))
         .distinct()
     )
-    return documents.join(tables.stored(others, "copies"), F.col("doc_id").eqNullSafe(F.col("other_id")), "left_anti")
+    return documents.join(tables.growing(tables.stored(others, "copies")), F.col("doc_id").eqNullSafe(F.col("other_id")), "left_anti")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,3 +30,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = job_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def growing(df: DataFrame) -> DataFrame:
+    """Marks the smaller side of a join whose size follows the corpus.
+
+    Spark then shuffles both sides at every size, and hashes this one, so that
+    the texts on the other side need no sorting.
+    """
+    return df.hint("shuffle_hash")
