@@ -15,19 +15,24 @@ from pyspark.sql import functions as F
 
 BODY_SCHEMA = (
     "struct<type:string, mid:string, uid:string, os:string, appid:string, area:string, "
-    "ch:string, vs:string, evid:string, pgid:string, npgid:string, itemid:string, "
-    "_corrupt_record:string>"
+    "ch:string, vs:string, evid:string, pgid:string, npgid:string, itemid:string>"
 )
 
 
-def parse_body(body: Column) -> Column:
-    """Struct of the known keys of a body; malformed text sets ``_corrupt_record``."""
-    return F.from_json(body, BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+def parse_object(body: Column, schema: str) -> Column:
+    """A text that is exactly one JSON object, under a struct or map schema; null for any other text.
+
+    Spark's parser stops at the end of the first value and so overlooks what
+    follows it. As the element of an array, a value has to end where the text does.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{schema}>", strict)
+    return F.transform(F.array(parsed), lambda a: F.when((F.size(a) == 1) & body.rlike(r"\}\s*\z"), a[0]))[0]
 
 
-def is_object(parsed: Column) -> Column:
-    """True when the body parsed as one JSON object."""
-    return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+def parse_body(body: Column) -> Column:
+    """Struct of the known keys of a body, null unless the body is one JSON object."""
+    return parse_object(body, BODY_SCHEMA)
 
 
 def device_id(parsed: Column, body: Column) -> Column:
@@ -39,10 +44,15 @@ def device_id(parsed: Column, body: Column) -> Column:
     return F.when((F.length(text) > 0) & is_string, text)
 
 
-def whole_int(text: Column) -> Column:
-    """An int from JSON text holding only an integer, else null."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+def whole_int(parsed: Column, key: str, body: Column) -> Column:
+    """An int when the key holds an integer or a string of digits only, else null.
 
+    Only a text with a minus sign is parsed again, to tell the number from the string.
+    """
+    text = parsed[key]
+    as_variant = F.from_json(body, f"struct<{key}:variant>")[key]
+    is_number = F.when(text.startswith("-"), F.schema_of_variant(as_variant) != F.lit("STRING")).otherwise(True)
+    return F.when(text.rlike(r"\A-?[0-9]+\z") & is_number, text.try_cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:

@@ -25,18 +25,11 @@ def parsed_logs(app_logs: DataFrame) -> DataFrame:
     their expressions, which would repeat the JSON parse in every predicate,
     but it does not inline through a generator.
     """
-    return _spread(app_logs).select(
+    return app_logs.select(
         "log_id", "received_at", "body", F.explode(F.array(L.parse_body(F.col("body")))).alias("j")
     )
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Spread a small batch input over all cores before the CPU-bound parse (streams pass through)."""
-    from storelens.sources.tables import spread
-
-    return df if df.isStreaming else spread(df)
-
-
 def _time_parts(ts: Column) -> list[Column]:
     return [
         ts.alias("event_time"),
@@ -64,7 +57,7 @@ def launches(app_logs: DataFrame) -> DataFrame:
     p = parsed_logs(app_logs.where(may_have_type(F.col("body"), STARTUP)))
     j = F.col("j")
     mid = L.device_id(j, F.col("body"))
-    return p.where(L.is_object(j) & (j["type"] == STARTUP) & mid.isNotNull()).select(
+    return p.where((j["type"] == STARTUP) & mid.isNotNull()).select(
         "log_id",
         *_time_parts(F.col("received_at")),
         L.utc_hour_minute(F.col("received_at")).alias("log_hour_minute"),
@@ -87,7 +80,7 @@ def events(app_logs: DataFrame) -> DataFrame:
     p = parsed_logs(app_logs.where(may_have_type(F.col("body"), EVENT)))
     j = F.col("j")
     mid = L.device_id(j, F.col("body"))
-    return p.where(L.is_object(j) & (j["type"] == EVENT) & mid.isNotNull()).select(
+    return p.where((j["type"] == EVENT) & mid.isNotNull()).select(
         "log_id",
         *_time_parts(F.col("received_at")),
         mid.alias("mid"),
@@ -95,9 +88,9 @@ def events(app_logs: DataFrame) -> DataFrame:
         j["os"].alias("os"),
         j["area"].alias("area"),
         j["evid"].alias("evid"),
-        L.whole_int(j["pgid"]).alias("pgid"),
-        L.whole_int(j["npgid"]).alias("npgid"),
-        L.whole_int(j["itemid"]).alias("itemid"),
+        L.whole_int(j, "pgid", F.col("body")).alias("pgid"),
+        L.whole_int(j, "npgid", F.col("body")).alias("npgid"),
+        L.whole_int(j, "itemid", F.col("body")).alias("itemid"),
     )
 
 
@@ -119,9 +112,9 @@ def stamp_and_route(app_logs: DataFrame) -> DataFrame:
     once, into an open map of variants, which is null unless the body is one
     JSON object.
     """
-    p = _spread(app_logs).select(
+    p = app_logs.select(
         "log_id", "received_at",
-        F.explode(F.array(F.from_json("body", "map<string,variant>"))).alias("m"),
+        F.explode(F.array(L.parse_object(F.col("body"), "map<string,variant>"))).alias("m"),
     )
     kind = F.try_variant_get(F.col("m")["type"], "$", "string")
     is_startup = (F.schema_of_variant(F.col("m")["type"]) == F.lit("STRING")) & (kind == STARTUP)
@@ -143,8 +136,7 @@ def reject_rows(app_logs: DataFrame) -> DataFrame:
     """
     p = parsed_logs(app_logs)
     j = F.col("j")
-    obj = L.is_object(j)
-    reason = F.when(~obj | F.col("j").isNull(), F.lit("not_json")).when(
+    reason = F.when(j.isNull(), F.lit("not_json")).when(
         j["type"].isin(STARTUP, EVENT) & L.device_id(j, F.col("body")).isNull(), F.lit("missing_mid")
     )
     return p.select("log_id", "received_at", reason.alias("reason"), F.col("body").alias("raw")).where(

@@ -11,20 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.session import checkpoint_root
+from storelens.session import checkpoint_root, job_folder
 
 
-# Largest edge or node list that a PageRank round broadcasts; beyond it the
-# round joins by shuffling.
-BROADCAST_ROWS = 1_000_000
-
-
-def _sized(df: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a side whose counted row number is within the limit."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 300, rounds_per_job: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, rounds_per_job: int = 10) -> DataFrame:
     """PageRank of weighted edges (src, dst, w): (node, rank), ranks summing to 1.
 
     Pages without out-weight spread their rank evenly over all pages. Since
@@ -47,32 +37,31 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
     norm = (
         edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
         .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p")))
-        .checkpoint(eager=True)
     )
-    norm_side = _sized(norm, norm.count())
+    # Stored as a table, the moves have a known size, by which Spark picks each round's join.
+    path = job_folder(edges.sparkSession, "page_moves")
+    norm.write.parquet(path)
+    norm = edges.sparkSession.read.schema(norm.schema).parquet(path)
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     # The window spans the page rows only (one per page), never the edges.
     everything = Window.partitionBy()
-    done = 0
-    while done < max_rounds:
+    while True:
         previous = ranks
-        for _ in range(min(rounds_per_job, max_rounds - done)):
-            full = ranks.join(norm_side, ranks["node"] == norm_side["src"]).groupBy(F.col("dst").alias("node")).agg(
+        for _ in range(rounds_per_job):
+            full = ranks.join(norm, ranks["node"] == norm["src"]).groupBy(F.col("dst").alias("node")).agg(
                 F.sum(F.col("rank") * F.col("p")).alias("_in")
             )
             uniform = (F.lit(1.0) - F.lit(damping) * F.sum("_in").over(everything)) / F.lit(n)
             ranks = full.select("node", (F.lit(damping) * F.col("_in") + uniform).alias("rank"))
-            done += 1
         ranks = ranks.checkpoint(eager=True)
         delta = ranks.join(previous.withColumnRenamed("rank", "_old"), "node").agg(
             F.sum(F.abs(F.col("rank") - F.col("_old")))
         ).first()[0]
-        if delta is not None and delta < tol:
-            break
-    return ranks
+        if delta < tol:
+            return ranks
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of a bipartite graph given as (left, right) links.
 
     Returns (left, component) with the smallest left id of each component as
@@ -83,7 +72,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     links = edges.distinct().checkpoint(eager=True)
     labels = links.select("left").distinct().select("left", F.col("left").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         right = links.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
         back = links.join(right, "right").groupBy("left").agg(F.min("label").alias("_new"))
         hooked = labels.join(back, "left", "left").select(
@@ -100,5 +89,4 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         ).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")

@@ -14,7 +14,7 @@ from storelens.functions.text import mask_phone
 from storelens.sources.change_log import row_images, select_entries
 
 MONEY = "decimal(18,2)"
-WALL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+WALL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 ORDER_COLUMNS = [
     "entry_id", "id", "user_id", "area", "consignee", "consignee_tel", "order_status",
@@ -22,9 +22,9 @@ ORDER_COLUMNS = [
 ]
 
 
-def inserted_images(binlog: DataFrame, table: str) -> DataFrame:
-    """After images of inserts on one shop table, each entry once."""
-    entries = select_entries(binlog, tables=[table], events=["INSERT"])
+def inserted_images(binlog: DataFrame, table: str, distinct: bool = True) -> DataFrame:
+    """After images of inserts on one shop table; ``distinct`` as in ``select_entries``."""
+    entries = select_entries(binlog, tables=[table], events=["INSERT"], distinct=distinct)
     return row_images(entries).select("entry_id", "executed_at", "row_index", F.col("after").alias("img"))
 
 
@@ -36,9 +36,9 @@ def _wall_clock(text: Column) -> Column:
     return F.when(text.rlike(WALL_CLOCK), text.try_cast("timestamp_ntz"))
 
 
-def classify_orders(binlog: DataFrame) -> DataFrame:
+def classify_orders(binlog: DataFrame, distinct: bool = True) -> DataFrame:
     """Inserted order images with their parsed fields and a reject reason (null if valid)."""
-    imgs = inserted_images(binlog, "order_info")
+    imgs = inserted_images(binlog, "order_info", distinct)
     img = F.col("img")
     amount = _amount(img)
     created = _wall_clock(img["create_time"])
@@ -54,9 +54,13 @@ def classify_orders(binlog: DataFrame) -> DataFrame:
 
 
 def orders(binlog: DataFrame) -> DataFrame:
-    """Valid inserted orders: phone masked, amount typed, creation time split."""
-    c = classify_orders(binlog).where(F.col("reason").isNull())
-    return orders_from_classified(c)
+    """Valid inserted orders: phone masked, amount typed, creation time split.
+
+    Replayed copies are dropped last, so that the shuffle carries the order
+    fields that a job reads and not whole row images.
+    """
+    c = classify_orders(binlog, distinct=False).where(F.col("reason").isNull())
+    return orders_from_classified(c).dropDuplicates(["entry_id", "row_index"]).drop("row_index")
 
 
 def orders_from_classified(c: DataFrame) -> DataFrame:
@@ -77,6 +81,7 @@ def orders_from_classified(c: DataFrame) -> DataFrame:
         F.date_format(ct, "HH").alias("create_hour"),
         F.date_format(ct, "HH:mm").alias("create_hour_minute"),
         "executed_at",
+        "row_index",
     )
 
 

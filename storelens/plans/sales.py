@@ -40,21 +40,13 @@ def sale_search_summary(spark: SparkSession, base_dir: str, day: str = DEFAULT_D
     return Q.summary(Q.matching(_day(spark, base_dir, day), keyword))
 
 
-# Pages ending within this many rows come from a top-k sort, which keeps that
-# many rows in one task; deeper pages come from the distributed ranking.
-TOP_K_ROWS = 10_000
-
-
-def _ranked_page(spark, base_dir, day, keyword, page_no, page_size, top_k_rows: int = TOP_K_ROWS) -> DataFrame:
+def _ranked_page(spark, base_dir, day, keyword, page_no, page_size) -> DataFrame:
+    """The rows of one page, out of the ranking of all matches."""
     at_least("page_no", page_no, 1)
     at_least("page_size", page_size, 1)
     scored = Q.scored_matches(_day(spark, base_dir, day), keyword)
     skip = (page_no - 1) * page_size
-    if skip + page_size <= top_k_rows:
-        top = scored.orderBy(*Q.rank_order()).limit(skip + page_size)
-        ranked = Q.top_k_ranked(top, Q.rank_order(), "rank")
-    else:
-        ranked = global_row_number(scored, Q.rank_order(), "rank")
+    ranked = global_row_number(scored, Q.rank_order(), "rank")
     return ranked.where((F.col("rank") > skip) & (F.col("rank") <= skip + page_size))
 
 
@@ -63,10 +55,10 @@ PAGE_COLUMNS = ["user_id", "sku_id", "sku_name", "user_gender", "user_age", "sku
 
 def sale_search_page(
     spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD,
-    page_no: int = 1, page_size: int = 10, top_k_rows: int = TOP_K_ROWS,
+    page_no: int = 1, page_size: int = 10,
 ) -> DataFrame:
     """One page of a day's matching rows, ordered by BM25 relevance of the product name."""
-    page = _ranked_page(spark, base_dir, day, keyword, page_no, page_size, top_k_rows)
+    page = _ranked_page(spark, base_dir, day, keyword, page_no, page_size)
     return page.select(
         "rank", "score", "user_id", "sku_id", "sku_name", "user_gender",
         whole_number(F.col("user_age")).alias("user_age"),

@@ -9,11 +9,14 @@ folder, and a restart resumes from the checkpoint.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.plans.orders import ORDERS_SCHEMA
 from storelens.session import job_folder, prepare
+from storelens.sources.sinks import append_partitioned
 from storelens.sources.tables import read_table, stream_table
 from storelens.streaming import jobs as J
 from storelens.operators import orders as O
@@ -86,13 +89,14 @@ def start_orders_stream(raw_binlog: DataFrame, orders_dir: str, rejects_dir: str
     """The orders table as a stream: the same parsing as the batch job, appended by create_date.
 
     Replayed entries are dropped within a watermark on execution time, so the
-    dedupe state stays bounded; a replay arrives behind its original and a
-    copy behind the watermark is dropped as late, which is what a copy needs.
+    dedupe state stays bounded. An entry behind the watermark is dropped, be it a
+    copy or an original; ``reconcile_orders`` files the originals.
     """
     classified = O.classify_orders(
-        raw_binlog.withWatermark("executed_at", J.DEFAULT_DELAY).dropDuplicatesWithinWatermark(["entry_id"])
+        raw_binlog.withWatermark("executed_at", J.DEFAULT_DELAY).dropDuplicatesWithinWatermark(["entry_id"]),
+        distinct=False,
     )
-    good = O.orders_from_classified(classified.where(F.col("reason").isNull())).drop("executed_at")
+    good = O.orders_from_classified(classified.where(F.col("reason").isNull())).select(*O.ORDER_COLUMNS)
     bad = classified.where(F.col("reason").isNotNull()).select(
         "entry_id", F.col("img")["id"].alias("id"), "reason", F.to_json("img").alias("raw")
     )
@@ -103,8 +107,23 @@ def start_orders_stream(raw_binlog: DataFrame, orders_dir: str, rejects_dir: str
     return [q1, q2]
 
 
+def read_orders(spark: SparkSession, orders_dir: str, late_dir: str) -> DataFrame:
+    """The orders table as readers see it: the stream's rows and the late ones filed after it."""
+    stored = [spark.read.schema(ORDERS_SCHEMA).parquet(d) for d in (orders_dir, late_dir) if J.exists(spark, d)]
+    empty = spark.createDataFrame([], ORDERS_SCHEMA)
+    return reduce(DataFrame.unionByName, stored, empty).select(*O.ORDER_COLUMNS)
+
+
+def reconcile_orders(spark: SparkSession, binlog: DataFrame, orders_dir: str, late_dir: str) -> None:
+    """File the valid orders whose entries the stream dropped as too late, under their own creation date."""
+    seen = read_orders(spark, orders_dir, late_dir).select("entry_id").distinct()
+    missing = O.orders(binlog).join(seen, "entry_id", "left_anti").select(*O.ORDER_COLUMNS)
+    append_partitioned(missing, late_dir, "create_date")
+
+
 def orders_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """orders_from_change_log run as a stream."""
+    """orders_from_change_log run as a stream, with late orders filed after it."""
     root = job_folder(spark, "orders_stream")
     _run_all(start_orders_stream(_binlog_stream(spark, base_dir), f"{root}/orders", f"{root}/rejects", f"{root}/_checkpoint"))
-    return spark.read.schema(ORDERS_SCHEMA).parquet(f"{root}/orders").select(*O.ORDER_COLUMNS)
+    reconcile_orders(spark, read_table(spark, base_dir, "binlog_entries"), f"{root}/orders", f"{root}/orders_late")
+    return read_orders(spark, f"{root}/orders", f"{root}/orders_late")

@@ -32,8 +32,13 @@ def select_entries(
     tables: list[str] | None = None,
     events: list[str] | None = None,
     schema_name: str | None = "shop",
+    distinct: bool = True,
 ) -> DataFrame:
-    """Row-data entries of some tables and operations, each ``entry_id`` once."""
+    """Row-data entries of some tables and operations, each ``entry_id`` once.
+
+    ``distinct=False`` keeps replayed copies, for callers that drop them later:
+    a stream within its watermark, or a job that first selects the fields it needs.
+    """
     cond = F.col("entry_type") == ROWDATA
     if schema_name is not None:
         cond = cond & (F.col("schema_name") == schema_name)
@@ -41,7 +46,8 @@ def select_entries(
         cond = cond & F.col("table_name").isin(*tables)
     if events is not None:
         cond = cond & F.col("event_type").isin(*events)
-    return binlog.where(cond).dropDuplicates(["entry_id"])
+    kept = binlog.where(cond)
+    return kept.dropDuplicates(["entry_id"]) if distinct else kept
 
 
 def row_images(entries: DataFrame) -> DataFrame:

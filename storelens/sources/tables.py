@@ -66,20 +66,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a feed read in fewer splits than the session has cores.
-
-    Parsing JSON is CPU-bound, so a small input with few row groups would
-    leave cores idle. A round-robin repartition to the default parallelism
-    fixes that; a large input already has more splits than cores and is left
-    as it is, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """Read one table's files as a stream, in file order, one file per trigger.
 

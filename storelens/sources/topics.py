@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from storelens.functions.logs import parse_object
+
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
     """Stream one Kafka topic as ``value`` strings; offsets live in the query's checkpoint."""
@@ -44,16 +46,11 @@ def write_topic_folders(routed: DataFrame, root: str) -> None:
     routed.select("topic", "value").write.mode("append").partitionBy("topic").text(root)
 
 
-def append_json(docs: DataFrame, schema: str, path: str, partition_col: str) -> None:
+def append_json(docs: DataFrame, schema: str, path: str, partition_col: str, rejects_path: str) -> None:
     """Append ready-made JSON documents (``value``) to a table under its schema.
 
-    Documents that do not parse to an object under the schema are skipped.
+    Documents that are not one JSON object go to ``rejects_path`` as they came.
     """
-    with_bad = f"{schema}, _corrupt_record string"
-    parsed = (
-        docs.select(F.from_json("value", with_bad, {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("d"))
-        .where(F.col("d").isNotNull() & F.col("d._corrupt_record").isNull())
-        .select("d.*")
-        .drop("_corrupt_record")
-    )
-    parsed.write.mode("append").partitionBy(partition_col).parquet(path)
+    parsed = docs.select("value", F.explode(F.array(parse_object(F.col("value"), f"struct<{schema}>"))).alias("d"))
+    parsed.where("d IS NOT NULL").select("d.*").write.mode("append").partitionBy(partition_col).parquet(path)
+    parsed.where("d IS NULL").select("value").write.mode("append").parquet(rejects_path)

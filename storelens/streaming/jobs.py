@@ -31,6 +31,8 @@ from storelens.sources.sinks import append_partitioned
 from storelens.streaming.epochs import fresh_keys, has_epochs, read_epochs, summed, write_epoch
 
 DEFAULT_DELAY = "30 hours"
+#: A device-day's state must outlive its day, or the device would count twice.
+LEAST_DELAY = dt.timedelta(hours=25)
 
 
 def run(query: StreamingQuery) -> StreamingQuery:
@@ -59,8 +61,11 @@ def start_dau_stream(raw_logs: DataFrame, dau_dir: str, rejects_dir: str, checkp
     State for a key is evicted once the watermark passes it, so state stays
     bounded by the delay; launches behind the watermark are dropped here and
     recovered by ``reconcile_dau``. Startup-typed logs without a usable
-    device go to a rejects folder.
+    device go to a rejects folder. A ``delay`` under 25 hours is refused.
     """
+    length = raw_logs.sparkSession.range(1).select(F.expr(f"INTERVAL {delay}").cast("interval day to second")).first()[0]
+    if length < LEAST_DELAY:
+        raise ValueError(f"delay must be at least 25 hours, got {delay!r}")
     launches = AL.launches(raw_logs)
     firsts = (
         launches.withWatermark("event_time", delay)
@@ -98,13 +103,18 @@ def reconcile_dau(spark: SparkSession, all_logs: DataFrame, dau_dir: str, late_d
     append_partitioned(late_records(AL.launches(logs), seen), late_dir, "log_date")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder has been made, on whatever file system holds it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def read_dau(spark: SparkSession, dau_dir: str, late_dir: str) -> DataFrame:
     """The dau table as readers see it: the stream's rows plus recovered late rows."""
     main = spark.read.schema(DAU_STREAM_SCHEMA).parquet(dau_dir).select(*DAU_STREAM_COLUMNS)
-    try:
-        late = spark.read.schema("mid string, log_id bigint, event_time timestamp, log_date date").parquet(late_dir)
-    except Exception:  # the sibling table does not exist before the first reconcile
+    if not exists(spark, late_dir):  # before the first reconcile
         return main
+    late = spark.read.schema("mid string, log_id bigint, event_time timestamp, log_date date").parquet(late_dir)
     return main.unionByName(late.select(*DAU_STREAM_COLUMNS[:4], utc_hour(F.col("event_time")).alias("log_hour")))
 
 
@@ -382,6 +392,7 @@ def start_sessions(raw_logs: DataFrame, root: str, checkpoint: str, gap_minutes:
             "mid", F.col("t").alias("s"), F.col("t").alias("e"), F.lit(1).cast("bigint").alias("items"),
             F.col("is_launch").cast("bigint").alias("launches"),
         )
+        near = None
         if has_epochs(spark, f"{root}/added"):
             cutoff = (first - dt.timedelta(minutes=gap_minutes)).date()
             near = _live_sessions(spark, root, epoch, cutoff).join(span, "mid").where(
@@ -397,6 +408,8 @@ def start_sessions(raw_logs: DataFrame, root: str, checkpoint: str, gap_minutes:
         )
         write_epoch(merged, f"{root}/added", epoch, "end_date")
         new.unpersist()
+        if near is not None:
+            near.unpersist()
 
     return _start_batches(raw_logs, checkpoint, batch, "device_sessions", once)
 

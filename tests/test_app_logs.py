@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.operators import app_logs as AL
 
@@ -95,3 +96,26 @@ def test_collect_app_logs_matches_python(spark, data_root, folder):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert got[k] == v, k
+
+
+def test_only_exact_json_objects_count(spark):
+    # Bodies made up for the test: only the first and the last two are one JSON object.
+    bodies = [
+        '{"type":"startup","mid":"x"}',
+        '{"type":"startup","mid":"x"} xyz',
+        '{"type":"startup","mid":"x"},{"type":"startup","mid":"y"}',
+        '{"type":"startup","mid":"x"}]',
+        "{'type':'startup','mid':'x'}",
+        '{"type":"startup","mid":"x","ts":NaN}',
+        '[{"type":"startup","mid":"x"}]',
+        '{"type":"event","mid":"x","pgid":"-5","npgid":-5,"itemid":"7\\n"}',
+        '{"type":"event","mid":"x","pgid":"5","npgid":6,"itemid":" 7"}',
+    ]
+    logs = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "log_id long, body string").withColumn(
+        "received_at", F.lit("2026-12-01 10:00:00").cast("timestamp")
+    )
+    assert [r.log_id for r in AL.launches(logs).collect()] == [0]
+    assert sorted(r.log_id for r in AL.stamp_and_route(logs).collect()) == [0, 7, 8]
+    assert sorted(r.log_id for r in AL.rejects(logs).collect()) == [1, 2, 3, 4, 5, 6]
+    events = {r.log_id: (r.pgid, r.npgid, r.itemid) for r in AL.events(logs).collect()}
+    assert events == {7: (None, -5, None), 8: (5, 6, None)}

@@ -47,5 +47,5 @@ def test_topic_folders_and_json_append(spark, scratch_dir):
     write_topic_folders(routed, f"{scratch_dir}/topics")
     back = spark.read.text(f"{scratch_dir}/topics").groupBy("topic").count().collect()
     assert {r.topic: r[1] for r in back} == {"startup": 1, "event": 2}
-    append_json(routed.select("value"), "mid string, log_date string", f"{scratch_dir}/docs", "log_date")
+    append_json(routed.select("value"), "mid string, log_date string", f"{scratch_dir}/docs", "log_date", f"{scratch_dir}/rejects")
     assert spark.read.parquet(f"{scratch_dir}/docs").count() == 2

@@ -15,7 +15,7 @@ from storelens.operators import orders as O
 from storelens.operators.sessions import activity as activity_rows
 from storelens.operators.sessions import sessionize
 from storelens.plans import activity, dashboard
-from storelens.plans.streams import start_orders_stream
+from storelens.plans.streams import read_orders, reconcile_orders, start_orders_stream
 from storelens.sources.tables import read_table, stream_table
 from storelens.streaming import jobs as J
 
@@ -200,3 +200,43 @@ def test_reconcile_since_a_day_reads_only_recent_logs(spark, scratch_dir):
     rows = J.read_dau(spark, f"{root}/dau", f"{root}/late").collect()
     assert sorted(r.mid for r in rows if r.mid == "late") == ["late"]
     assert len({(r.log_date, r.mid) for r in rows}) == len(rows)
+
+
+def _order_batch(rows):
+    """Order inserts made up for the test: (entry_id, executed_at)."""
+    col = lambda name, value: {"name": name, "value": value, "is_null": False, "updated": True}
+    image = lambda i, at: [col("id", str(i)), col("total_amount", "5.00"), col("create_time", f"{at:%Y-%m-%d %H:%M:%S}")]
+    n = len(rows)
+    columns = pa.list_(pa.struct({"name": pa.string(), "value": pa.string(), "is_null": pa.bool_(), "updated": pa.bool_()}))
+    return pa.table({
+        "entry_id": pa.array([r[0] for r in rows], pa.int64()),
+        "binlog_file": ["log.1"] * n,
+        "log_pos": pa.array([r[0] for r in rows], pa.int64()),
+        "executed_at": pa.array([r[1] for r in rows], pa.timestamp("us", tz="UTC")),
+        "entry_type": ["ROWDATA"] * n,
+        "schema_name": ["shop"] * n,
+        "table_name": ["order_info"] * n,
+        "event_type": ["INSERT"] * n,
+        "rows": pa.array([[{"before": [], "after": image(*r)}] for r in rows], pa.list_(pa.struct({"before": columns, "after": columns}))),
+    })
+
+
+def test_orders_that_arrive_days_late_are_filed(spark, scratch_dir):
+    landing, out, late = f"{scratch_dir}/landing", f"{scratch_dir}/orders", f"{scratch_dir}/late"
+    _land(landing, "binlog_entries", [
+        _order_batch([(1, t(1, 10)), (2, t(1, 11))]), _order_batch([(3, t(10, 9))]), _order_batch([(4, t(10, 10))]),
+        _order_batch([(5, t(1, 12)), (1, t(1, 10))]),
+    ])
+    for q in start_orders_stream(stream_table(spark, landing, "binlog_entries"), out, f"{scratch_dir}/rej", f"{scratch_dir}/ck"):
+        J.run(q)
+    assert 5 not in {r.entry_id for r in read_orders(spark, out, late).collect()}
+    for _ in range(2):  # filing again adds nothing
+        reconcile_orders(spark, spark.read.parquet(landing), out, late)
+        assert sorted(r.entry_id for r in read_orders(spark, out, late).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_a_delay_shorter_than_a_day_is_refused(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    _land(landing, "app_logs", [_launch_batch(SEQUENCE[0])])
+    with pytest.raises(ValueError, match="25 hours"):
+        J.start_dau_stream(stream_table(spark, landing, "app_logs"), f"{scratch_dir}/d", f"{scratch_dir}/r", f"{scratch_dir}/c", delay="1 hour")
