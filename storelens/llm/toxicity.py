@@ -106,9 +106,11 @@ def train(documents: DataFrame, labels: DataFrame) -> Model:
         .join(F.broadcast(picked), F.col("doc_id") == F.col("its_id"))
         .select("doc_id", "is_toxic", found("text").alias("found"))
         .toArrow()
-        .sort_by("doc_id")
     )
-    return Model.fit([x.values.to_numpy() for x in rows["found"]], rows["is_toxic"].to_pylist())
+    # Sorting the places and not the table keeps a single copy of the features.
+    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable").tolist()
+    found_in, toxic = rows["found"], rows["is_toxic"].to_pylist()
+    return Model.fit([found_in[i].values.to_numpy() for i in order], [toxic[i] for i in order])
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
