@@ -224,9 +224,10 @@ def fit(stretches: list[str]) -> SpanModel:
 
 def train(documents: DataFrame) -> SpanModel:
     """Fit the model on a bounded sample of documents, chosen by a hash of their ids."""
-    texts = documents.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text")
-    sample = texts.orderBy(F.xxhash64("doc_id"), "text").limit(MAX_DOCUMENTS)
-    around = sample.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(r"\S*[0-9@]\S*(?: \S*[0-9@]\S*)*"), 0)).alias("part"))
+    ids = documents.where(F.col("text").rlike("[0-9@]")).select("doc_id").distinct()
+    # Only ids are sorted. The chosen ones are few, so every task can hold them to pick its texts.
+    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_DOCUMENTS)
+    around = documents.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(r"\S*[0-9@]\S*(?: \S*[0-9@]\S*)*"), 0)).alias("part"))
     kept = around.where(F.length("part") <= 60).groupBy("part").count().orderBy(F.xxhash64("part")).limit(MAX_EXAMPLES)
     return fit([r.part for r in kept.collect()])
 
