@@ -17,19 +17,17 @@ from storelens.session import checkpoint_root, job_folder
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, rounds_per_job: int = 10) -> DataFrame:
     """PageRank of weighted edges (src, dst, w): (node, rank), ranks summing to 1.
 
-    Pages without out-weight spread their rank evenly over all pages. Since
-    ranks sum to 1, the teleport and dangling shares together are one uniform
-    term, ``(1 - damping * total inflow) / n``, so a round is one join and one
-    grouped sum over the edges. ``rounds_per_job`` rounds are chained into one
-    job, then checkpointed and tested for convergence (L1 change below tol).
+    Pages without out-weight spread their rank evenly over all pages. Teleports
+    and these shares together give every page the same amount, so ranks are in
+    proportion to the solution of ``x = 1 + damping * inflow(x)``. A round is thus
+    one join and one grouped sum, without a total over all pages; the solution is
+    scaled to sum to 1 at the end. ``rounds_per_job`` rounds are chained into one
+    job, then checkpointed and tested for convergence (relative L1 change below tol).
     """
-    from pyspark.sql import Window
-
     checkpoint_root(edges.sparkSession)
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.checkpoint(eager=True)
-    n = nodes.count()
-    if n == 0:
+    if nodes.isEmpty():
         return nodes.select("node", F.lit(0.0).alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
     # A zero-weight move from every page to itself makes every page appear in
@@ -42,23 +40,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, rounds
     path = job_folder(edges.sparkSession, "page_moves")
     norm.write.parquet(path)
     norm = edges.sparkSession.read.schema(norm.schema).parquet(path)
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
-    # The window spans the page rows only (one per page), never the edges.
-    everything = Window.partitionBy()
+    ranks = nodes.select("node", F.lit(1 / (1 - damping)).alias("rank"))
     while True:
         previous = ranks
         for _ in range(rounds_per_job):
-            full = ranks.join(norm, ranks["node"] == norm["src"]).groupBy(F.col("dst").alias("node")).agg(
-                F.sum(F.col("rank") * F.col("p")).alias("_in")
+            ranks = ranks.join(norm, ranks["node"] == norm["src"]).groupBy(F.col("dst").alias("node")).agg(
+                (F.lit(1.0) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank")
             )
-            uniform = (F.lit(1.0) - F.lit(damping) * F.sum("_in").over(everything)) / F.lit(n)
-            ranks = full.select("node", (F.lit(damping) * F.col("_in") + uniform).alias("rank"))
         ranks = ranks.checkpoint(eager=True)
-        delta = ranks.join(previous.withColumnRenamed("rank", "_old"), "node").agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old")))
-        ).first()[0]
-        if delta < tol:
-            return ranks
+        total, change = ranks.join(previous.withColumnRenamed("rank", "_old"), "node").agg(
+            F.sum("rank"), F.sum(F.abs(F.col("rank") - F.col("_old")))
+        ).first()
+        if change < tol * total:
+            return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -169,3 +169,27 @@ def amount_quantiles(orders_df: DataFrame, accuracy: int = 10_000) -> DataFrame:
         "create_date", "orders",
         F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
     )
+
+
+def lead_times(binlog: DataFrame) -> DataFrame:
+    """(create_date, status, orders, reached, median_hours) from creation to each later status.
+
+    An order id counts with its first valid insert. Replayed entries need no
+    dedupe, since only earliest times are taken.
+    """
+    valid = orders_from_classified(classify_orders(binlog, distinct=False).where(F.col("reason").isNull()))
+    first = F.min_by(F.struct("create_date", "create_time"), F.struct("executed_at", "entry_id", "row_index"))
+    created = valid.groupBy("id").agg(first.alias("o")).select("id", "o.*")
+    updates = row_images(select_entries(binlog, tables=["order_info"], events=["UPDATE"], distinct=False))
+    reached = (
+        updates.select(F.col("after")["id"].alias("id"), F.col("after")["order_status"].alias("status"), "executed_at")
+        .where(F.col("status").isNotNull())
+        .groupBy("id", "status")
+        .agg(F.min("executed_at").alias("at"))
+    )
+    hours = (F.unix_micros("at") - F.unix_micros(F.col("create_time").cast("timestamp"))) / F.lit(3_600_000_000)
+    per_status = created.join(reached, "id").groupBy("create_date", "status").agg(
+        F.count(F.lit(1)).alias("reached"), F.median(hours).alias("median_hours")
+    )
+    per_day = created.groupBy("create_date").agg(F.count(F.lit(1)).alias("orders"))
+    return per_status.join(per_day, "create_date").select("create_date", "status", "orders", "reached", "median_hours")

@@ -35,20 +35,32 @@ def merge_fragments(fragments: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
+def hourly_fragments(acts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions within each device and UTC hour, (mid, s, e, items, launches), from (mid, t, is_launch)."""
+    gap_us = gap_minutes * 60 * 1_000_000
+    rows = acts.select("mid", "t", "is_launch", F.date_trunc("hour", "t").alias("_hour"), F.col("t").alias("_t2"))
+    return _islands(rows, ["mid", "_hour"], "t", "_t2", gap_us).groupBy("mid", "_hour", "_sid").agg(
+        F.min("t").alias("s"), F.max("t").alias("e"),
+        F.count(F.lit(1)).alias("items"), F.sum("is_launch").cast("bigint").alias("launches"),
+    ).drop("_hour", "_sid")
+
+
 def sessionize(acts: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """(mid, session_start, session_end, items, launches, events) from (mid, t, is_launch).
 
     A next item within ``gap_minutes`` of the previous one (inclusive)
     continues the session.
     """
-    gap_us = gap_minutes * 60 * 1_000_000
-    rows = acts.select("mid", "t", "is_launch", F.date_trunc("hour", "t").alias("_day"))
-    frag = _islands(rows.withColumn("_t2", F.col("t")), ["mid", "_day"], "t", "_t2", gap_us)
-    fragments = frag.groupBy("mid", "_day", "_sid").agg(
-        F.min("t").alias("s"), F.max("t").alias("e"),
-        F.count(F.lit(1)).alias("items"), F.sum("is_launch").cast("bigint").alias("launches"),
+    return merge_fragments(hourly_fragments(acts, gap_minutes), gap_minutes)
+
+
+def daily_summary(sessions: DataFrame) -> DataFrame:
+    """Per UTC date of a session's start: sessions, their median length in seconds, and items per session."""
+    seconds = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1_000_000)
+    return sessions.groupBy(F.to_date("session_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.median(seconds).alias("median_seconds"),
+        (F.sum("items") / F.count(F.lit(1))).alias("items_per_session"),
     )
-    return merge_fragments(fragments.drop("_day", "_sid"), gap_minutes)
 
 
 def activity(launches: DataFrame, events: DataFrame) -> DataFrame:

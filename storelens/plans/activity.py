@@ -14,7 +14,8 @@ from storelens.functions.text import age_band, whole_years
 from storelens.operators import activity as A
 from storelens.operators import app_logs as AL
 from storelens.plans.common import DEFAULT_DAY, as_date, at_least, utc_midnight
-from storelens.session import job_folder, prepare
+from storelens.session import checkpoint_root, job_folder, prepare
+from storelens.sources.loads import complete_loads, next_load, read_loads, write_load
 from storelens.sources.sinks import append_partitioned, read_back
 from storelens.sources.tables import read_table
 
@@ -218,41 +219,51 @@ def app_log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_back(spark, root, "log_id bigint, received_at timestamp, reason string, raw string")
 
 
-def load_dau_batch(spark: SparkSession, launches: DataFrame, dau_dir: str, seen_dir: str, batch: int) -> None:
+LOADED_DAU_SCHEMA = "mid string, event_time timestamp, log_id bigint, log_date date"
+SEEN_SCHEMA = "mid string, log_date date"
+
+
+def load_dau_batch(spark: SparkSession, launches: DataFrame, dau_dir: str, seen_dir: str) -> None:
     """Load one batch of launches into the dau table, skipping keys already seen.
 
-    The seen set (log_date, mid) is its own table; each batch appends to the
-    dau table and writes the grown seen set as the next version.
+    The seen set (log_date, mid) is its own table. A load counts once its keys
+    are stored there, so one that stops halfway can be repeated, and a batch
+    loaded twice adds nothing.
     """
     keys = ["log_date", "mid"]
     # Reduce to one row per key first (combined map-side), then drop seen keys.
-    fresh = A.earliest_per_key(launches, keys, ["event_time", "log_id"], [])
-    if batch > 0:
-        seen = spark.read.parquet(f"{seen_dir}/v={batch - 1}")
-        fresh = fresh.join(seen, keys, "left_anti")
-    fresh = fresh.checkpoint(eager=True)
-    append_partitioned(fresh, dau_dir, "log_date")
-    grown = fresh.select(*keys)
-    if batch > 0:
-        grown = spark.read.parquet(f"{seen_dir}/v={batch - 1}").unionByName(grown)
-    grown.write.parquet(f"{seen_dir}/v={batch}")
-
-
-def dau_incremental_load(spark: SparkSession, base_dir: str, cutoff: str = "2026-12-15 00:00:00") -> DataFrame:
-    """Load launches before and after a UTC cutoff as two batches into the dau table."""
-    from storelens.session import checkpoint_root
+    fresh = A.earliest_per_key(launches, keys, ["event_time", "log_id"], []).checkpoint(eager=True)
+    first, last = fresh.agg(F.min("log_date"), F.max("log_date")).first()
+    # Only the days that the batch touches are read from the seen set.
+    seen = read_loads(spark, seen_dir, SEEN_SCHEMA, complete_loads(spark, seen_dir))
+    fresh = fresh.join(seen.where(F.col("log_date").between(F.lit(first), F.lit(last))), keys, "left_anti")
+    number = next_load(spark, dau_dir, seen_dir)
+    write_load(fresh, dau_dir, number, "log_date")
+    stored = read_loads(spark, dau_dir, LOADED_DAU_SCHEMA, [number])
+    write_load(stored.select(*keys), seen_dir, number, "log_date")
+
+
+def read_loaded_dau(spark: SparkSession, dau_dir: str, seen_dir: str) -> DataFrame:
+    """The dau table as its complete loads left it."""
+    return read_loads(spark, dau_dir, LOADED_DAU_SCHEMA, complete_loads(spark, seen_dir)).select(
+        "log_date", "mid", "log_id", "event_time"
+    )
+
 
+def dau_incremental_load(
+    spark: SparkSession, base_dir: str, cutoff: str = "2026-12-15 00:00:00", table_dir: str | None = None
+) -> DataFrame:
+    """Load launches before and after a UTC cutoff as two batches into the dau table.
+
+    ``table_dir`` names a lasting table, which later runs extend; by default it is new.
+    """
     checkpoint_root(spark)
     cut = dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc)
-    root = job_folder(spark, "dau_incremental")
+    root = table_dir or job_folder(spark, "dau_incremental")
     launches = AL.launches(_logs(spark, base_dir))
-    for i, part in enumerate(
-        [launches.where(F.col("event_time") < F.lit(cut)), launches.where(F.col("event_time") >= F.lit(cut))]
-    ):
-        load_dau_batch(spark, part, f"{root}/dau", f"{root}/seen", i)
-    return read_back(spark, f"{root}/dau", "mid string, event_time timestamp, log_id bigint, log_date date").select(
-        "log_date", "mid", "log_id", "event_time"
-    )
+    for part in (launches.where(F.col("event_time") < F.lit(cut)), launches.where(F.col("event_time") >= F.lit(cut))):
+        load_dau_batch(spark, part, f"{root}/dau", f"{root}/seen")
+    return read_loaded_dau(spark, f"{root}/dau", f"{root}/seen")
 
 
 def late_records(launches: DataFrame, dau: DataFrame) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import activity as A
 from storelens.operators import app_logs as AL
 from storelens.operators import orders as O
-from storelens.plans.activity import _logs, daily_dau
+from storelens.plans.activity import _logs, daily_dau, dau_records
 from storelens.plans.common import DEFAULT_DAY, as_date
-from storelens.plans.orders import daily_revenue, valid_orders
+from storelens.plans.orders import daily_revenue, orders_from_change_log, valid_orders
 
 
 def daily_totals(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -168,3 +168,45 @@ def hourly_response(hourly: DataFrame) -> DataFrame:
     today = F.map_from_entries(F.collect_list(F.struct("hour", "today")))
     yesterday = F.map_from_entries(F.collect_list(F.struct("hour", "yesterday")))
     return hourly.agg(F.to_json(F.struct(today.alias("today"), yesterday.alias("yesterday"))).alias("json"))
+
+
+#: Display names of the headline totals, as the dashboard shows them.
+TOTAL_NAMES = {"dau": "新增日活", "newMid": "新增设备", "orderAmount": "新增交易额"}
+
+
+def _by_hour(rows: DataFrame, day: str, hour: str, value: Column) -> DataFrame:
+    """(day, hours): the value of each hour with rows, as a map of at most 24 entries."""
+    hourly = rows.groupBy(F.col(day).alias("day"), F.col(hour).alias("hour")).agg(value.alias("value"))
+    return hourly.groupBy("day").agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("hour", "value")))).alias("hours"))
+
+
+def json_answers(dau: DataFrame, orders: DataFrame) -> DataFrame:
+    """(day, answer, json): totals and both hourly charts of every day, from the dau and orders tables."""
+    days = dau.select(F.col("log_date").alias("day")).union(orders.select("create_date")).distinct()
+    per_day = (
+        days.join(dau.groupBy(F.col("log_date").alias("day")).agg(F.count(F.lit(1)).alias("dau")), "day", "left")
+        .join(dau.groupBy("mid").agg(F.min("log_date").alias("day")).groupBy("day").agg(F.count(F.lit(1)).alias("newMid")), "day", "left")
+        .join(orders.groupBy(F.col("create_date").alias("day")).agg(F.sum("total_amount").alias("orderAmount")), "day", "left")
+    )
+    items = [
+        F.to_json(F.struct(F.lit(k).alias("id"), F.lit(name).alias("name"), F.coalesce(k, F.lit(0)).alias("value")))
+        for k, name in TOTAL_NAMES.items()
+    ]
+    answers = per_day.select("day", F.lit("total").alias("answer"), F.concat(F.lit("["), F.concat_ws(",", *items), F.lit("]")).alias("json"))
+    charts = {
+        "dau": _by_hour(dau, "log_date", "log_hour", F.count(F.lit(1))),
+        "orderAmount": _by_hour(orders, "create_date", "create_hour", F.sum("total_amount")),
+    }
+    for name, hours in charts.items():
+        kind = hours.schema["hours"].dataType.valueType.simpleString()
+        none = F.map_from_entries(F.array().cast(f"array<struct<hour:string,value:{kind}>>"))
+        before = hours.select(F.date_add("day", 1).alias("day"), F.col("hours").alias("hours_before"))
+        chart = F.struct(F.coalesce("hours", none).alias("today"), F.coalesce("hours_before", none).alias("yesterday"))
+        joined = days.join(hours, "day", "left").join(before, "day", "left")
+        answers = answers.unionByName(joined.select("day", F.lit(name).alias("answer"), F.to_json(chart).alias("json")))
+    return answers
+
+
+def dashboard_json_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every day's totals and hourly charts as JSON, answered from stored dau and orders tables."""
+    return json_answers(dau_records(spark, base_dir), orders_from_change_log(spark, base_dir))

@@ -58,18 +58,17 @@ def change_log_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return change_rows(_binlog(spark, base_dir))
 
 
-def _replica(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    from storelens.session import checkpoint_root
+def _replica(spark: SparkSession, base_dir: str, table: str, table_dir: str | None) -> DataFrame:
+    state_dir = table_dir or job_folder(spark, f"{table}_replica")
+    return R.current_rows(spark.read.parquet(R.refresh_replica(spark, _binlog(spark, base_dir), table, state_dir)))
 
-    checkpoint_root(spark)
-    state_dir = job_folder(spark, f"{table}_replica")
-    path = R.refresh_replica(spark, _binlog(spark, base_dir), table, state_dir, 0)
-    return R.current_rows(spark.read.parquet(path))
 
+def order_info_replica(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Current state of the order table after applying every insert, update and delete.
 
-def order_info_replica(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current state of the order table after applying every insert, update and delete."""
-    rows = _replica(spark, base_dir, "order_info")
+    With a lasting ``table_dir``, a run applies only entries newer than the last one applied.
+    """
+    rows = _replica(spark, base_dir, "order_info", table_dir)
     img = F.col("img")
     return rows.select(
         "id",
@@ -84,9 +83,12 @@ def order_info_replica(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def user_info_replica(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current state of the user table after applying every insert, update and delete."""
-    rows = _replica(spark, base_dir, "user_info")
+def user_info_replica(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Current state of the user table after applying every insert, update and delete.
+
+    With a lasting ``table_dir``, a run applies only entries newer than the last one applied.
+    """
+    rows = _replica(spark, base_dir, "user_info", table_dir)
     img = F.col("img")
     return rows.select(
         "id",
@@ -160,3 +162,22 @@ def late_order_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order amounts per day."""
     return O.amount_quantiles(valid_orders(spark, base_dir))
+
+
+def user_info_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every user with the time span in which it was valid; the open ones are the current state."""
+    table = job_folder(spark, "user_info_history")
+    R.versions(R.table_changes(_binlog(spark, base_dir), "user_info")).write.parquet(table)
+    img = F.col("img")
+    return spark.read.parquet(table).select(
+        "id", "version", "valid_from", "valid_to", "entry_id",
+        *[img[c].alias(c) for c in ["login_name", "gender", "birthday", "user_level"]],
+        mask_phone(img["phone_num"]).alias("phone_num"),
+        img["create_time"].alias("create_time"),
+        img["operate_time"].alias("operate_time"),
+    )
+
+
+def order_lead_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per creation day and status, the orders that reached it and the median hours this took."""
+    return O.lead_times(_binlog(spark, base_dir))

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.operators.sessions import daily_summary
 from storelens.plans.orders import ORDERS_SCHEMA
 from storelens.session import job_folder, prepare
 from storelens.sources.sinks import append_partitioned
@@ -85,6 +86,11 @@ def device_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return J.read_sessions(spark, root)
 
 
+def device_sessions_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions per day, their median length and items per session, from the stored sessions table."""
+    return daily_summary(device_sessions(spark, base_dir))
+
+
 def start_orders_stream(raw_binlog: DataFrame, orders_dir: str, rejects_dir: str, checkpoint: str, once: bool = True):
     """The orders table as a stream: the same parsing as the batch job, appended by create_date.
 

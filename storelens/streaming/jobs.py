@@ -26,7 +26,7 @@ from storelens.operators import activity as A
 from storelens.operators import app_logs as AL
 from storelens.operators import orders as O
 from storelens.operators.sessions import activity as activity_rows
-from storelens.operators.sessions import merge_fragments
+from storelens.operators.sessions import hourly_fragments, merge_fragments
 from storelens.sources.sinks import append_partitioned
 from storelens.streaming.epochs import fresh_keys, has_epochs, read_epochs, summed, write_epoch
 
@@ -388,10 +388,8 @@ def start_sessions(raw_logs: DataFrame, root: str, checkpoint: str, gap_minutes:
             new.unpersist()
             return
         span = new.groupBy("mid").agg(F.min("t").alias("_lo"), F.max("t").alias("_hi"))
-        parts = new.select(
-            "mid", F.col("t").alias("s"), F.col("t").alias("e"), F.lit(1).cast("bigint").alias("items"),
-            F.col("is_launch").cast("bigint").alias("launches"),
-        )
+        # Cut by device and hour first, so that a busy device's rows are not one task's work.
+        parts = hourly_fragments(new, gap_minutes)
         near = None
         if has_epochs(spark, f"{root}/added"):
             cutoff = (first - dt.timedelta(minutes=gap_minutes)).date()

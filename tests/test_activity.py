@@ -43,6 +43,15 @@ def test_incremental_load_equals_batch(spark, sf):
     assert sorted(map(tuple, inc)) == sorted(map(tuple, batch))
 
 
+def test_repeated_and_broken_loads_leave_one_row_per_key(spark, sf, scratch_dir):
+    table = f"{scratch_dir}/dau"
+    once = sorted(map(tuple, activity.dau_incremental_load(spark, sf, table_dir=table).collect()))
+    # A load that wrote its rows but stopped before its keys does not count.
+    spark.read.parquet(f"{table}/dau/load=0").write.partitionBy("log_date").parquet(f"{table}/dau/load=2")
+    again = sorted(map(tuple, activity.dau_incremental_load(spark, sf, table_dir=table).collect()))
+    assert once and again == once
+
+
 def test_late_reconcile_recovers_removed_keys(spark, sf, scratch_dir):
     launches = AL.launches(read_table(spark, sf, "app_logs"))
     full = A.dau_records(launches).select("log_date", "mid", "log_id", "event_time")

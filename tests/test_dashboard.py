@@ -2,12 +2,15 @@
 
 import json
 import os
+from collections import Counter, defaultdict
+from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from storelens.functions.text import label, today
-from storelens.plans import dashboard
+from storelens.plans import activity, dashboard, orders
 from storelens.sources.topics import append_json, write_topic_folders
 
 
@@ -31,6 +34,28 @@ def test_responses(spark, sf):
     assert len(hourly["today"]) == 24 and set(hourly) == {"today", "yesterday"}
 
 
+def test_json_answers_match_the_stored_tables(spark, sf):
+    dau, sold = activity.dau_records(spark, sf).collect(), orders.orders_from_change_log(spark, sf).collect()
+    first, amount = {}, defaultdict(Decimal)
+    active, devices = Counter(), Counter()
+    for r in dau:
+        first[r.mid] = min(r.log_date, first.get(r.mid, r.log_date))
+        active[r.log_date, r.log_hour] += 1
+        devices[r.log_date] += 1
+    for r in sold:
+        amount[r.create_date, r.create_hour] += r.total_amount
+    new = Counter(first.values())
+    of_day = lambda hours, day: {h: v for (d, h), v in hours.items() if d == day}
+    want = {}
+    for day in {r.log_date for r in dau} | {r.create_date for r in sold}:
+        values = (devices[day], new[day], sum(of_day(amount, day).values()))
+        want[day, "total"] = [{"id": k, "name": n, "value": v} for (k, n), v in zip(dashboard.TOTAL_NAMES.items(), values)]
+        for name, hours in (("dau", active), ("orderAmount", amount)):
+            want[day, name] = {"today": of_day(hours, day), "yesterday": of_day(hours, day - timedelta(days=1))}
+    answers = dashboard.dashboard_json_answers(spark, sf).collect()
+    assert {(r.day, r.answer): json.loads(r.json, parse_float=Decimal) for r in answers} == want
+
+
 def test_label_and_today(spark):
     df = spark.createDataFrame([("M",), ("F",), ("U",), (None,)], "g string")
     got = [r[0] for r in df.select(label(F.col("g"), {"M": "male", "F": "female"})).collect()]

@@ -1,6 +1,7 @@
 """Orders, rejects and replicas from hand-made change-log entries."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 from storelens.operators import orders as O
@@ -55,8 +56,26 @@ def test_replica_upserts_and_deletes(spark):
 def test_replica_incremental_equals_full_and_ignores_replays(spark, scratch_dir):
     entries = _entries()
     first = frame(spark, [e for e in entries if e[0] <= 2])
-    R.refresh_replica(spark, first, "order_info", scratch_dir, 0)
-    out = R.refresh_replica(spark, frame(spark, entries), "order_info", scratch_dir, 1)
+    R.refresh_replica(spark, first, "order_info", scratch_dir)
+    out = R.refresh_replica(spark, frame(spark, entries), "order_info", scratch_dir)
     inc = sorted((r.id, r.last_entry_id) for r in R.current_rows(spark.read.parquet(out)).collect())
     full = R.merge_state(None, R.table_changes(frame(spark, entries), "order_info"))
     assert inc == sorted((r.id, r.last_entry_id) for r in R.current_rows(full).collect())
+
+
+def test_replica_applies_a_later_entry_with_a_smaller_id(spark, scratch_dir):
+    first = [entry(9, "order_info", "INSERT", [(None, order("1"))])]
+    later = entry(3, "order_info", "UPDATE", [(order("1"), image(id="1", order_status="PAID"))], minutes=1)
+    R.refresh_replica(spark, frame(spark, first), "order_info", scratch_dir)
+    # A version whose write broke off leaves a folder without Spark's mark.
+    os.makedirs(f"{scratch_dir}/load=1")
+    out = R.refresh_replica(spark, frame(spark, [*first, later]), "order_info", scratch_dir)
+    assert [(r.img["order_status"], r.last_entry_id) for r in R.current_rows(spark.read.parquet(out)).collect()] == [("PAID", 3)]
+
+
+def test_open_versions_are_the_current_state(spark):
+    changes = R.table_changes(frame(spark, _entries()), "order_info")
+    versions = R.versions(changes).collect()
+    current = {(r.id, r.last_entry_id) for r in R.current_rows(R.merge_state(None, changes)).collect()}
+    assert {(r.id, r.entry_id) for r in versions if r.valid_to is None} == current
+    assert sorted(r.version for r in versions if r.id == "1") == [1, 2]
