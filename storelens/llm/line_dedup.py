@@ -4,6 +4,10 @@ One line often repeats by chance or by convention; three in a row seldom do.
 Every window of three consecutive lines is hashed, windows that occur more than
 once anywhere in the corpus are found, and all but the first occurrence are
 removed. Overlapping windows merge, so a long repeated passage goes as a whole.
+
+Many texts hold a whole paragraph in one line, and a passage can be copied into
+the middle of it. Long lines are therefore wrapped first. Where they break depends
+on the nearest words only, so a copied passage breaks alike wherever it stands.
 """
 
 from __future__ import annotations
@@ -15,6 +19,10 @@ from storelens.llm import tables
 from storelens.llm.words import WORD, bind
 
 LINES = 3
+#: Lines of more words than this are wrapped.
+LONG_LINE = 20
+#: A line breaks behind a word whose hash is the least among this many words on either side.
+REACH = 2
 
 #: Rows equal in doc_id and text are one document.
 _KEY = ["its_id", "its_hash"]
@@ -24,42 +32,68 @@ def _key(documents: DataFrame) -> list[Column]:
     return [F.col("doc_id").alias("its_id"), F.xxhash64("text").alias("its_hash")]
 
 
+def _wrapped(words: Column) -> Column:
+    """The words of a long line as shorter lines, the same for the same words around a break."""
+
+    def breaks(hashes: Column) -> Column:
+        def least(i: Column) -> Column:
+            here, found = F.get(hashes, i), F.lit(True)
+            for k in range(1, REACH + 1):
+                found &= (here < F.get(hashes, i - k)) & (here <= F.get(hashes, i + k))
+            return found | (i == F.size(hashes) - 1)
+
+        return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), least)
+
+    def between(ends: Column) -> Column:
+        start = lambda k: F.coalesce(F.get(ends, k - 1) + 1, F.lit(0))
+        return F.transform(ends, lambda end, k: F.array_join(F.slice(words, start(k) + 1, end - start(k) + 1), " "))
+
+    return bind(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: bind(breaks(hashes), between))
+
+
+def wrapped_lines(text: Column) -> Column:
+    """All lines in order as ``array<struct<paragraph,line>>``; the paragraph is the line's number before wrapping."""
+    short = lambda line: bind(
+        F.split(line, " "), lambda words: F.when(F.size(words) <= LONG_LINE, F.array(line)).otherwise(_wrapped(words))
+    )
+    return F.flatten(
+        F.transform(
+            F.split(text, "\n"),
+            lambda line, i: F.transform(short(line), lambda part: F.struct(i.alias("paragraph"), part.alias("line"))),
+        )
+    )
+
+
 def line_windows(documents: DataFrame) -> DataFrame:
-    """One row for each window: its document, the positions of its lines, and two hashes.
+    """One row for each window: its document, the number of its first line, and two hashes.
 
-    Lines without a word are skipped. A text of one or two lines is one window.
-    Two hashes together tell windows apart at any corpus size.
+    Lines without a word are skipped and not numbered. A text of one or two
+    lines is one window. Two hashes together tell windows apart at any corpus size.
     """
-    lines = F.filter(
-        F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), line.alias("line"))),
-        lambda x: x["line"].rlike(WORD),
-    )
-    window = lambda all_, i: F.slice(all_, i + 1, LINES)
+    lines = F.filter(F.transform(wrapped_lines(F.col("text")), lambda x: x["line"]), lambda line: line.rlike(WORD))
     starts = lambda all_: F.sequence(F.lit(0), F.greatest(F.size(all_) - LINES, F.lit(0)))
     found = bind(
         lines,
         lambda all_: F.transform(
-            starts(all_),
+            F.when(F.size(all_) > 0, starts(all_)),
             lambda i: bind(
-                window(all_, i),
-                lambda w: F.struct(
-                    F.xxhash64(w["line"]).alias("hash"), F.hash(w["line"]).alias("check"), w["at"].alias("lines")
-                ),
+                F.slice(all_, i + 1, LINES),
+                lambda w: F.struct(F.xxhash64(w).alias("hash"), F.hash(w).alias("check"), i.alias("at")),
             ),
         ),
     )
-    return documents.select(*_key(documents), F.explode(found).alias("w")).select(*_KEY, "w.*").where(F.size("lines") > 0)
+    return documents.select(*_key(documents), F.explode(found).alias("w")).select(*_KEY, "w.*")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """Per document with repeated text, the positions of the lines to remove.
+    """Per document with repeated text, the numbers of the lines to remove.
 
     The occurrence that stays is the one with the smallest ``doc_id``, then the
     earliest in its text. Finding it is an aggregate that combines before the
     shuffle, so a passage found in a third of all documents loads no single task.
     """
     windows = tables.stored(line_windows(documents), "line-windows")
-    place = F.struct(*_KEY, F.col("lines")[0].alias("at"))
+    place = F.struct(*_KEY, "at")
     first = (
         windows.groupBy("hash", "check")
         .agg(F.count("*").alias("times"), F.min(place).alias("first"))
@@ -71,31 +105,51 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     later = windows.join(first, (F.col("hash") == F.col("r_hash")) & (F.col("check") == F.col("r_check"))).where(
         ~place.eqNullSafe(F.col("first"))
     )
-    return later.select(*_KEY, F.explode("lines").alias("line")).groupBy(*_KEY).agg(F.collect_set("line").alias("repeated"))
+    covered = F.array_distinct(F.flatten(F.transform("starts", lambda at: F.sequence(at, at + (LINES - 1)))))
+    return later.groupBy(*_KEY).agg(F.collect_list("at").alias("starts")).select(*_KEY, covered.alias("repeated"))
+
+
+def _without(lines: Column, repeated: Column) -> Column:
+    """The text of the other lines, and how many were removed."""
+    numbered = F.transform(lines, lambda x, i: F.struct(i.alias("i"), x["line"].alias("line")))
+    with_word = F.transform(F.filter(numbered, lambda x: x["line"].rlike(WORD)), lambda x: x["i"])
+    removed = bind(with_word, lambda all_: F.array_compact(F.transform(repeated, lambda n: F.get(all_, n))))
+
+    def joined(kept: Column) -> Column:
+        def with_end(at: Column, k: Column) -> Column:
+            here, after = F.get(lines, at), F.get(lines, F.get(kept, k + 1))
+            end = F.when(after.isNull(), "").when(after["paragraph"] == here["paragraph"], " ").otherwise("\n")
+            return F.concat(here["line"], end)
+
+        return F.array_join(F.transform(kept, with_end), "")
+
+    return bind(
+        removed,
+        lambda gone: F.struct(
+            bind(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), joined).alias("text"),
+            F.size(gone).alias("n"),
+        ),
+    )
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
-    """The documents without their repeated lines: ``doc_id``, the cleaned ``text`` and line counts.
+    """The documents without their repeated lines: all columns, the cleaned ``text`` and ``n_removed_lines``.
 
     One row for each input row. A text made of repeated lines only becomes
-    empty; a null text stays null.
+    empty; a null text stays null. Lines are counted as wrapped; those that
+    stay are put together again as they were.
     """
     repeated = tables.stored(repeated_lines(documents), "repeated-lines")
     same = F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.xxhash64("text") == F.col("its_hash"))
-    lines = F.split("text", "\n")
-    kept = bind(
-        lines,
-        lambda all_: F.array_join(
-            F.transform(
-                F.array_except(F.sequence(F.lit(0), F.size(all_) - 1), F.col("repeated")), lambda i: F.get(all_, i)
-            ),
-            "\n",
-        ),
+    rest = bind(wrapped_lines(F.col("text")), lambda lines: _without(lines, F.col("repeated")))
+    joined = documents.join(tables.growing(repeated), same, "left").select(
+        *(documents[c] for c in documents.columns),
+        F.when(F.col("repeated").isNotNull(), rest).alias("its_rest"),
     )
-    return documents.join(tables.growing(repeated), same, "left").select(
-        *(documents[c] for c in documents.columns if c != "text"),
-        F.when(F.col("repeated").isNull(), F.col("text")).otherwise(kept).alias("text"),
-        F.coalesce(F.size("repeated"), F.lit(0)).alias("n_removed_lines"),
+    return joined.select(
+        *(c for c in documents.columns if c != "text"),
+        F.when(F.col("its_rest").isNull(), F.col("text")).otherwise(F.col("its_rest.text")).alias("text"),
+        F.coalesce("its_rest.n", F.lit(0)).alias("n_removed_lines"),
     )
 
 

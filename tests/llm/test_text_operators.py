@@ -74,6 +74,20 @@ def test_repeated_line_windows_go_but_for_the_first(spark):
     assert texts == {0: "a\nb\nc\nd", 1: "x\n\ny", 2: "a\nb\nz", 3: None, 4: "p\nq", 5: ""}
 
 
+def test_passages_inside_long_lines_go_but_for_the_first(spark):
+    pick = random.Random(6)
+    some = lambda n: " ".join(f"w{pick.randint(0, 10**6)}" for _ in range(n))
+    passage = some(55)
+    texts = [f"{some(40)} {passage} {some(30)}\n{some(9)}", f"{some(33)}\n{passage}\n{some(25)}", f"{some(7)} {passage}  {some(70)}", f"{some(90)}\n\n {some(5)}"]
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert [got[i].text == texts[i] for i in range(4)] == [True, False, False, True]
+    for i in (1, 2):
+        left = got[i].text.split()
+        assert len(set(left) & set(passage.split())) < 20
+        assert [w for w in left if w not in passage] == [w for w in texts[i].split() if w not in passage]
+        assert got[i].n_removed_lines >= 3
+
+
 def test_repeated_words_equal_a_count_by_hand(spark):
     pick = random.Random(2)
     texts = [" ".join(pick.choices("abc", k=pick.randint(0, 60))) for _ in range(60)]
