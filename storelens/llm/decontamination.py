@@ -1,13 +1,14 @@
 """Benchmark items that stand in training documents, word for word or nearly.
 
 A document leaks an item when one of its windows, as long as the item, is at
-least 0.8 similar to it. Similarity is that of the weighted sets of five-word
-shingles: shared occurrences over all occurrences.
+least 0.8 similar to it. A document shorter than the item is one window as a
+whole. Similarity is that of the weighted sets of five-word shingles: shared
+occurrences over all occurrences.
 
 The search narrows in three steps, none of which loses a leak:
 
-1. Two texts of k shingles each that are 0.8 similar share at least 1.6/1.8 of
-   them. So only windows that hold that many shingles of one item are looked at.
+1. Two texts that are 0.8 similar share at least 0.8/1.8 of the sum of their
+   shingles. So only windows that hold that many shingles of one item are looked at.
 2. Each such window gets a SimHash fingerprint. Items are indexed by blocks of
    their fingerprint's bits, each block under every value that differs in up to
    two bits. Whatever lies within the radius agrees with its item in a block.
@@ -72,13 +73,18 @@ def index_items(items: DataFrame) -> DataFrame:
 
 
 def _promising_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Per document, the windows that hold enough shingles of an item: their size and starts."""
+    """Per document, the windows that hold enough shingles of an item: the item's size and their starts."""
     shingles = items.select("item_id", "n", F.explode(F.array_distinct("item_shingles")).alias("shingle"))
-    placed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(_shingles()).alias("at", "found"))
+    placed = (
+        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _shingles().alias("all_shingles"))
+        .withColumn("n_all", F.size("all_shingles"))
+        .select("doc_id", "text_hash", "n_all", F.posexplode("all_shingles").alias("at", "found"))
+    )
     hits = placed.join(shingles, F.col("found") == F.col("shingle"))
-    per_item = hits.groupBy("doc_id", "text_hash", "item_id", "n").agg(F.sort_array(F.collect_list("at")).alias("at"))
-    # J = shared / (2n - shared) >= SIMILARITY
-    least = F.ceil(F.col("n") * (2 * SIMILARITY / (1 + SIMILARITY)) - 1e-9).cast("int")
+    per_item = hits.groupBy("doc_id", "text_hash", "n_all", "item_id", "n").agg(F.sort_array(F.collect_list("at")).alias("at"))
+    width = F.least("n_all", "n")
+    # J = shared / (width + n - shared) >= SIMILARITY
+    least = F.ceil((width + F.col("n")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9).cast("int")
     starts = F.flatten(
         F.transform(
             "at",
@@ -86,7 +92,7 @@ def _promising_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
                 F.get("at", i + least - 1),
                 lambda last: F.when(
                     last - first < F.col("n"),
-                    F.sequence(F.greatest(F.lit(0), last - F.col("n") + 1), first),
+                    F.sequence(F.greatest(F.lit(0), last - F.col("n") + 1), F.least(first, F.col("n_all") - width)),
                 ).otherwise(F.array().cast("array<int>")),
             ),
         )
@@ -118,7 +124,6 @@ def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
         .select("doc_id", "all_shingles", F.explode("windows").alias("w"))
         .select("doc_id", "all_shingles", F.col("w.n").alias("size"), F.explode("w.starts").alias("start"))
         .select("doc_id", "size", "start", F.slice("all_shingles", F.col("start") + 1, F.col("size")).alias("shingles"))
-        .where(F.size("shingles") == F.col("size"))
         .dropDuplicates(["doc_id", "size", "start"])
         .withColumn("print", bind(F.col("shingles"), fingerprint))
     )

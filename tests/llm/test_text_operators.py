@@ -135,6 +135,13 @@ def test_leaks_with_an_edit_are_found(spark):
     assert {r.doc_id for r in leaks} == {0, 1} and all(r.similarity >= 0.8 for r in leaks)
 
 
+def test_documents_shorter_than_the_item_leak_it(spark):
+    words = [f"w{i}" for i in range(40)]
+    texts = [" ".join(words[a:b]) for a, b in ((0, 36), (4, 40), (0, 33), (0, 32), (2, 5))]
+    leaks = decontamination.find_leaks(documents(spark, texts), spark.createDataFrame([(7, " ".join(words))], "item_id long, text string"))
+    assert {r.doc_id: (r.similarity, r.first_word) for r in leaks.collect()} == {0: (32 / 36, 0), 1: (32 / 36, 0), 2: (29 / 36, 0)}
+
+
 def test_personal_data_patterns_and_added_spans():
     text = "mail a.b@c.example.com, 10.0.0.300 or 10.0.0.3, card 4111 1111 1111 1111, +1 (212) 555-0187"
     assert [(text[a:b], k) for a, b, k in personal_data.pattern_spans(text)] == [
