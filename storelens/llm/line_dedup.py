@@ -22,7 +22,7 @@ LINES = 3
 #: Lines of more words than this are wrapped.
 LONG_LINE = 20
 #: A line breaks behind a word whose hash is the least among this many words on either side.
-REACH = 3
+REACH = 2
 
 #: Rows equal in doc_id and text are one document.
 _KEY = ["its_id", "its_hash"]

@@ -88,6 +88,15 @@ def test_passages_inside_long_lines_go_but_for_the_first(spark):
         assert got[i].n_removed_lines >= 3
 
 
+def test_few_copied_passages_keep_over_a_fifth_of_their_words(spark):
+    pick = random.Random(7)
+    some = lambda n: [f"w{pick.randint(0, 10**9)}" for _ in range(n)]
+    passages = [some(50) for _ in range(400)]
+    texts = [" ".join(some(30) + p + some(30)) for p in passages * 2]
+    left = {r.doc_id: set(r.text.split()) for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert sum(len(left[400 + i] & set(p)) > 10 for i, p in enumerate(passages)) < 60
+
+
 def test_repeated_words_equal_a_count_by_hand(spark):
     pick = random.Random(2)
     texts = [" ".join(pick.choices("abc", k=pick.randint(0, 60))) for _ in range(60)]
