@@ -32,6 +32,11 @@ MAX_DOCUMENTS = 1000
 #: Distinct surroundings that it learns from, and its passes over them.
 MAX_EXAMPLES = 1500
 EPOCHS = 5
+#: Least digits of a phone number as written within its country, and of other numbers.
+PHONE_DIGITS = 7
+NUMBER_DIGITS = 9
+#: Dates and amounts have as many digits as short phone numbers. The model learns from these too, for texts that hold few.
+NOT_PERSONAL = ("2024-05-16", "16-05-2024", "2024/05/16", "16/05/2024", "16.05.2024", "20240516", "1,250,300", "1,250,300.00", "12500.00")
 #: Most tokens in an entity.
 MAX_TOKENS = 14
 #: What a feature never met in training adds to a span's score.
@@ -129,7 +134,10 @@ class SpanModel:
         self.unseen = 0.0
 
     def _segments(self, tokens: list[str]) -> list[list[tuple[int, str, list[str]]]]:
-        """For each end, the spans that may stop there. An entity holds nine digits, an @ sign or three dots."""
+        """For each end, the spans that may stop there.
+
+        An entity holds nine digits, an @ sign or three dots; a phone number may hold seven digits.
+        """
         ends = [[] for _ in range(len(tokens) + 1)]
         for i, first in enumerate(tokens):
             ends[i + 1].append((i, "other", [f"token {_class(first[0])} {min(len(first), 20)}"]))
@@ -140,9 +148,10 @@ class SpanModel:
                 last = tokens[j - 1]
                 digits += len(last) if last[0].isdigit() else 0
                 at_signs, dots = at_signs + (last == "@"), dots + (last == ".")
-                if (digits >= 9 or at_signs or digits and dots >= 3) and last[0].isalnum():
+                any_kind = digits >= NUMBER_DIGITS or at_signs or digits and dots >= 3
+                if (any_kind or digits >= PHONE_DIGITS) and last[0].isalnum():
                     seen = span_features(tokens, i, j)
-                    ends[j] += [(i, kind, seen) for kind in KINDS]
+                    ends[j] += [(i, kind, seen) for kind in (KINDS if any_kind else ("phone",))]
         return ends
 
     def _score(self, kind: str, seen: list[str]) -> float:
@@ -208,7 +217,9 @@ def fit(stretches: list[str]) -> SpanModel:
             start, end, _ = found[0]
             cut = text.index(" ", start) + 1
             for national in {text[cut:end], text[cut:end].replace("(", "").replace(") ", "-")} if cut < end else ():
-                examples.append((text[:start] + national + text[end:], [(start, start + len(national), "phone")]))
+                if len(_digits(national)) >= PHONE_DIGITS:
+                    examples.append((text[:start] + national + text[end:], [(start, start + len(national), "phone")]))
+    examples += [(text, []) for text in NOT_PERSONAL]
     model = SpanModel()
     for epoch in range(EPOCHS if any(found for _, found in examples) else 0):
         for text, found in examples:

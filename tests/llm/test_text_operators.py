@@ -163,6 +163,17 @@ def test_personal_data_patterns_and_added_spans():
     assert [(text[a:b], k) for a, b, k in model.find(text)] == [("(415) 555-0123", "phone")]
 
 
+def test_short_national_phone_numbers_are_told_from_dates_and_prices():
+    pick = random.Random(8)
+    pair = lambda: f"{pick.randint(10, 99)}"
+    phones = [f"+47 {pair()} {pair()} {pair()} {pair()}" for _ in range(40)]
+    dates = [f"20{pair()}-0{pick.randint(1, 9)}-{pick.randint(10, 28)}" for _ in range(40)]
+    prices = [f"{pick.randint(1, 9)},{pick.randint(100, 999)},{pick.randint(100, 999)}.00" for _ in range(40)]
+    model = personal_data.fit([*phones, *dates, *prices])
+    text = "call 22 33 44 55 before 2024-05-16 or pay 1,250,300.00 by 2024-06-17"
+    assert [(text[a:b], k) for a, b, k in model.find(text)] == [("22 33 44 55", "phone")]
+
+
 def test_toxicity_on_held_out_texts():
     pick = random.Random(5)
     words = ["".join(pick.choices("aeiourstln", k=6)) for _ in range(300)]
