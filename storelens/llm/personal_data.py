@@ -233,14 +233,28 @@ def fit(stretches: list[str]) -> SpanModel:
     return model
 
 
+def _some_of_each(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """Keys of at most so many rows, chosen by a hash: up to half of them with a pattern's match and half without."""
+    # Only keys are sorted. They are stored first, so that the patterns run once.
+    rows = tables.stored(rows.select(key, "matched"), "sample")
+    of = lambda matched: rows.where(F.col("matched") == matched).orderBy(F.xxhash64(key), key).limit(most // 2)
+    return of(True).union(of(False)).select(key)
+
+
 def train(documents: DataFrame) -> SpanModel:
-    """Fit the model on a bounded sample of documents, chosen by a hash of their ids."""
-    ids = documents.where(F.col("text").rlike("[0-9@]")).select("doc_id").distinct()
-    # Only ids are sorted. The chosen ones are few, so every task can hold them to pick its texts.
-    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_DOCUMENTS)
+    """Fit the model on a bounded sample of documents, half of them with a pattern's match if there are as many."""
+
+    @F.pandas_udf("boolean")
+    def matches(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(pattern_spans(t)) for t in texts], dtype=bool)
+
+    seeded = documents.where(F.col("text").rlike("[0-9@]")).select("doc_id", matches("text").alias("matched"))
+    # The chosen ids are few, so every task can hold them to pick its texts.
+    chosen = _some_of_each(seeded.groupBy("doc_id").agg(F.max("matched").alias("matched")), "doc_id", MAX_DOCUMENTS)
     around = documents.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(r"\S*[0-9@]\S*(?: \S*[0-9@]\S*)*"), 0)).alias("part"))
-    kept = around.where(F.length("part") <= 60).groupBy("part").count().orderBy(F.xxhash64("part")).limit(MAX_EXAMPLES)
-    return fit([r.part for r in kept.collect()])
+    parts = around.where(F.length("part") <= 60).select("part").distinct().withColumn("matched", matches("part"))
+    kept = _some_of_each(parts, "part", MAX_EXAMPLES)
+    return fit([r.part for r in kept.orderBy(F.xxhash64("part"), "part").collect()])
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:

@@ -174,6 +174,15 @@ def test_short_national_phone_numbers_are_told_from_dates_and_prices():
     assert [(text[a:b], k) for a, b, k in model.find(text)] == [("22 33 44 55", "phone")]
 
 
+def test_the_model_learns_from_matches_that_are_rare(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "MAX_DOCUMENTS", 20)
+    monkeypatch.setattr(personal_data, "MAX_EXAMPLES", 20)
+    texts = [f"room {i} of {i + 7}" for i in range(2000)] + [f"call +1 (212) 555-01{i} now" for i in range(10, 18)]
+    model = personal_data.train(documents(spark, texts))
+    text = "room 12, call (415) 555-0123"
+    assert [(text[a:b], k) for a, b, k in model.find(text)] == [("(415) 555-0123", "phone")]
+
+
 def test_toxicity_on_held_out_texts():
     pick = random.Random(5)
     words = ["".join(pick.choices("aeiourstln", k=6)) for _ in range(300)]
