@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +49,7 @@ def certain_cuts(tokens: list[bytes]) -> np.ndarray:
 
 
 class _KnownPieces(dict):
-    """Ids by piece; a piece that is asked for the first time is encoded."""
+    """Ids by piece, as the bytes of 32-bit numbers; a piece that is asked for the first time is encoded."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
@@ -58,15 +57,15 @@ class _KnownPieces(dict):
         self._model = tokenizer.model
         self._letters = byte_letters()
 
-    def __missing__(self, piece: bytes) -> list[int]:
+    def __missing__(self, piece: bytes) -> bytes:
         text = piece.decode()
         if text.removeprefix(" ").isalpha():
             # One word, which needs no further splitting: only the merges are left to do.
             ids = [t.id for t in self._model.tokenize(piece.decode("latin-1").translate(self._letters))]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        self[piece] = ids
-        return ids
+        self[piece] = found = np.array(ids, np.int32).tobytes()
+        return found
 
 
 class BpeCodec:
@@ -79,18 +78,19 @@ class BpeCodec:
         byte_of = {letter: b for b, letter in byte_letters().items()}
         parsed = json.loads(spec)
         special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        self._bytes = {
+        tokens = {
             i: bytes(byte_of[c] for c in token)
             for token, i in parsed["model"]["vocab"].items()
             if token not in special
         }
-        cut = certain_cuts(list(self._bytes.values()))
+        cut = certain_cuts(list(tokens.values()))
         # Pairs are looked up as one 16-bit number: left byte times 256 plus right byte.
         self._cut = cut.ravel()
         narrow = cut.copy()
         narrow[0x80:, :] = False
         self._narrow_cut = narrow.ravel()
-        self._bytes |= {i: content.encode() for content, i in special.items()}
+        tokens |= {i: content.encode() for content, i in special.items()}
+        self._bytes = pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.large_binary())
         self._special = {content.encode() for content in special}
         self._specials = re.compile(b"(" + b"|".join(map(re.escape, self._special)) + b")") if special else None
         self._known = _KnownPieces(self._tokenizer)
@@ -116,11 +116,17 @@ class BpeCodec:
         """The ids of a text: those of its pieces, end to end."""
         if len(self._known) > REMEMBERED_PIECES:
             self._known.clear()
-        return np.fromiter(chain.from_iterable(map(self._known.__getitem__, self.pieces(text))), dtype=np.int32)
+        return np.frombuffer(b"".join(map(self._known.__getitem__, self.pieces(text))), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that the ids stand for; bytes that are not UTF-8 become U+FFFD."""
-        return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The texts that stretches of ids stand for, by their ends; bytes that are not UTF-8 become U+FFFD."""
+        found = self._bytes.take(pa.array(ids))
+        byte_ends = np.frombuffer(found.buffers()[1], np.int64, len(ids) + 1, found.offset * 8)[np.concatenate([[0], ends])]
+        joined = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(byte_ends), found.buffers()[2]])
+        try:
+            return joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([b.decode("utf-8", "replace") for b in joined.to_pylist()], pa.string())
 
 
 def _codec_of(spark: SparkSession, tokenizer_file: str):
@@ -156,8 +162,9 @@ def decoder(spark: SparkSession, tokenizer_file: str):
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        values, offsets = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_pylist()
-        return pa.array([codec().decode(values[a:b].tolist()) for a, b in zip(offsets, offsets[1:])], pa.string())
+        # Null lists have no ids among the flattened ones.
+        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        return codec().decode(ids.flatten().to_numpy(zero_copy_only=False), ends)
 
     return decode
 

@@ -65,7 +65,11 @@ def test_tokens_equal_the_library(monkeypatch):
         else:
             codec = bpe_codec.BpeCodec(spec)
             assert [codec.encode(t).tolist() for t in texts] == want
-            assert [codec.decode(ids) for ids in want] == texts
+            flat, ends = np.array(sum(want, []), np.int32), np.cumsum([*map(len, want)])
+            assert codec.decode(flat, ends).to_pylist() == texts
+            some = codec.encode("é€").tolist()
+            cut = [some[:1], [], some]
+            assert codec.decode(np.array(sum(cut, [])), np.cumsum([*map(len, cut)])).to_pylist() == [library.decode(c, skip_special_tokens=False) for c in cut]
 
 
 def test_repeated_line_windows_go_but_for_the_first(spark):
