@@ -5,9 +5,10 @@ Every window of three consecutive lines is hashed, windows that occur more than
 once anywhere in the corpus are found, and all but the first occurrence are
 removed. Overlapping windows merge, so a long repeated passage goes as a whole.
 
-Many texts hold a whole paragraph in one line, and a passage can be copied into
-the middle of it. Long lines are therefore wrapped first. Where they break depends
-on the nearest words only, so a copied passage breaks alike wherever it stands.
+Texts are lined up in two ways. Once by their own line feeds, which finds lists and
+notices of short lines. And once wrapped anew, whatever line feeds there are: a line then
+ends where the nearest words say so, so a copied passage is wrapped alike wherever it
+stands, be it several lines or the middle of one.
 """
 
 from __future__ import annotations
@@ -16,77 +17,71 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import tables
-from storelens.llm.words import WORD, bind
+from storelens.llm.words import WORD, bind, words
 
 LINES = 3
-#: Lines of more words than this are wrapped.
-LONG_LINE = 20
-#: A line breaks behind a word whose hash is the least among this many words on either side.
+#: A wrapped line ends behind a word whose hash is the least among this many words on either side.
 REACH = 2
 
 #: Rows equal in doc_id and text are one document.
 _KEY = ["its_id", "its_hash"]
+_SPACE = r"\x20\x09\x0B-\x0D"
 
 
-def _key(documents: DataFrame) -> list[Column]:
-    return [F.col("doc_id").alias("its_id"), F.xxhash64("text").alias("its_hash")]
+def _key(doc_id: str, text: str) -> list[Column]:
+    return [F.col(doc_id).alias("its_id"), F.xxhash64(text).alias("its_hash")]
 
 
-def _wrapped(words: Column) -> Column:
-    """The words of a long line as shorter lines, the same for the same words around a break."""
+def _line_ends(hashes: Column) -> Column:
+    """Numbers of the words that end a wrapped line; the last word always does."""
 
-    def breaks(hashes: Column) -> Column:
-        def least(i: Column) -> Column:
-            here, found = F.get(hashes, i), F.lit(True)
-            for k in range(1, REACH + 1):
-                found &= (here < F.get(hashes, i - k)) & (here <= F.get(hashes, i + k))
-            return found | (i == F.size(hashes) - 1)
+    def ends_here(here: Column, i: Column) -> Column:
+        found = F.lit(True)
+        for k in range(1, REACH + 1):
+            found &= (here < F.get(hashes, i - k)) & (here <= F.get(hashes, i + k))
+        return found | (i == F.size(hashes) - 1)
 
-        return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), least)
+    return F.array_compact(F.transform(hashes, lambda here, i: F.when(ends_here(here, i), i)))
 
-    def between(ends: Column) -> Column:
-        start = lambda k: F.coalesce(F.get(ends, k - 1) + 1, F.lit(0))
-        return F.transform(ends, lambda end, k: F.array_join(F.slice(words, start(k) + 1, end - start(k) + 1), " "))
 
-    return bind(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: bind(breaks(hashes), between))
+def _hashes(words_: Column) -> Column:
+    return F.transform(words_, lambda w: F.xxhash64(w))
 
 
-def wrapped_lines(text: Column) -> Column:
-    """All lines in order as ``array<struct<paragraph,line>>``; the paragraph is the line's number before wrapping."""
-    short = lambda line: bind(
-        F.split(line, " "), lambda words: F.when(F.size(words) <= LONG_LINE, F.array(line)).otherwise(_wrapped(words))
-    )
-    return F.flatten(
-        F.transform(
-            F.split(text, "\n"),
-            lambda line, i: F.transform(short(line), lambda part: F.struct(i.alias("paragraph"), part.alias("line"))),
-        )
-    )
+def _window(part: Column, wrapped: bool, at: Column) -> Column:
+    """Two hashes together tell windows apart at any corpus size."""
+    return F.struct(F.xxhash64(part).alias("hash"), F.hash(part).alias("check"), F.lit(wrapped).alias("wrapped"), at.alias("at"))
 
 
 def line_windows(documents: DataFrame) -> DataFrame:
-    """One row for each window: its document, the number of its first line, and two hashes.
+    """One row for each window: its document, two hashes, how the text was lined up, and the number of its first line.
 
-    Lines without a word are skipped and not numbered. A text of one or two
-    lines is one window. Two hashes together tell windows apart at any corpus size.
+    Lines without a word are skipped and not numbered. A text of one or two lines of
+    its own is one window.
     """
-    lines = F.filter(F.transform(wrapped_lines(F.col("text")), lambda x: x["line"]), lambda line: line.rlike(WORD))
-    starts = lambda all_: F.sequence(F.lit(0), F.greatest(F.size(all_) - LINES, F.lit(0)))
-    found = bind(
-        lines,
-        lambda all_: F.transform(
-            F.when(F.size(all_) > 0, starts(all_)),
-            lambda i: bind(
-                F.slice(all_, i + 1, LINES),
-                lambda w: F.struct(F.xxhash64(w).alias("hash"), F.hash(w).alias("check"), i.alias("at")),
-            ),
-        ),
-    )
-    return documents.select(*_key(documents), F.explode(found).alias("w")).select(*_KEY, "w.*")
+
+    def own(lines: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(lines) - LINES, F.lit(0)))
+        return F.transform(F.when(F.size(lines) > 0, starts), lambda i: _window(F.slice(lines, i + 1, LINES), False, i))
+
+    def wrapped(hashes: Column) -> Column:
+        def windows(ends: Column) -> Column:
+            begin = lambda i: F.coalesce(F.get(ends, i - 1) + 1, F.lit(0))
+            part = lambda i: F.slice(hashes, begin(i) + 1, F.get(ends, i + LINES - 1) - begin(i) + 1)
+            return F.transform(F.sequence(F.lit(0), F.size(ends) - LINES), lambda i: _window(part(i), True, i))
+
+        return bind(_line_ends(hashes), lambda ends: F.when(F.size(ends) >= LINES, windows(ends)))
+
+    both = [
+        bind(F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)), own),
+        bind(_hashes(words(F.col("text"))), wrapped),
+    ]
+    none = F.array().cast("array<struct<hash:long,check:int,wrapped:boolean,at:int>>")
+    return documents.select(*_key("doc_id", "text"), F.explode(F.concat(*[F.coalesce(w, none) for w in both])).alias("w")).select(*_KEY, "w.*")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """Per document with repeated text, the numbers of the lines to remove.
+    """Per document with repeated text, the numbers of its own and of its wrapped lines to remove.
 
     The occurrence that stays is the one with the smallest ``doc_id``, then the
     earliest in its text. Finding it is an aggregate that combines before the
@@ -105,51 +100,76 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     later = windows.join(first, (F.col("hash") == F.col("r_hash")) & (F.col("check") == F.col("r_check"))).where(
         ~place.eqNullSafe(F.col("first"))
     )
-    covered = F.array_distinct(F.flatten(F.transform("starts", lambda at: F.sequence(at, at + (LINES - 1)))))
-    return later.groupBy(*_KEY).agg(F.collect_list("at").alias("starts")).select(*_KEY, covered.alias("repeated"))
-
-
-def _without(lines: Column, repeated: Column) -> Column:
-    """The text of the other lines, and how many were removed."""
-    numbered = F.transform(lines, lambda x, i: F.struct(i.alias("i"), x["line"].alias("line")))
-    with_word = F.transform(F.filter(numbered, lambda x: x["line"].rlike(WORD)), lambda x: x["i"])
-    removed = bind(with_word, lambda all_: F.array_compact(F.transform(repeated, lambda n: F.get(all_, n))))
-
-    def joined(kept: Column) -> Column:
-        def with_end(at: Column, k: Column) -> Column:
-            here, after = F.get(lines, at), F.get(lines, F.get(kept, k + 1))
-            end = F.when(after.isNull(), "").when(after["paragraph"] == here["paragraph"], " ").otherwise("\n")
-            return F.concat(here["line"], end)
-
-        return F.array_join(F.transform(kept, with_end), "")
-
-    return bind(
-        removed,
-        lambda gone: F.struct(
-            bind(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), joined).alias("text"),
-            F.size(gone).alias("n"),
-        ),
-    )
+    covered = lambda starts: F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + (LINES - 1)))))
+    of_kind = lambda wrapped: covered(F.collect_list(F.when(F.col("wrapped") == wrapped, F.col("at"))))
+    return later.groupBy(*_KEY).agg(of_kind(False).alias("own"), of_kind(True).alias("wrapped"))
+
+
+def _pieces(text: Column) -> Column:
+    """The text as ``array<struct<line,piece,word>>``: each word with the white space around it, and lines without one."""
+
+    def of_line(line: Column, i: Column) -> Column:
+        found = F.regexp_extract_all(line, F.lit(rf"[{_SPACE}]*{WORD}[{_SPACE}]*"), 0)
+        pieces = F.transform(found, lambda p: F.struct(i.alias("line"), p.alias("piece"), F.lit(True).alias("word")))
+        return F.when(line.rlike(WORD), pieces).otherwise(F.array(F.struct(i.alias("line"), line.alias("piece"), F.lit(False).alias("word"))))
+
+    return F.flatten(F.transform(F.split(text, "\n"), of_line))
+
+
+def _without(text: Column, own: Column, wrapped: Column) -> Column:
+    """The text without some of its own and its wrapped lines. A line feed goes with the last word of its line."""
+
+    def rest(pieces: Column) -> Column:
+        numbers = F.transform(pieces, lambda p, i: F.when(p["word"], i))
+        line_starts = F.transform(pieces, lambda p, i: F.when(p["word"] & ~F.get(pieces, i - 1)["line"].eqNullSafe(p["line"]), i))
+
+        def places(at: Column, starts: Column) -> Column:
+            """Piece numbers of the words, and those where the text's own lines start."""
+            after = lambda n: F.coalesce(F.get(starts, n + 1), F.size(pieces))
+            of_own = F.transform(F.filter(own, lambda n: n < F.size(starts)), lambda n: F.sequence(F.get(starts, n), after(n) - 1))
+            mine = lambda p: F.filter(p, lambda i: F.get(pieces, i)["word"])
+
+            def of_wrapped(ends: Column) -> Column:
+                begin = lambda n: F.coalesce(F.get(ends, n - 1) + 1, F.lit(0))
+                return F.transform(
+                    F.filter(wrapped, lambda n: n < F.size(ends)), lambda n: F.slice(at, begin(n) + 1, F.get(ends, n) - begin(n) + 1)
+                )
+
+            ends = _line_ends(_hashes(words(text)))
+            return F.flatten(F.concat(F.transform(of_own, mine), bind(ends, of_wrapped)))
+
+        gone = bind(F.array_compact(numbers), lambda at: bind(F.array_compact(line_starts), lambda starts: places(at, starts)))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), gone)
+
+        def with_end(kept: Column) -> Column:
+            def piece(i: Column, k: Column) -> Column:
+                here, after = F.get(pieces, i), F.get(pieces, F.get(kept, k + 1))
+                return F.concat(here["piece"], F.when(after["line"] != here["line"], "\n").otherwise(""))
+
+            return F.array_join(F.transform(kept, piece), "")
+
+        return bind(kept, with_end)
+
+    return bind(_pieces(text), rest)
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without their repeated lines: all columns, the cleaned ``text`` and ``n_removed_lines``.
 
-    One row for each input row. A text made of repeated lines only becomes
-    empty; a null text stays null. Lines are counted as wrapped; those that
-    stay are put together again as they were.
+    One row for each input row. A text made of repeated lines only becomes empty; a null
+    text stays null. Words that stay keep the white space around them. Removed lines are
+    counted as they stood in the text or as wrapped, whichever are more.
     """
     repeated = tables.stored(repeated_lines(documents), "repeated-lines")
-    same = F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.xxhash64("text") == F.col("its_hash"))
-    rest = bind(wrapped_lines(F.col("text")), lambda lines: _without(lines, F.col("repeated")))
-    joined = documents.join(tables.growing(repeated), same, "left").select(
-        *(documents[c] for c in documents.columns),
-        F.when(F.col("repeated").isNotNull(), rest).alias("its_rest"),
+    rows = documents.select(F.struct(*documents.columns).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("its_id")) & (F.xxhash64("row.text") == F.col("its_hash"))
+    text = F.when(F.col("its_id").isNull() & F.col("its_hash").isNull(), F.col("row.text")).otherwise(
+        _without(F.col("row.text"), F.col("own"), F.col("wrapped"))
     )
-    return joined.select(
-        *(c for c in documents.columns if c != "text"),
-        F.when(F.col("its_rest").isNull(), F.col("text")).otherwise(F.col("its_rest.text")).alias("text"),
-        F.coalesce("its_rest.n", F.lit(0)).alias("n_removed_lines"),
+    removed = F.coalesce(F.greatest(F.size("own"), F.size("wrapped")), F.lit(0))
+    others = [c for c in documents.columns if c not in ("text", "n_removed_lines")]
+    return rows.join(tables.growing(repeated), same, "left").select(
+        *(F.col("row")[c].alias(c) for c in others), text.alias("text"), removed.alias("n_removed_lines")
     )
 
 

@@ -92,6 +92,15 @@ def test_passages_inside_long_lines_go_but_for_the_first(spark):
         assert got[i].n_removed_lines >= 3
 
 
+def test_short_lines_copied_into_one_long_line_go(spark):
+    pick = random.Random(9)
+    some = lambda n: " ".join(f"w{pick.randint(0, 10**9)}" for _ in range(n))
+    lines = [some(15) for _ in range(3)]
+    docs = documents(spark, ["\n".join([some(12), *lines, some(8)]), f"{some(30)} {' '.join(lines)} {some(30)}"])
+    first, second = [r.text for r in line_dedup.remove_repeated_lines(docs.withColumnsRenamed({"kept": "repeated", "n": "its_id"})).orderBy("doc_id").collect()]
+    assert len(first.split()) == 65 and len(set(second.split()) & set(first.split())) < 15
+
+
 def test_few_copied_passages_keep_over_a_fifth_of_their_words(spark):
     pick = random.Random(7)
     some = lambda n: [f"w{pick.randint(0, 10**9)}" for _ in range(n)]
