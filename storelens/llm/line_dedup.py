@@ -48,9 +48,14 @@ def _hashes(words_: Column) -> Column:
     return F.transform(words_, lambda w: F.xxhash64(w))
 
 
-def _window(part: Column, wrapped: bool, at: Column) -> Column:
-    """Two hashes together tell windows apart at any corpus size."""
-    return F.struct(F.xxhash64(part).alias("hash"), F.hash(part).alias("check"), F.lit(wrapped).alias("wrapped"), at.alias("at"))
+def _windows(lines: Column, wrapped: bool, last: Column) -> Column:
+    """Windows of line hashes from the first to the ``last`` one; two hashes tell them apart at any corpus size."""
+
+    def window(i: Column) -> Column:
+        its = [F.get(lines, i + k) for k in range(LINES)]
+        return F.struct(F.xxhash64(*its).alias("hash"), F.hash(*its).alias("check"), F.lit(wrapped).alias("wrapped"), i.alias("at"))
+
+    return F.transform(F.when(last >= 0, F.sequence(F.lit(0), last)), window)
 
 
 def line_windows(documents: DataFrame) -> DataFrame:
@@ -61,21 +66,17 @@ def line_windows(documents: DataFrame) -> DataFrame:
     """
 
     def own(lines: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(lines) - LINES, F.lit(0)))
-        return F.transform(F.when(F.size(lines) > 0, starts), lambda i: _window(F.slice(lines, i + 1, LINES), False, i))
+        return _windows(lines, False, F.when(F.size(lines) > 0, F.greatest(F.size(lines) - LINES, F.lit(0))))
 
     def wrapped(hashes: Column) -> Column:
-        def windows(ends: Column) -> Column:
+        def lines(ends: Column) -> Column:
             begin = lambda i: F.coalesce(F.get(ends, i - 1) + 1, F.lit(0))
-            part = lambda i: F.slice(hashes, begin(i) + 1, F.get(ends, i + LINES - 1) - begin(i) + 1)
-            return F.transform(F.sequence(F.lit(0), F.size(ends) - LINES), lambda i: _window(part(i), True, i))
+            return F.transform(ends, lambda end, i: F.xxhash64(F.slice(hashes, begin(i) + 1, end - begin(i) + 1)))
 
-        return bind(_line_ends(hashes), lambda ends: F.when(F.size(ends) >= LINES, windows(ends)))
+        return bind(bind(_line_ends(hashes), lines), lambda all_: _windows(all_, True, F.size(all_) - LINES))
 
-    both = [
-        bind(F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)), own),
-        bind(_hashes(words(F.col("text"))), wrapped),
-    ]
+    with_word = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    both = [bind(_hashes(with_word), own), bind(_hashes(words(F.col("text"))), wrapped)]
     none = F.array().cast("array<struct<hash:long,check:int,wrapped:boolean,at:int>>")
     return documents.select(*_key("doc_id", "text"), F.explode(F.concat(*[F.coalesce(w, none) for w in both])).alias("w")).select(*_KEY, "w.*")
 
@@ -88,18 +89,15 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     shuffle, so a passage found in a third of all documents loads no single task.
     """
     windows = tables.stored(line_windows(documents), "line-windows")
+    same = lambda prefix: (F.col("hash") == F.col(f"{prefix}_hash")) & (F.col("check") == F.col(f"{prefix}_check"))
+    named = lambda prefix: [F.col("hash").alias(f"{prefix}_hash"), F.col("check").alias(f"{prefix}_check")]
+    # Tables are stored before they are joined, so that Spark knows their sizes and can split a skewed join.
+    times = windows.groupBy("hash", "check").agg(F.count(F.lit(1)).alias("times"))
+    several = tables.stored(times.where("times > 1").select(*named("several")), "repeated-windows")
+    found = tables.stored(windows.join(several, same("several")).select(windows.columns), "repeated-places")
     place = F.struct(*_KEY, "at")
-    first = (
-        windows.groupBy("hash", "check")
-        .agg(F.count("*").alias("times"), F.min(place).alias("first"))
-        .where("times > 1")
-        .select(F.col("hash").alias("r_hash"), F.col("check").alias("r_check"), "first")
-    )
-    # Stored first, so that Spark knows its size and can split a skewed join.
-    first = tables.stored(first, "repeated-windows")
-    later = windows.join(first, (F.col("hash") == F.col("r_hash")) & (F.col("check") == F.col("r_check"))).where(
-        ~place.eqNullSafe(F.col("first"))
-    )
+    first = tables.stored(found.groupBy("hash", "check").agg(F.min(place).alias("first")).select(*named("first"), "first"), "first-places")
+    later = found.join(first, same("first")).where(~place.eqNullSafe(F.col("first")))
     covered = lambda starts: F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + (LINES - 1)))))
     of_kind = lambda wrapped: covered(F.collect_list(F.when(F.col("wrapped") == wrapped, F.col("at"))))
     return later.groupBy(*_KEY).agg(of_kind(False).alias("own"), of_kind(True).alias("wrapped"))
@@ -135,8 +133,8 @@ def _without(text: Column, own: Column, wrapped: Column) -> Column:
                     F.filter(wrapped, lambda n: n < F.size(ends)), lambda n: F.slice(at, begin(n) + 1, F.get(ends, n) - begin(n) + 1)
                 )
 
-            ends = _line_ends(_hashes(words(text)))
-            return F.flatten(F.concat(F.transform(of_own, mine), bind(ends, of_wrapped)))
+            of_text = bind(_hashes(words(text)), lambda hashes: bind(_line_ends(hashes), of_wrapped))
+            return F.flatten(F.concat(F.transform(of_own, mine), of_text))
 
         gone = bind(F.array_compact(numbers), lambda at: bind(F.array_compact(line_starts), lambda starts: places(at, starts)))
         kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), gone)
