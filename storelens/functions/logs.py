@@ -23,11 +23,15 @@ def parse_object(body: Column, schema: str) -> Column:
     """A text that is exactly one JSON object, under a struct or map schema; null for any other text.
 
     Spark's parser stops at the end of the first value and so overlooks what
-    follows it. As the element of an array, a value has to end where the text does.
+    follows it. As the element of an array, a value has to end where the text does,
+    unless the text closes the array itself. Texts with a closing bracket are therefore
+    also read as the value of an object, where that bracket is an error.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{schema}>", strict)
-    return F.transform(F.array(parsed), lambda a: F.when((F.size(a) == 1) & body.rlike(r"\}\s*\z"), a[0]))[0]
+    in_object = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), f"struct<v:{schema}>", strict)["v"].isNotNull()
+    whole = body.rlike(r"\}\s*\z") & F.when(body.contains("]"), in_object).otherwise(True)
+    return F.transform(F.array(parsed), lambda a: F.when((F.size(a) == 1) & whole, a[0]))[0]
 
 
 def parse_body(body: Column) -> Column:

@@ -85,13 +85,13 @@ def today(tz: str = "UTC") -> Column:
     return F.to_date(F.from_utc_timestamp(F.current_timestamp(), tz))
 
 
-def camel_keys(m: Column) -> Column:
-    """Rename map keys from snake_case to lowerCamel (``create_time`` -> ``createTime``)."""
+def camel_name(name: Column) -> Column:
+    """A column name in lower case without underscores, the letter after each in upper case (``create_time`` -> ``createTime``)."""
+    parts = F.split(F.lower(name), "_")
+    upper_first = F.transform(parts, lambda p, i: F.when(i == 0, p).otherwise(F.concat(F.upper(F.substring(p, 1, 1)), F.substr(p, F.lit(2)))))
+    return F.array_join(upper_first, "")
 
-    def camel(k: Column) -> Column:
-        parts = F.split(k, "_")
-        head = F.element_at(parts, 1)
-        tail = F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), lambda p: F.initcap(p))
-        return F.concat(head, F.array_join(tail, ""))
 
-    return F.transform_keys(m, lambda k, v: camel(k))
+def camel_keys(m: Column) -> Column:
+    """Rename map keys from snake_case to lowerCamel; of keys that become equal, the last one stays."""
+    return F.transform_keys(m, lambda k, v: camel_name(k))

@@ -38,7 +38,12 @@ def _wall_clock(text: Column) -> Column:
 
 def classify_orders(binlog: DataFrame, distinct: bool = True) -> DataFrame:
     """Inserted order images with their parsed fields and a reject reason (null if valid)."""
-    imgs = inserted_images(binlog, "order_info", distinct)
+    parsed = classify_images(inserted_images(binlog, "order_info", distinct))
+    return parsed.select("entry_id", "executed_at", "row_index", "img", "total_amount", "create_time", "reason")
+
+
+def classify_images(imgs: DataFrame) -> DataFrame:
+    """Adds the parsed amount and creation time of order images (``img``, a map by column name) and a reject reason."""
     img = F.col("img")
     amount = _amount(img)
     created = _wall_clock(img["create_time"])
@@ -47,10 +52,7 @@ def classify_orders(binlog: DataFrame, distinct: bool = True) -> DataFrame:
         .when(amount.isNull(), "bad_amount")
         .when(created.isNull(), "bad_time")
     )
-    return imgs.select(
-        "entry_id", "executed_at", "row_index", "img",
-        amount.alias("total_amount"), created.alias("create_time"), reason.alias("reason"),
-    )
+    return imgs.select("*", amount.alias("total_amount"), created.alias("create_time"), reason.alias("reason"))
 
 
 def orders(binlog: DataFrame) -> DataFrame:
@@ -64,10 +66,14 @@ def orders(binlog: DataFrame) -> DataFrame:
 
 
 def orders_from_classified(c: DataFrame) -> DataFrame:
+    return c.select("entry_id", *order_fields(), "executed_at", "row_index")
+
+
+def order_fields() -> list[Column]:
+    """The fields of the orders table, from classified images."""
     img = F.col("img")
     ct = F.col("create_time")
-    return c.select(
-        "entry_id",
+    return [
         img["id"].alias("id"),
         img["user_id"].alias("user_id"),
         img["area"].alias("area"),
@@ -75,14 +81,12 @@ def orders_from_classified(c: DataFrame) -> DataFrame:
         mask_phone(img["consignee_tel"]).alias("consignee_tel"),
         img["order_status"].alias("order_status"),
         img["payment_way"].alias("payment_way"),
-        "total_amount",
+        F.col("total_amount"),
         ct.alias("create_time"),
         F.to_date(ct).alias("create_date"),
         F.date_format(ct, "HH").alias("create_hour"),
         F.date_format(ct, "HH:mm").alias("create_hour_minute"),
-        "executed_at",
-        "row_index",
-    )
+    ]
 
 
 def order_rejects(binlog: DataFrame) -> DataFrame:

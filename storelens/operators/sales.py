@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.text import whole_number, whole_years
+from storelens.session import checkpoint_root
 
 SALE_COLUMNS = [
     "user_id", "sku_id", "user_gender", "user_age", "user_level", "sku_price", "sku_name",
@@ -61,6 +62,44 @@ def write_day_partition(typed_day: DataFrame, table_dir: str, day: str) -> None:
     typed_day.drop("dt").write.mode("overwrite").parquet(f"{table_dir}/dt={day}")
 
 
+def replace_days(rows: DataFrame, table_dir: str) -> None:
+    """Make the table hold exactly these rows: their days are replaced together, all other days emptied.
+
+    ``rows`` has the serving columns. A run that broke off can be repeated; a day is either
+    as before or new.
+    """
+    spark = rows.sparkSession
+    rows.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(table_dir)
+    # At most one entry per stored day.
+    gone = read_serving(spark, table_dir).select("dt").distinct().join(rows.select("dt").distinct(), "dt", "left_anti")
+    for day in gone.collect():
+        write_day_partition(rows.limit(0), table_dir, day.dt.isoformat())
+
+
+def refresh_serving(built: DataFrame, table_dir: str, aside_dir: str) -> DataFrame:
+    """Replace the serving table by freshly built sale detail; rows without a product name are set aside.
+
+    Returns one row per day of ``built``, counted in the two tables after the write.
+    """
+    checkpoint_root(built.sparkSession)
+    as_text = ["user_id", "sku_id", "user_age", "sku_tm_id", "spu_id", *(f"sku_category{n}_id" for n in (1, 2, 3))]
+    typed = conform(built.withColumns({c: F.col(c).cast("string") for c in as_text})).checkpoint(eager=True)
+    replace_days(typed.where("sku_name IS NOT NULL"), table_dir)
+    replace_days(typed.where("sku_name IS NULL"), aside_dir)
+    stored = read_serving(built.sparkSession, table_dir).groupBy("dt").agg(
+        F.count(F.lit(1)).alias("stored"),
+        F.count_distinct("user_id").alias("buyers"),
+        F.sum("sku_num").alias("units"),
+        F.sum("order_amount").alias("order_amount"),
+    )
+    aside = read_serving(built.sparkSession, aside_dir).groupBy("dt").agg(F.count(F.lit(1)).alias("set_aside"))
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return stored.join(aside, "dt", "full").select(
+        "dt", number("stored"), number("set_aside"), number("buyers"), number("units"),
+        F.coalesce("order_amount", F.lit(0)).cast("decimal(28,2)").alias("order_amount"),
+    )
+
+
 def read_serving(spark, table_dir: str) -> DataFrame:
     return spark.read.schema(SERVING_SCHEMA).parquet(table_dir)
 

@@ -8,7 +8,7 @@ length, rows holding each keyword token) come from one grouped aggregate per
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.text import AGE_BANDS, age_band, matches_all, percent, tokenize, whole_number
@@ -33,12 +33,12 @@ def matching(sales: DataFrame, keyword: str) -> DataFrame:
 
 
 
-def summary(matches: DataFrame) -> DataFrame:
-    """One row: total, gender shares and age-band shares of the matches."""
-    age = whole_number(F.col("user_age"))
+def summary(matches: DataFrame, *by: str) -> DataFrame:
+    """Total, gender shares and age-band shares of the matches: one row, or one per value of ``by``."""
+    age = whole_number(F.col("user_age").cast("string"))
     band = age_band(age)
     total = F.count(F.lit(1))
-    agg = matches.agg(
+    agg = matches.groupBy(*by).agg(
         total.alias("total"),
         F.count_if(F.col("user_gender") == "M").alias("_m"),
         F.count_if(F.col("user_gender") == "F").alias("_f"),
@@ -46,6 +46,7 @@ def summary(matches: DataFrame) -> DataFrame:
     )
     t = F.col("total")
     return agg.select(
+        *by,
         "total",
         percent(F.col("_m"), t).alias("gender_m"),
         percent(F.col("_f"), t).alias("gender_f"),
@@ -55,27 +56,25 @@ def summary(matches: DataFrame) -> DataFrame:
     )
 
 
-def day_statistics(day_rows: DataFrame, keyword: str) -> DataFrame:
-    """Per dt: N rows, mean token count and rows holding each keyword token."""
-    q = keyword_tokens(keyword)
-    t = with_tokens(day_rows)
-    base = t.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("_n_rows"), F.avg(F.size("_tokens")).alias("_avgdl")
-    )
-    per_token = (
-        t.select("dt", F.explode(F.array_distinct("_tokens")).alias("_t"))
-        .where(F.array_contains(q, F.col("_t")))
-        .groupBy("dt", "_t")
-        .agg(F.count(F.lit(1)).alias("_df"))
-        .groupBy("dt")
-        .agg(F.map_from_entries(F.collect_list(F.struct("_t", "_df"))).alias("_dfs"))
+def tokens_by_keyword(spark: SparkSession, keywords: list[str]) -> dict[str, list[str]]:
+    """The distinct tokens of each distinct keyword. The few keywords are split without a Spark job."""
+    given = spark.createDataFrame([(k,) for k in dict.fromkeys(keywords)], "keyword string")
+    return {r.keyword: r.tokens for r in given.select("keyword", F.array_distinct(tokenize(F.col("keyword"))).alias("tokens")).collect()}
+
+
+def day_statistics(day_rows: DataFrame, tokens: list[str]) -> DataFrame:
+    """Per dt, in one scan: number of rows, mean token count and the rows that hold each of some tokens (a map)."""
+    holding = [F.count_if(F.array_contains("_tokens", t)) for t in tokens]
+    pairs = [x for t, n in zip(tokens, holding) for x in (F.lit(t), n)]
+    return with_tokens(day_rows).groupBy("dt").agg(
+        F.count(F.lit(1)).alias("_n_rows"),
+        F.avg(F.size("_tokens")).alias("_avgdl"),
+        (F.create_map(*pairs) if pairs else F.create_map().cast("map<string,bigint>")).alias("_dfs"),
     )
-    return base.join(per_token, "dt", "left")
 
 
-def bm25(tokens: Column, keyword: str) -> Column:
-    """BM25 of a token list for the keyword's distinct tokens, given day statistics."""
-    q = F.array_distinct(keyword_tokens(keyword))
+def bm25(tokens: Column, query: Column) -> Column:
+    """BM25 of a token list for the distinct tokens of a query, given day statistics."""
     dl = F.size(tokens).cast("double")
     n_rows = F.col("_n_rows").cast("double")
     norm = F.lit(BM25_K1) * (F.lit(1 - BM25_B) + F.lit(BM25_B) * dl / F.col("_avgdl"))
@@ -86,23 +85,56 @@ def bm25(tokens: Column, keyword: str) -> Column:
         idf = F.log(F.lit(1.0) + (n_rows - n + 0.5) / (n + 0.5))
         return acc + idf * tf * F.lit(BM25_K1 + 1) / (tf + norm)
 
-    return F.aggregate(q, F.lit(0.0), term)
+    return F.aggregate(query, F.lit(0.0), term)
+
+
+def keyword_matches(day_rows: DataFrame, queries: dict[str, list[str]]) -> DataFrame:
+    """Each row once for every keyword it matches, with ``keyword`` and ``_query``. More keywords add no scan."""
+    listed = [F.struct(F.lit(k).alias("keyword"), F.array(*map(F.lit, q)).cast("array<string>").alias("query")) for k, q in queries.items()]
+    held = F.filter(F.array(*listed), lambda k: matches_all(F.col("_tokens"), k["query"]))
+    return with_tokens(day_rows).select("*", F.explode(held).alias("_k")).select(
+        *day_rows.columns, "_tokens", F.col("_k.keyword").alias("keyword"), F.col("_k.query").alias("_query")
+    )
 
 
-def scored_matches(day_rows: DataFrame, keyword: str) -> DataFrame:
-    """Matching rows of the day with ``score`` (rounded to 6 places)."""
-    stats = day_statistics(day_rows, keyword)
-    m = matching(day_rows, keyword)
+def scored_matches(day_rows: DataFrame, *keywords: str) -> DataFrame:
+    """Matching rows of the day by ``keyword``, with ``score`` (rounded to 6 places)."""
+    queries = tokens_by_keyword(day_rows.sparkSession, list(keywords))
+    stats = day_statistics(day_rows, sorted(set().union(*queries.values())))
     # One statistics row per dt: a bounded side.
-    j = m.join(F.broadcast(stats), "dt")
-    return j.withColumn("score", F.round(bm25(F.col("_tokens"), keyword), SCORE_DECIMALS)).drop(
-        "_tokens", "_n_rows", "_avgdl", "_dfs"
+    j = keyword_matches(day_rows, queries).join(F.broadcast(stats), "dt")
+    return j.withColumn("score", F.round(bm25(F.col("_tokens"), F.col("_query")), SCORE_DECIMALS)).drop(
+        "_tokens", "_query", "_n_rows", "_avgdl", "_dfs"
+    )
+
+
+def search_keywords(day_rows: DataFrame, keywords: list[str], page_no: int = 1, page_size: int = 10) -> DataFrame:
+    """Per distinct keyword: total, gender and age shares, and one page of rows by relevance.
+
+    Every task keeps only the best rows of a keyword up to the end of the page.
+    """
+    spark = day_rows.sparkSession
+    queries = tokens_by_keyword(spark, keywords)
+    counted = summary(keyword_matches(day_rows, queries), "keyword")
+    by_rank = Window.partitionBy("keyword").orderBy(*rank_order())
+    ranked = scored_matches(day_rows, *queries).withColumn("rank", F.row_number().over(by_rank)).where(F.col("rank") <= page_no * page_size)
+    row = F.struct("user_id", "sku_id", "sku_name")
+    pages = ranked.where(F.col("rank") > (page_no - 1) * page_size).groupBy("keyword").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", row.alias("row")))), lambda e: e["row"]).alias("page")
+    )
+    wanted = spark.createDataFrame([(k,) for k in queries], "keyword string")
+    shares = ["gender_m", "gender_f", "age_under_20", "age_20_to_30", "age_over_30"]
+    return wanted.join(counted, "keyword", "left").join(pages, "keyword", "left").select(
+        "keyword",
+        F.coalesce("total", F.lit(0)).alias("total"),
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in shares],
+        F.coalesce("page", F.array()).alias("page"),
     )
 
 
 def rank_order() -> list[Column]:
-    """Score descending, then user_id and sku_id ascending by code point."""
-    return [F.col("score").desc(), F.col("user_id").asc(), F.col("sku_id").asc()]
+    """Score descending, then user_id, sku_id and sku_name ascending by code point."""
+    return [F.col("score").desc(), F.col("user_id").asc(), F.col("sku_id").asc(), F.col("sku_name").asc()]
 
 
 def facet(matches: DataFrame, field: str, k: int) -> DataFrame:
@@ -121,8 +153,6 @@ def facet(matches: DataFrame, field: str, k: int) -> DataFrame:
 
 def top_k_ranked(limited: DataFrame, order: list[Column], rank_col: str) -> DataFrame:
     """Number an already limited (small) frame 1..k in the given order."""
-    from pyspark.sql import Window
-
     # The frame holds at most k rows after the limit.
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 

@@ -11,6 +11,7 @@ from storelens.functions.dictionary import dictionary_pattern, tokenize_with
 from storelens.functions.text import AGE_BANDS, whole_number
 from storelens.operators import sales as S
 from storelens.operators import search as Q
+from storelens.operators.baskets import bought_together
 from storelens.operators.ranking import global_row_number
 from storelens.plans.common import DEFAULT_DAY, at_least
 from storelens.session import job_folder, prepare
@@ -35,19 +36,44 @@ def export_sale_day(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY,
     return S.read_serving(spark, table).where(F.col("dt") == F.lit(day).cast("date"))
 
 
+def sales_table_refresh(spark: SparkSession, base_dir: str, table_dir: str | None = None, aside_dir: str | None = None) -> DataFrame:
+    """Rebuild every day of the sales table from the order lines and report each day's stored and set-aside rows."""
+    prepare(spark)
+    built = S.build_daycount(*(read_table(spark, base_dir, t) for t in ("order_detail", "user_info", "sku_info", "category_tree")))
+    return S.refresh_serving(built, table_dir or job_folder(spark, "sales"), aside_dir or job_folder(spark, "sales_aside"))
+
+
+def sku_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of SKUs held by common orders, and how much more often than by chance."""
+    return bought_together(read_table(prepare(spark), base_dir, "order_detail"))
+
+
 def sale_search_summary(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Matching rows of a keyword search on one day, with gender and age-band shares."""
     return Q.summary(Q.matching(_day(spark, base_dir, day), keyword))
 
 
 def _ranked_page(spark, base_dir, day, keyword, page_no, page_size) -> DataFrame:
-    """The rows of one page, out of the ranking of all matches."""
+    """The rows of one page. Every task keeps only its best rows up to the end of the page."""
     at_least("page_no", page_no, 1)
     at_least("page_size", page_size, 1)
     scored = Q.scored_matches(_day(spark, base_dir, day), keyword)
     skip = (page_no - 1) * page_size
-    ranked = global_row_number(scored, Q.rank_order(), "rank")
-    return ranked.where((F.col("rank") > skip) & (F.col("rank") <= skip + page_size))
+    best = scored.orderBy(*Q.rank_order()).limit(skip + page_size)
+    return Q.top_k_ranked(best, Q.rank_order(), "rank").where(F.col("rank") > skip)
+
+
+DEFAULT_KEYWORDS = ("gaming phone", "手机", "Nuvora", "x9 pro")
+
+
+def sale_search_multi_keyword(
+    spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, keywords: tuple[str, ...] = DEFAULT_KEYWORDS,
+    page_no: int = 1, page_size: int = 10, table_dir: str | None = None,
+) -> DataFrame:
+    """The full answer to several keywords over one day of the stored sales table, which the day is exported to first."""
+    at_least("page_no", page_no, 1)
+    at_least("page_size", page_size, 1)
+    return Q.search_keywords(export_sale_day(spark, base_dir, day, table_dir), list(keywords), page_no, page_size)
 
 
 PAGE_COLUMNS = ["user_id", "sku_id", "sku_name", "user_gender", "user_age", "sku_price", "sku_num", "order_amount"]

@@ -30,8 +30,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job-owned tables.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only when that is unset,
-    as on a laptop or in tests, a fresh local folder is made and registered.
+    The cluster names it in ``spark.checkpoint.dir``. When that is unset, a fresh local
+    folder is made and registered, but only if all of Spark runs on this machine.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -45,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current is not None:
         # Spark adds a per-application folder below the one that was set.
         return os.path.dirname(current.rstrip("/"))
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     root = tempfile.mkdtemp(prefix="storelens-")
     sc.setCheckpointDir(root)
     return root
