@@ -9,8 +9,10 @@ from storelens.operators import app_logs as AL
 from storelens.operators import graphs as G
 from storelens.operators import models as M
 from storelens.operators import sketches as K
+from storelens.operators.forecast import demand_forecast
 from storelens.plans.activity import _logs
 from storelens.plans.orders import _binlog
+from storelens.session import prepare
 from storelens.sources.change_log import row_images, select_entries
 from storelens.operators import orders as O
 from storelens.sources.tables import read_table
@@ -84,3 +86,9 @@ def order_cancellation_model(spark: SparkSession, base_dir: str) -> DataFrame:
     users = read_table(spark, base_dir, "user_info")
     examples = M.held_out(M.cancellation_examples(orders, cancelled, users), "id")
     return M.fit_cancellation_model(examples)
+
+
+def category_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units that each product category will sell on each of the next seven days."""
+    prepare(spark)
+    return demand_forecast(read_table(spark, base_dir, "order_detail"), read_table(spark, base_dir, "sku_info"))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from storelens.functions.text import mask_phone
 from storelens.operators import activity as A
+from storelens.operators import app_logs as AL
 from storelens.operators import orders as O
 from storelens.operators import replica as R
+from storelens.operators.attribution import channel_revenue
 from storelens.plans.common import DEFAULT_DAY, as_date, at_least
 from storelens.session import job_folder, prepare
 from storelens.sources.change_log import change_rows
@@ -181,3 +183,9 @@ def user_info_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_lead_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per creation day and status, the orders that reached it and the median hours this took."""
     return O.lead_times(_binlog(spark, base_dir))
+
+
+def order_channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, buyers and revenue per creation day and the app channel of the buyer's last launch before ordering."""
+    orders = O.orders(_binlog(spark, base_dir))
+    return channel_revenue(orders, AL.launches(read_table(spark, base_dir, "app_logs")))

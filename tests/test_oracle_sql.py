@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from storelens.plans import activity, dashboard, insights, orders, sales, streams
+from storelens.plans import activity, dashboard, insights, orders, sales, streams, topics
 from storelens.plans.sql import oracle_queries
 from tests.compare import assert_same_rows
 
@@ -14,7 +14,7 @@ TABLES = [
     "user_info", "sku_info", "category_tree", "analyzer_words",
 ]
 QUERIES = {}
-for module in (activity, dashboard, insights, orders, sales, streams):
+for module in (activity, dashboard, insights, orders, sales, streams, topics):
     for name in oracle_queries():
         if hasattr(module, name):
             QUERIES[name] = getattr(module, name)
