@@ -106,25 +106,20 @@ def _promising_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """One row for each document and benchmark item that it holds.
-
-    ``similarity`` is that of the best window and ``first_word`` its position.
-    Rows equal in ``doc_id`` and ``text`` are one document. Null texts and texts
-    of fewer than five words hold nothing; items with the same text are all named.
-    """
+def _leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """The best window of each document and item that it holds: its_id, its_hash, item_id, best."""
     items = tables.stored(index_items(items), "benchmark-items")
     promising = tables.stored(_promising_windows(documents, items), "benchmark-windows")
     same = F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.xxhash64("text") == F.col("its_hash"))
     windows = (
         documents.select("doc_id", "text")
         .join(tables.growing(promising), same)
-        .dropDuplicates(["doc_id", "its_hash"])
-        .select("doc_id", "windows", _shingles().alias("all_shingles"))
-        .select("doc_id", "all_shingles", F.explode("windows").alias("w"))
-        .select("doc_id", "all_shingles", F.col("w.n").alias("size"), F.explode("w.starts").alias("start"))
-        .select("doc_id", "size", "start", F.slice("all_shingles", F.col("start") + 1, F.col("size")).alias("shingles"))
-        .dropDuplicates(["doc_id", "size", "start"])
+        .dropDuplicates(["its_id", "its_hash"])
+        .select("its_id", "its_hash", "windows", _shingles().alias("all_shingles"))
+        .select("its_id", "its_hash", "all_shingles", F.explode("windows").alias("w"))
+        .select("its_id", "its_hash", "all_shingles", F.col("w.n").alias("size"), F.explode("w.starts").alias("start"))
+        .select("its_id", "its_hash", "size", "start", F.slice("all_shingles", F.col("start") + 1, F.col("size")).alias("shingles"))
+        .dropDuplicates(["its_id", "its_hash", "size", "start"])
         .withColumn("print", bind(F.col("shingles"), fingerprint))
     )
     flips = [m for m in range(2**BLOCK_BITS) if m.bit_count() <= FLIPS]
@@ -145,18 +140,23 @@ def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
         "similarity", similarity(F.col("shingles"), F.col("item_shingles"))
     )
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best")
-    return (
-        exact.where(F.col("similarity") >= SIMILARITY)
-        .groupBy("doc_id", "item_id")
-        .agg(best)
-        .select("doc_id", "item_id", F.col("best.similarity").alias("similarity"), (-F.col("best.back")).alias("first_word"))
-    )
+    return exact.where(F.col("similarity") >= SIMILARITY).groupBy("its_id", "its_hash", "item_id").agg(best)
+
+
+def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """One row for each ``doc_id`` and benchmark item that it holds.
+
+    ``similarity`` is that of the best window and ``first_word`` its position.
+    Null texts and texts of fewer than five words hold nothing; items with the
+    same text are all named.
+    """
+    best = _leaks(documents, items).groupBy(F.col("its_id").alias("doc_id"), "item_id").agg(F.max("best").alias("best"))
+    return best.select("doc_id", "item_id", F.col("best.similarity").alias("similarity"), (-F.col("best.back")).alias("first_word"))
 
 
 def without_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    leaking = tables.stored(find_leaks(documents, items).select(F.col("doc_id").alias("leaking_id")).distinct(), "leaks")
-    return documents.join(tables.growing(leaking), F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left_anti")
+    """The documents that hold no benchmark item, with all their columns. Documents with one id are told apart by their texts."""
+    return tables.without_documents(documents, tables.stored(_leaks(documents, items).select("its_id", "its_hash").distinct(), "leaks"))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,10 +28,6 @@ _KEY = ["its_id", "its_hash"]
 _SPACE = r"\x20\x09\x0B-\x0D"
 
 
-def _key(doc_id: str, text: str) -> list[Column]:
-    return [F.col(doc_id).alias("its_id"), F.xxhash64(text).alias("its_hash")]
-
-
 def _line_ends(hashes: Column) -> Column:
     """Numbers of the words that end a wrapped line; the last word always does."""
 
@@ -78,7 +74,7 @@ def line_windows(documents: DataFrame) -> DataFrame:
     with_word = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     both = [bind(_hashes(with_word), own), bind(_hashes(words(F.col("text"))), wrapped)]
     none = F.array().cast("array<struct<hash:long,check:int,wrapped:boolean,at:int>>")
-    return documents.select(*_key("doc_id", "text"), F.explode(F.concat(*[F.coalesce(w, none) for w in both])).alias("w")).select(*_KEY, "w.*")
+    return documents.select(*tables.document_key(), F.explode(F.concat(*[F.coalesce(w, none) for w in both])).alias("w")).select(*_KEY, "w.*")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -166,9 +162,8 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     )
     removed = F.coalesce(F.greatest(F.size("own"), F.size("wrapped")), F.lit(0))
     others = [c for c in documents.columns if c not in ("text", "n_removed_lines")]
-    return rows.join(tables.growing(repeated), same, "left").select(
-        *(F.col("row")[c].alias(c) for c in others), text.alias("text"), removed.alias("n_removed_lines")
-    )
+    cleaned = rows.join(tables.growing(repeated), same, "left").select("row", text.alias("rest"), removed.alias("n"))
+    return cleaned.select(*(F.col("row")[c].alias(c) for c in others), F.col("rest").alias("text"), F.col("n").alias("n_removed_lines"))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

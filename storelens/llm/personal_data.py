@@ -30,6 +30,8 @@ SPAN = "struct<start:int,end:int,kind:string,base:boolean>"
 #: Documents with digits or an @ sign whose surroundings the model learns from.
 MAX_DOCUMENTS = 1000
 #: Distinct surroundings that it learns from, and its passes over them.
+#: Longer stretches are never examples; data of one person is shorter.
+MAX_EXAMPLE_CHARS = 60
 MAX_EXAMPLES = 1500
 EPOCHS = 5
 #: Least digits of a phone number as written within its country, and of other numbers.
@@ -77,7 +79,7 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of all well-formed data, by kind and then by start."""
     out = [(a, b, "email") for a, b in emails(text)] if "@" in text else []
-    out += [(m.start(), m.end(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    out += [(m.start(), m.end(), "ip") for m in _IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = _digits(m[0])
         if 13 <= len(digits) <= 19 and luhn(digits):
@@ -252,7 +254,7 @@ def train(documents: DataFrame) -> SpanModel:
     # The chosen ids are few, so every task can hold them to pick its texts.
     chosen = _some_of_each(seeded.groupBy("doc_id").agg(F.max("matched").alias("matched")), "doc_id", MAX_DOCUMENTS)
     around = documents.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(r"\S*[0-9@]\S*(?: \S*[0-9@]\S*)*"), 0)).alias("part"))
-    parts = around.where(F.length("part") <= 60).select("part").distinct().withColumn("matched", matches("part"))
+    parts = around.where(F.length("part") <= MAX_EXAMPLE_CHARS).select("part").distinct().withColumn("matched", matches("part"))
     kept = _some_of_each(parts, "part", MAX_EXAMPLES)
     return fit([r.part for r in kept.orderBy(F.xxhash64("part"), "part").collect()])
 

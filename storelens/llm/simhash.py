@@ -65,14 +65,14 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 
 
 def with_fingerprints(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and the fingerprint of each row, a long that holds the 64 bits."""
+    """``doc_id``, the key of each row and its fingerprint ``print``, a long that holds the 64 bits."""
 
     @F.arrow_udf("long")
     def prints(texts: pa.Array) -> pa.Array:
         out = np.array([fingerprint(t, shingle) for t in texts.to_pylist()], np.uint64)
         return pa.array(out.view(np.int64))
 
-    return documents.select("doc_id", prints("text").alias("print"))
+    return documents.select("doc_id", *tables.document_key(), prints("text").alias("print"))
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -220,32 +220,43 @@ def connect(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _with_components(documents: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """Fingerprints with ``root``, which names the component, and ``component_id``, its smallest ``doc_id``."""
+    prints = tables.stored(with_fingerprints(documents, shingle), "fingerprints")
+    distinct = tables.stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    roots = connect(link_fingerprints(distinct.select("print"), max_bits)).toDF("print", "root")
+    rooted = distinct.join(roots, "print", "left").select("print", "first_id", F.coalesce("root", "print").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    components = tables.stored(rooted.join(smallest, "root").select("print", "root", "component_id"), "components")
+    return prints.join(components, "print")
+
+
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """Per row, its ``fingerprint`` in hexadecimal and ``component_id``, the smallest ``doc_id`` of its component.
 
     Texts without a word, null ones included, have fingerprint 0 and link like
     any other. Exact copies share a fingerprint and are one node of the graph.
     """
-    prints = tables.stored(with_fingerprints(documents, shingle), "fingerprints")
-    distinct = tables.stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = connect(link_fingerprints(distinct.select("print"), max_bits)).toDF("print", "root")
-    rooted = distinct.join(roots, "print", "left").select("print", "first_id", F.coalesce("root", "print").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = tables.stored(rooted.join(smallest, "root").select("print", "component_id"), "components")
-    return prints.join(components, "print").select(
+    return _with_components(documents, shingle, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def one_of_each(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents with the smallest ``doc_id`` of their component, with all their columns."""
-    others = (
-        near_duplicates(documents, shingle, max_bits)
-        .where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .select(F.col("doc_id").alias("other_id"))
-        .distinct()
+    """One document of each component, with all its columns: that with the smallest ``doc_id``, null last.
+
+    Documents with one id are told apart by their texts. Of rows equal in both, one stays.
+    """
+    rows = tables.stored(_with_components(documents, shingle, max_bits).select("root", "its_id", "its_hash"), "component-rows")
+    place = F.struct(F.col("its_id").isNull(), "its_id", "its_hash")
+    first = rows.groupBy("root").agg(F.min(place).alias("first")).withColumnRenamed("root", "its_root")
+    judged = rows.groupBy("root", "its_id", "its_hash").agg(F.count(F.lit(1)).alias("times")).join(first, F.col("root") == F.col("its_root"))
+    leaves = tables.stored(
+        judged.select("its_id", "its_hash", place.eqNullSafe(F.col("first")).alias("stays"), "times").where("NOT stays OR times > 1"), "copies"
     )
-    return documents.join(tables.growing(tables.stored(others, "copies")), F.col("doc_id").eqNullSafe(F.col("other_id")), "left_anti")
+    repeated = leaves.where("stays").select("its_id", "its_hash")
+    one_row = tables.without_documents(documents, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return tables.without_documents(documents, leaves.select("its_id", "its_hash")).unionByName(one_row)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.session import job_folder, prepare
 
@@ -39,3 +40,18 @@ def growing(df: DataFrame) -> DataFrame:
     the texts on the other side need no sorting.
     """
     return df.hint("shuffle_hash")
+
+
+def document_key() -> list[Column]:
+    """What tells documents apart, as ``its_id`` and ``its_hash``: rows equal in doc_id and text are one document."""
+    return [F.col("doc_id").alias("its_id"), F.xxhash64("text").alias("its_hash")]
+
+
+def without_documents(documents: DataFrame, gone: DataFrame, how: str = "left_anti") -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose ``document_key`` is not in ``gone``.
+
+    With ``how="left_semi"`` those whose key is.
+    """
+    rows = documents.select(F.struct(*documents.columns).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("its_id")) & (F.xxhash64("row.text") == F.col("its_hash"))
+    return rows.join(growing(gone), same, how).select("row.*")
