@@ -80,8 +80,8 @@ def line_windows(documents: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """Per document with repeated text, the numbers of its own and of its wrapped lines to remove.
 
-    The occurrence that stays is the one with the smallest ``doc_id``, then the
-    earliest in its text. Finding it is an aggregate that combines before the
+    The occurrence that stays is the one with the smallest ``doc_id`` (null last), then
+    the earliest in its text. Finding it is an aggregate that combines before the
     shuffle, so a passage found in a third of all documents loads no single task.
     """
     windows = tables.stored(line_windows(documents), "line-windows")
@@ -91,7 +91,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     times = windows.groupBy("hash", "check").agg(F.count(F.lit(1)).alias("times"))
     several = tables.stored(times.where("times > 1").select(*named("several")), "repeated-windows")
     found = tables.stored(windows.join(several, same("several")).select(windows.columns), "repeated-places")
-    place = F.struct(*_KEY, "at")
+    place = F.struct(F.col("its_id").isNull(), *_KEY, "at")
     first = tables.stored(found.groupBy("hash", "check").agg(F.min(place).alias("first")).select(*named("first"), "first"), "first-places")
     later = found.join(first, same("first")).where(~place.eqNullSafe(F.col("first")))
     covered = lambda starts: F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + (LINES - 1)))))

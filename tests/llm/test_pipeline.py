@@ -47,5 +47,7 @@ def test_pipeline_on_odd_rows(spark, scratch_dir):
     documents(spark, rows).drop("other_id").write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     left = corpus_pipeline.run(spark, scratch_dir).collect()
-    assert sorted(r.doc_id for r in left) == [0, 1, 2, 3, 4, 5]
-    assert all(r.decodes_to_text and r.text == texts[r.doc_id] for r in left)
+    assert all(r.decodes_to_text for r in left)
+    # Of a near copy, only words around its edit can be left.
+    assert all(len(r.text.split()) < 10 for r in left if r.doc_id is None)
+    assert {r.doc_id: r.text for r in left if r.doc_id is not None} == dict(enumerate(texts))
