@@ -29,7 +29,7 @@ def parse_object(body: Column, schema: str) -> Column:
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{schema}>", strict)
-    in_object = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), f"struct<v:{schema}>", strict)["v"].isNotNull()
+    in_object = F.get_json_object(F.concat(F.lit('{"v":'), body, F.lit("}")), "$.v").isNotNull()
     whole = body.rlike(r"\}\s*\z") & F.when(body.contains("]"), in_object).otherwise(True)
     return F.transform(F.array(parsed), lambda a: F.when((F.size(a) == 1) & whole, a[0]))[0]
 

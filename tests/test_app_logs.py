@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from storelens.functions.logs import parse_object
 from storelens.operators import app_logs as AL
 
 T0 = dt.datetime(2026, 12, 15, 8, 0, 0, 5000, tzinfo=dt.timezone.utc)
@@ -119,3 +120,10 @@ def test_only_exact_json_objects_count(spark):
     assert sorted(r.log_id for r in AL.rejects(logs).collect()) == [1, 2, 3, 4, 5, 6]
     events = {r.log_id: (r.pgid, r.npgid, r.itemid) for r in AL.events(logs).collect()}
     assert events == {7: (None, -5, None), 8: (5, 6, None)}
+
+
+def test_only_whole_json_objects_are_parsed(spark):
+    good = ['{"mid":"a"}', ' {"mid":"a","x":[1,{"y":"]"}]} ', '{"mid":"a","mid":"a","x":[]}', '{"mid":"a","x":"}] ["}']
+    bad = ['{"mid":"a"}] x [{}', '{"mid":"a"}}] x [{"v":{}', '{"mid":"a"},{}', '{"mid":"a"} x', '{"mid":"a"} {}', "[]", "", '{"mid":"a"', '{"mid":"a"}]', '{"mid":"a"}},{"v":{}', None]
+    rows = spark.createDataFrame([(b,) for b in good + bad], "body string").select(parse_object(F.col("body"), "struct<mid:string>")["mid"]).collect()
+    assert [r[0] for r in rows] == ["a"] * len(good) + [None] * len(bad)
