@@ -113,7 +113,7 @@ def _pieces(text: Column) -> Column:
 def _without(text: Column, own: Column, wrapped: Column) -> Column:
     """The text without some of its own and its wrapped lines. A line feed goes with the last word of its line."""
 
-    def rest(pieces: Column) -> Column:
+    def rest(pieces: Column, ends: Column) -> Column:
         numbers = F.transform(pieces, lambda p, i: F.when(p["word"], i))
         line_starts = F.transform(pieces, lambda p, i: F.when(p["word"] & ~F.get(pieces, i - 1)["line"].eqNullSafe(p["line"]), i))
 
@@ -123,14 +123,11 @@ def _without(text: Column, own: Column, wrapped: Column) -> Column:
             of_own = F.transform(F.filter(own, lambda n: n < F.size(starts)), lambda n: F.sequence(F.get(starts, n), after(n) - 1))
             mine = lambda p: F.filter(p, lambda i: F.get(pieces, i)["word"])
 
-            def of_wrapped(ends: Column) -> Column:
-                begin = lambda n: F.coalesce(F.get(ends, n - 1) + 1, F.lit(0))
-                return F.transform(
-                    F.filter(wrapped, lambda n: n < F.size(ends)), lambda n: F.slice(at, begin(n) + 1, F.get(ends, n) - begin(n) + 1)
-                )
-
-            of_text = bind(_hashes(words(text)), lambda hashes: bind(_line_ends(hashes), of_wrapped))
-            return F.flatten(F.concat(F.transform(of_own, mine), of_text))
+            begin = lambda n: F.coalesce(F.get(ends, n - 1) + 1, F.lit(0))
+            of_wrapped = F.transform(
+                F.filter(wrapped, lambda n: n < F.size(ends)), lambda n: F.slice(at, begin(n) + 1, F.get(ends, n) - begin(n) + 1)
+            )
+            return F.flatten(F.concat(F.transform(of_own, mine), of_wrapped))
 
         gone = bind(F.array_compact(numbers), lambda at: bind(F.array_compact(line_starts), lambda starts: places(at, starts)))
         kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), gone)
@@ -144,7 +141,12 @@ def _without(text: Column, own: Column, wrapped: Column) -> Column:
 
         return bind(kept, with_end)
 
-    return bind(_pieces(text), rest)
+    def left(ends: Column) -> Column:
+        some = bind(bind(_pieces(text), lambda pieces: rest(pieces, ends)), lambda found: F.when(found.rlike(WORD), found).otherwise(""))
+        # Whole copies are the most common case, and need no putting together.
+        return F.when(F.size(wrapped) == F.size(ends), "").otherwise(some)
+
+    return bind(bind(_hashes(words(text)), _line_ends), left)
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
