@@ -13,68 +13,63 @@ stands, be it several lines or the middle of one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from storelens.llm import tables
-from storelens.llm.words import WORD, bind, words
+from storelens.llm.text_lines import Lines, batches, mixed
 
 LINES = 3
-#: A wrapped line ends behind a word whose hash is the least among this many words on either side.
-REACH = 2
 
 #: Rows equal in doc_id and text are one document.
 _KEY = ["its_id", "its_hash"]
-_SPACE = r"\x20\x09\x0B-\x0D"
 
 
-def _line_ends(hashes: Column) -> Column:
-    """Numbers of the words that end a wrapped line; the last word always does."""
-
-    def ends_here(here: Column, i: Column) -> Column:
-        found = F.lit(True)
-        for k in range(1, REACH + 1):
-            found &= (here < F.get(hashes, i - k)) & (here <= F.get(hashes, i + k))
-        return found | (i == F.size(hashes) - 1)
-
-    return F.array_compact(F.transform(hashes, lambda here, i: F.when(ends_here(here, i), i)))
-
-
-def _hashes(words_: Column) -> Column:
-    return F.transform(words_, lambda w: F.xxhash64(w))
-
-
-def _windows(lines: Column, wrapped: bool, last: Column) -> Column:
-    """Windows of line hashes from the first to the ``last`` one; two hashes tell them apart at any corpus size."""
-
-    def window(i: Column) -> Column:
-        its = [F.get(lines, i + k) for k in range(LINES)]
-        return F.struct(F.xxhash64(*its).alias("hash"), F.hash(*its).alias("check"), F.lit(wrapped).alias("wrapped"), i.alias("at"))
-
-    return F.transform(F.when(last >= 0, F.sequence(F.lit(0), last)), window)
+def _windows(lines: Lines, hashes: np.ndarray, wrapped: bool) -> dict[str, np.ndarray]:
+    """All windows of a batch: the row of their text, two hashes that tell them apart at any corpus size, and their first line."""
+    sizes = np.diff(lines.texts)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.arange(len(row)) - lines.texts[row]
+    # A text of one or two lines of its own is one window; wrapped ones have to be full.
+    starts = (at + LINES <= sizes[row]) | ((at == 0) & (not wrapped))
+    row, at = row[starts], at[starts]
+    first = lines.texts[row] + at
+    hash_, check = np.full(len(row), wrapped, np.uint64), np.zeros(len(row), np.uint64)
+    for k in range(LINES):
+        inside = at + k < sizes[row]
+        line = np.where(inside, hashes[np.where(inside, first + k, 0)], 0).astype(np.uint64)
+        hash_, check = mixed(hash_ + line), mixed(check ^ line)
+    return {
+        "row": row,
+        "hash": hash_.view(np.int64),
+        "check": check.astype(np.uint32).view(np.int32),
+        "wrapped": np.full(len(row), wrapped),
+        "at": at.astype(np.int32),
+    }
 
 
 def line_windows(documents: DataFrame) -> DataFrame:
     """One row for each window: its document, two hashes, how the text was lined up, and the number of its first line.
 
-    Lines without a word are skipped and not numbered. A text of one or two lines of
-    its own is one window.
+    Lines are equal if their words are. Lines without a word are skipped and not
+    numbered. A text of one or two lines of its own is one window.
     """
 
-    def own(lines: Column) -> Column:
-        return _windows(lines, False, F.when(F.size(lines) > 0, F.greatest(F.size(lines) - LINES, F.lit(0))))
-
-    def wrapped(hashes: Column) -> Column:
-        def lines(ends: Column) -> Column:
-            begin = lambda i: F.coalesce(F.get(ends, i - 1) + 1, F.lit(0))
-            return F.transform(ends, lambda end, i: F.xxhash64(F.slice(hashes, begin(i) + 1, end - begin(i) + 1)))
+    def run(rows):
+        for batch in rows:
+            for part, texts in batches(batch["text"]):
+                keys = batch.select(_KEY).slice(part.start, part.stop - part.start)
+                for lines, wrapped in ((texts.own_lines(), False), (texts.wrapped_lines(), True)):
+                    found = _windows(lines, lines.hashes(texts.word_hashes), wrapped)
+                    its = keys.take(pa.array(found.pop("row")))
+                    yield pa.RecordBatch.from_arrays([*its.columns, *map(pa.array, found.values())], [*_KEY, *found])
 
-        return bind(bind(_line_ends(hashes), lines), lambda all_: _windows(all_, True, F.size(all_) - LINES))
-
-    with_word = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    both = [bind(_hashes(with_word), own), bind(_hashes(words(F.col("text"))), wrapped)]
-    none = F.array().cast("array<struct<hash:long,check:int,wrapped:boolean,at:int>>")
-    return documents.select(*tables.document_key(), F.explode(F.concat(*[F.coalesce(w, none) for w in both])).alias("w")).select(*_KEY, "w.*")
+    keyed = documents.select(*tables.document_key(), "text")
+    key_type = keyed.schema["its_id"].dataType.simpleString()
+    return keyed.mapInArrow(run, f"its_id {key_type}, its_hash long, hash long, check int, wrapped boolean, at int")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -99,54 +94,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     return later.groupBy(*_KEY).agg(of_kind(False).alias("own"), of_kind(True).alias("wrapped"))
 
 
-def _pieces(text: Column) -> Column:
-    """The text as ``array<struct<line,piece,word>>``: each word with the white space around it, and lines without one."""
-
-    def of_line(line: Column, i: Column) -> Column:
-        found = F.regexp_extract_all(line, F.lit(rf"[{_SPACE}]*{WORD}[{_SPACE}]*"), 0)
-        pieces = F.transform(found, lambda p: F.struct(i.alias("line"), p.alias("piece"), F.lit(True).alias("word")))
-        return F.when(line.rlike(WORD), pieces).otherwise(F.array(F.struct(i.alias("line"), line.alias("piece"), F.lit(False).alias("word"))))
-
-    return F.flatten(F.transform(F.split(text, "\n"), of_line))
-
-
-def _without(text: Column, own: Column, wrapped: Column) -> Column:
-    """The text without some of its own and its wrapped lines. A line feed goes with the last word of its line."""
-
-    def rest(pieces: Column, ends: Column) -> Column:
-        numbers = F.transform(pieces, lambda p, i: F.when(p["word"], i))
-        line_starts = F.transform(pieces, lambda p, i: F.when(p["word"] & ~F.get(pieces, i - 1)["line"].eqNullSafe(p["line"]), i))
-
-        def places(at: Column, starts: Column) -> Column:
-            """Piece numbers of the words, and those where the text's own lines start."""
-            after = lambda n: F.coalesce(F.get(starts, n + 1), F.size(pieces))
-            of_own = F.transform(F.filter(own, lambda n: n < F.size(starts)), lambda n: F.sequence(F.get(starts, n), after(n) - 1))
-            mine = lambda p: F.filter(p, lambda i: F.get(pieces, i)["word"])
-
-            begin = lambda n: F.coalesce(F.get(ends, n - 1) + 1, F.lit(0))
-            of_wrapped = F.transform(
-                F.filter(wrapped, lambda n: n < F.size(ends)), lambda n: F.slice(at, begin(n) + 1, F.get(ends, n) - begin(n) + 1)
-            )
-            return F.flatten(F.concat(F.transform(of_own, mine), of_wrapped))
-
-        gone = bind(F.array_compact(numbers), lambda at: bind(F.array_compact(line_starts), lambda starts: places(at, starts)))
-        kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), gone)
-
-        def with_end(kept: Column) -> Column:
-            def piece(i: Column, k: Column) -> Column:
-                here, after = F.get(pieces, i), F.get(pieces, F.get(kept, k + 1))
-                return F.concat(here["piece"], F.when(after["line"] != here["line"], "\n").otherwise(""))
-
-            return F.array_join(F.transform(kept, piece), "")
-
-        return bind(kept, with_end)
-
-    def left(ends: Column) -> Column:
-        some = bind(bind(_pieces(text), lambda pieces: rest(pieces, ends)), lambda found: F.when(found.rlike(WORD), found).otherwise(""))
-        # Whole copies are the most common case, and need no putting together.
-        return F.when(F.size(wrapped) == F.size(ends), "").otherwise(some)
-
-    return bind(bind(_hashes(words(text)), _line_ends), left)
+@F.arrow_udf(StringType())
+def _without(text: pa.Array, own: pa.Array, wrapped: pa.Array) -> pa.Array:
+    """Texts without some of their own and their wrapped lines."""
+    left = []
+    for part, texts in batches(text):
+        gone = texts.own_lines().words_of(own[part]) | texts.wrapped_lines().words_of(wrapped[part])
+        left.append(texts.without(gone))
+    return pa.chunked_array(left, pa.large_string()).combine_chunks().cast(pa.string())
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -159,9 +114,11 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     repeated = tables.stored(repeated_lines(documents), "repeated-lines")
     rows = documents.select(F.struct(*documents.columns).alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("its_id")) & (F.xxhash64("row.text") == F.col("its_hash"))
-    text = F.when(F.col("its_id").isNull() & F.col("its_hash").isNull(), F.col("row.text")).otherwise(
-        _without(F.col("row.text"), F.col("own"), F.col("wrapped"))
-    )
+    # Only texts with repeated lines pass through Python.
+    changed = F.col("own").isNotNull()
+    numbers = lambda c: F.coalesce(c, F.array().cast("array<int>"))
+    rest = _without(F.when(changed, F.col("row.text")), numbers("own"), numbers("wrapped"))
+    text = F.when(changed, rest).otherwise(F.col("row.text"))
     removed = F.coalesce(F.greatest(F.size("own"), F.size("wrapped")), F.lit(0))
     others = [c for c in documents.columns if c not in ("text", "n_removed_lines")]
     cleaned = rows.join(tables.growing(repeated), same, "left").select("row", text.alias("rest"), removed.alias("n"))
