@@ -153,7 +153,9 @@ def find_candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
 def find_matches(text: Column, rule: Rule, number: int) -> Column:
     """All matches of a rule in order, as ``array<struct<start,number,end,kind>>`` in code points.
 
-    What stands between the matches, and their own lengths, add up to their places.
+    What stands between the matches, and their own lengths, add up to their places. They
+    are added up in blocks, since a growing list is copied for each match: a text with
+    very many matches has as many blocks as matches in a block.
     """
     pattern = F.lit(rule.pattern)
     lengths = F.arrays_zip(
@@ -162,16 +164,33 @@ def find_matches(text: Column, rule: Rule, number: int) -> Column:
         F.transform(F.regexp_extract_all(text, pattern, rule.group), lambda s: F.length(s)).alias("group_size"),
     )
     span = "struct<start:int,number:int,end:int,kind:string,group_size:int>"
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("found"))
-
     def step(done: Column, x: Column) -> Column:
         start = done["at"] + x["gap"]
         end = start + x["size"]
         new = F.struct(start, F.lit(number), end, F.lit(rule.kind), x["group_size"]).cast(span)
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(new)).alias("found"))
 
+    def in_blocks(matches: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(matches))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(matches), size), lambda first: F.slice(matches, first, size))
+
+    def begins(blocks: Column) -> Column:
+        length = lambda block: F.aggregate(block, F.lit(0), lambda sum_, x: sum_ + x["gap"] + x["size"])
+        add = lambda done, block: F.concat(done, F.array(F.element_at(done, -1) + length(block)))
+        return F.aggregate(blocks, F.array(F.lit(0)), add)
+
+    def place(blocks: Column, starts: Column) -> Column:
+        begin = lambda i: F.struct(F.get(starts, i).alias("at"), F.array().cast(f"array<{span}>").alias("found"))
+        return F.flatten(F.transform(blocks, lambda block, i: F.aggregate(block, begin(i), step, lambda done: done["found"])))
+
     # Behind the last match there is a gap without a match.
-    placed = F.aggregate(F.filter(lengths, lambda x: x["size"].isNotNull()), begin, step, lambda done: done["found"])
+    matches = F.filter(lengths, lambda x: x["size"].isNotNull())
+    placed = bind(
+        matches,
+        lambda all_: F.when(
+            F.size(all_) > 0, bind(in_blocks(all_), lambda blocks: bind(begins(blocks), lambda starts: place(blocks, starts)))
+        ).otherwise(F.array().cast(f"array<{span}>")),
+    )
     return F.transform(
         F.filter(placed, lambda s: s["group_size"] >= rule.least),
         lambda s: F.struct(*(s[c].alias(c) for c in ("start", "number", "end", "kind"))),
