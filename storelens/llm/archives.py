@@ -47,10 +47,14 @@ def _timestamp(date: str) -> str:
     return f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
 
 
-def parse_arc(content: bytes) -> Iterator[dict]:
-    """The records of one ARC file, without its version block."""
+def parse_arc(content: bytes, path: str) -> Iterator[dict]:
+    """The records of one ARC file, without its version block.
+
+    A record's identifier comes from its path and its place there, so that equal records differ in it.
+    """
     file, fields = io.BytesIO(content), None
     while line := file.readline():
+        place = file.tell()
         if not line.strip():
             continue
         # A URL may hold spaces, so the fixed fields are counted from the end.
@@ -63,7 +67,7 @@ def parse_arc(content: bytes) -> Iterator[dict]:
         block = file.read(int(record["length"]))
         head, _, body = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
         digest = hashlib.sha256(body).hexdigest()
-        name = f"{url!r} {record['date']} {head!r} {digest}"
+        name = f"{path} {place} {url!r} {record['date']} {digest}"
         yield {
             "url": url.decode("utf-8", "replace"),
             "ip": record["ip"],
@@ -104,37 +108,41 @@ def _in_batches(records: Iterator[dict], rows: int = 200) -> Iterator[pd.DataFra
 
 
 def arc_records(archives: DataFrame) -> DataFrame:
-    """The records of all ARC files, with the identifier, time and digest that WARC asks for."""
+    """The records of all ARC files, with the identifier, time and digest that WARC asks for.
+
+    Each ``path`` has to be unique. A file without records gives no rows.
+    """
 
     def run(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in files:
-            for content in batch["content"]:
-                yield from _in_batches(parse_arc(content))
+            for path, content in zip(batch["path"], batch["content"]):
+                yield from _in_batches(parse_arc(content, path))
 
-    return archives.select("content").mapInPandas(run, ARC_SCHEMA)
+    return archives.select("path", "content").mapInPandas(run, ARC_SCHEMA)
 
 
 def with_revisits(records: DataFrame, order: str) -> DataFrame:
     """Adds ``original``: for a repeated payload, the record with the smallest ``order`` that has it.
 
-    It is null for that record itself and for payloads below the least size.
-    The comparison shuffles digests, not payloads.
+    It is null for that record itself and for payloads below the least size. Null
+    orders come last, and equal ones are told apart by ``record_id``. One row for each
+    input row. The comparison shuffles digests, not payloads.
     """
+    long = records.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES)
+    place = F.struct(F.col(order).isNull(), order, "record_id")
     first = (
-        records.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES)
-        .groupBy("payload_digest")
-        .agg(F.min(order).alias("first"), F.min_by(F.struct("record_id", "url", "warc_date"), order).alias("source"), F.count("*").alias("n"))
+        long.groupBy("payload_digest")
+        .agg(F.min_by(F.struct("record_id", "url", "warc_date"), place).alias("source"), F.count("*").alias("n"))
         .where("n > 1")
-        .select(F.col("payload_digest").alias("its_digest"), "first", "source")
+        .select(F.col("payload_digest").alias("its_digest"), "source")
     )
     repeats = (
-        records.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES)
-        .select(order, "payload_digest")
+        long.select("record_id", "payload_digest")
         .join(first, F.col("payload_digest") == F.col("its_digest"))
-        .where(F.col(order) != F.col("first"))
-        .select(F.col(order).alias("its_order"), F.col("source").alias("original"))
+        .where(F.col("record_id") != F.col("source.record_id"))
+        .select(F.col("record_id").alias("its_id"), F.col("source").alias("original"))
     )
-    return records.join(repeats, F.col(order) == F.col("its_order"), "left").drop("its_order")
+    return records.join(repeats, F.col("record_id") == F.col("its_id"), "left").drop("its_id")
 
 
 def _header(name: str, value: Column) -> Column:
@@ -189,3 +197,13 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                     yield from _in_batches(parse_warc(file))
 
     return spark.read.format("binaryFile").load(folder).select("content").mapInPandas(run, WARC_SCHEMA)
+
+
+def with_sources(records: DataFrame) -> DataFrame:
+    """Adds ``source``, for a revisit the record that it refers to, else null.
+
+    Takes the columns ``record_id`` and ``refers_to_id``, and any others, which ``source``
+    has too. One row for each input row.
+    """
+    sources = records.select(F.col("record_id").alias("its_id"), F.struct(*records.columns).alias("source"))
+    return records.join(sources, F.col("refers_to_id") == F.col("its_id"), "left").drop("its_id")

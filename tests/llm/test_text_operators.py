@@ -234,3 +234,29 @@ def test_archives_survive_the_conversion(spark, scratch_dir, version):
         assert record.headers["WARC-Date"] == "2024-01-02T03:04:05Z"
         assert (record.headers["WARC-Type"], bytes(record.payload)) == (("revisit", b"") if i == 2 else ("response", body))
     assert back["http://a b/2"].headers["WARC-Refers-To"] == back["http://a b/0"].headers["WARC-Record-ID"]
+
+
+def test_repeated_records_keep_one_row_each(spark, scratch_dir):
+    block = b"1 0 test\nfields\n"
+    arc = b"filedesc://a 0.0.0.0 20240102 text/plain %d\n" % len(block) + block + b"\n"
+    content = b"HTTP/1.1 200 OK\r\n\r\n" + b"x" * 150
+    arc += (b"http://a/ 1.2.3.4 20240102030405 text/html %d\n" % len(content) + content + b"\n") * 3
+    files = spark.createDataFrame([("a.arc", arc), ("b.arc", arc)], "path string, content binary")
+    archives.write_warc(archives.with_revisits(archives.arc_records(files), "url"), f"{scratch_dir}/repeated")
+    read = archives.read_warc(spark, f"{scratch_dir}/repeated").selectExpr(
+        "headers['WARC-Record-ID'] AS record_id", "headers['WARC-Refers-To'] AS refers_to_id", "length(payload) AS size"
+    )
+    rows = archives.with_sources(read).collect()
+    assert len(rows) == len({r.record_id for r in rows}) == 6
+    assert sorted((r.size, r.source and r.source["size"]) for r in rows if r.source) == [(0, 150)] * 5
+
+
+def test_secrets_equal_plain_patterns(spark):
+    # All secrets here are random and made up for the test.
+    pick = random.Random(8)
+    parts = ["token=", "Api_Key: '", "secret", " = ", "AKIA", "ABCDEFGH01234567", "0123456789abcdef", "x", "é", "\n", " ", "password:abcdef1 "]
+    texts = ["".join(pick.choices(parts, k=n)) for n in [0, 1, 5, 20, 60] * 40] + ["password:abcdef1 é" * 3000, None]
+    got = {r.doc_id: [(s.start, s.number, s.end) for s in r.spans] for r in secret_scan.scan(documents(spark, texts), secret_scan.BASE_RULES).collect()}
+    for i, text in enumerate(texts):
+        matches = [(m, n, r) for n, r in enumerate(secret_scan.BASE_RULES) for m in re.finditer(r.pattern, text or "")]
+        assert got[i] == sorted((m.start(), n, m.end()) for m, n, r in matches if len(m[r.group]) >= r.least)
