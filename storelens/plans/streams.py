@@ -22,6 +22,8 @@ from storelens.sources.tables import read_table, stream_table
 from storelens.streaming import jobs as J
 from storelens.operators import orders as O
 
+REJECTS_SCHEMA = "entry_id long, id string, reason string, raw string"
+
 
 def _logs_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_table(prepare(spark), base_dir, "app_logs")
@@ -96,7 +98,8 @@ def start_orders_stream(raw_binlog: DataFrame, orders_dir: str, rejects_dir: str
 
     Replayed entries are dropped within a watermark on execution time, so the
     dedupe state stays bounded. An entry behind the watermark is dropped, be it a
-    copy or an original; ``reconcile_orders`` files the originals.
+    copy or an original; ``reconcile_orders`` and ``reconcile_order_rejects`` file
+    the originals.
     """
     classified = O.classify_orders(
         raw_binlog.withWatermark("executed_at", J.DEFAULT_DELAY).dropDuplicatesWithinWatermark(["entry_id"]),
@@ -127,9 +130,23 @@ def reconcile_orders(spark: SparkSession, binlog: DataFrame, orders_dir: str, la
     append_partitioned(missing, late_dir, "create_date")
 
 
+def read_order_rejects(spark: SparkSession, rejects_dir: str, late_dir: str) -> DataFrame:
+    """The invalid orders as readers see them: those of the stream and the late ones filed after it."""
+    stored = [spark.read.schema(REJECTS_SCHEMA).parquet(d) for d in (rejects_dir, late_dir) if J.exists(spark, d)]
+    return reduce(DataFrame.unionByName, stored, spark.createDataFrame([], REJECTS_SCHEMA))
+
+
+def reconcile_order_rejects(spark: SparkSession, binlog: DataFrame, rejects_dir: str, late_dir: str) -> None:
+    """File the invalid orders whose entries the stream dropped as too late. Filing again adds nothing."""
+    seen = read_order_rejects(spark, rejects_dir, late_dir).select("entry_id").distinct()
+    O.order_rejects(binlog).join(seen, "entry_id", "left_anti").write.mode("append").parquet(late_dir)
+
+
 def orders_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """orders_from_change_log run as a stream, with late orders filed after it."""
+    """orders_from_change_log run as a stream, with late orders and late invalid ones filed after it."""
     root = job_folder(spark, "orders_stream")
+    binlog = read_table(spark, base_dir, "binlog_entries")
     _run_all(start_orders_stream(_binlog_stream(spark, base_dir), f"{root}/orders", f"{root}/rejects", f"{root}/_checkpoint"))
-    reconcile_orders(spark, read_table(spark, base_dir, "binlog_entries"), f"{root}/orders", f"{root}/orders_late")
+    reconcile_orders(spark, binlog, f"{root}/orders", f"{root}/orders_late")
+    reconcile_order_rejects(spark, binlog, f"{root}/rejects", f"{root}/rejects_late")
     return read_orders(spark, f"{root}/orders", f"{root}/orders_late")

@@ -15,7 +15,7 @@ from storelens.operators import orders as O
 from storelens.operators.sessions import activity as activity_rows
 from storelens.operators.sessions import sessionize
 from storelens.plans import activity, dashboard
-from storelens.plans.streams import read_orders, reconcile_orders, start_orders_stream
+from storelens.plans.streams import read_order_rejects, read_orders, reconcile_order_rejects, reconcile_orders, start_orders_stream
 from storelens.sources.tables import read_table, stream_table
 from storelens.streaming import jobs as J
 
@@ -202,10 +202,10 @@ def test_reconcile_since_a_day_reads_only_recent_logs(spark, scratch_dir):
     assert len({(r.log_date, r.mid) for r in rows}) == len(rows)
 
 
-def _order_batch(rows):
+def _order_batch(rows, amount="5.00"):
     """Order inserts made up for the test: (entry_id, executed_at)."""
     col = lambda name, value: {"name": name, "value": value, "is_null": False, "updated": True}
-    image = lambda i, at: [col("id", str(i)), col("total_amount", "5.00"), col("create_time", f"{at:%Y-%m-%d %H:%M:%S}")]
+    image = lambda i, at: [col("id", str(i)), col("total_amount", amount), col("create_time", f"{at:%Y-%m-%d %H:%M:%S}")]
     n = len(rows)
     columns = pa.list_(pa.struct({"name": pa.string(), "value": pa.string(), "is_null": pa.bool_(), "updated": pa.bool_()}))
     return pa.table({
@@ -235,6 +235,21 @@ def test_orders_that_arrive_days_late_are_filed(spark, scratch_dir):
         assert sorted(r.entry_id for r in read_orders(spark, out, late).collect()) == [1, 2, 3, 4, 5]
 
 
+def test_invalid_orders_that_arrive_days_late_are_filed(spark, scratch_dir):
+    landing, out, rejects, late = (f"{scratch_dir}/{name}" for name in ("landing", "orders", "rejects", "late"))
+    _land(landing, "binlog_entries", [
+        _order_batch([(1, t(1, 10))], "much"), _order_batch([(2, t(10, 9))]), _order_batch([(3, t(10, 10))]),
+        _order_batch([(4, t(1, 12)), (1, t(1, 10))], "much"),
+    ])
+    for q in start_orders_stream(stream_table(spark, landing, "binlog_entries"), out, rejects, f"{scratch_dir}/ck"):
+        J.run(q)
+    assert [r.entry_id for r in read_order_rejects(spark, rejects, late).collect()] == [1]
+    for _ in range(2):
+        reconcile_order_rejects(spark, spark.read.parquet(landing), rejects, late)
+        found = read_order_rejects(spark, rejects, late).collect()
+        assert sorted((r.entry_id, r.reason) for r in found) == [(1, "bad_amount"), (4, "bad_amount")]
+
+
 def test_a_delay_shorter_than_a_day_is_refused(spark, scratch_dir):
     landing = f"{scratch_dir}/landing"
     _land(landing, "app_logs", [_launch_batch(SEQUENCE[0])])
