@@ -22,15 +22,17 @@ from storelens.sources.tables import read_table, stream_table
 from storelens.streaming import jobs as J
 from storelens.operators import orders as O
 
+#: Bytes of input of one micro-batch; it bounds the batch's work, however many files the feed has.
+BATCH_SIZE = 256 * 1024 * 1024
 REJECTS_SCHEMA = "entry_id long, id string, reason string, raw string"
 
 
 def _logs_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream_table(prepare(spark), base_dir, "app_logs")
+    return stream_table(prepare(spark), base_dir, "app_logs", bytes_per_trigger=BATCH_SIZE)
 
 
 def _binlog_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream_table(prepare(spark), base_dir, "binlog_entries")
+    return stream_table(prepare(spark), base_dir, "binlog_entries", bytes_per_trigger=BATCH_SIZE)
 
 
 def _run_all(queries) -> None:

@@ -66,15 +66,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(base_dir, name))
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1, bytes_per_trigger: int | None = None) -> DataFrame:
     """Read one table's files as a stream, in file order, one file per trigger.
 
-    New files that land in the folder under the same name are picked up by the
-    next micro-batch.
+    With ``bytes_per_trigger`` a trigger takes as many files as fit in that size, and
+    one at least, so that a feed of many small files needs few triggers.
+
+    The table is one file, a folder of files, or several of either whose names begin
+    with its own. New files that land there are picked up by the next micro-batch.
     """
+    limit = ("maxBytesPerTrigger", bytes_per_trigger) if bytes_per_trigger else ("maxFilesPerTrigger", files_per_trigger)
     return (
         spark.readStream.schema(schema_of(name))
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(base_dir)
+        .option(*limit)
+        .parquet(os.path.join(base_dir, f"{name}*.parquet"))
     )

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 
 def write_epoch(df: DataFrame, path: str, epoch: int, partition_col: str | None = None) -> None:
-    w = df.write.mode("overwrite")
-    if partition_col:
-        w = w.partitionBy(partition_col)
-    w.parquet(f"{path}/epoch={epoch}")
+    """Write one micro-batch's rows; those of a date come together, in a few files and not one from every task."""
+    w = df.hint("rebalance", partition_col).write.partitionBy(partition_col) if partition_col else df.write
+    w.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
 
 def read_epochs(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from storelens.operators import app_logs as AL
 from storelens.operators import orders as O
 from storelens.operators.sessions import activity as activity_rows
 from storelens.operators.sessions import sessionize
-from storelens.plans import activity, dashboard
+from storelens.plans import activity, dashboard, streams
 from storelens.plans.streams import read_order_rejects, read_orders, reconcile_order_rejects, reconcile_orders, start_orders_stream
 from storelens.sources.tables import read_table, stream_table
 from storelens.streaming import jobs as J
@@ -255,3 +255,25 @@ def test_a_delay_shorter_than_a_day_is_refused(spark, scratch_dir):
     _land(landing, "app_logs", [_launch_batch(SEQUENCE[0])])
     with pytest.raises(ValueError, match="25 hours"):
         J.start_dau_stream(stream_table(spark, landing, "app_logs"), f"{scratch_dir}/d", f"{scratch_dir}/r", f"{scratch_dir}/c", delay="1 hour")
+
+
+@pytest.fixture(scope="module")
+def table_folders(tmp_path_factory):
+    """Feeds made up for the test, each a folder of two files."""
+    base = str(tmp_path_factory.mktemp("folders"))
+    last = _launch_batch([(3, "a", t(1, 11)), (4, "a", t(1, 11, 10))])
+    bodies = [last["body"][0].as_py(), '{"type":"event","mid":"a","evid":"item_click"}']
+    last = last.set_column(last.column_names.index("body"), "body", pa.array(bodies))
+    _land(f"{base}/app_logs.parquet", "part", [_launch_batch([(1, "a", t(1, 10)), (2, "b", t(1, 10, 5))]), last])
+    _land(f"{base}/binlog_entries.parquet", "part", [_order_batch([(1, t(1, 10))]), _order_batch([(2, t(1, 11))])])
+    return base
+
+
+DAY = dt.date(2024, 1, 1)
+
+
+@pytest.mark.parametrize("query, rows", [
+    (streams.dau_by_hour_area_stream, [(DAY, "10", None, 2)]),
+])
+def test_a_table_of_several_files_is_streamed_whole(spark, table_folders, query, rows):
+    assert sorted(tuple(r) for r in query(spark, table_folders).collect()) == rows
