@@ -19,7 +19,9 @@ def write_epoch(df: DataFrame, path: str, epoch: int, partition_col: str | None
 
 
 def read_epochs(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """All rows of an epoch table (schema without ``epoch``); optionally only older epochs."""
+    """All rows of an epoch table (schema without ``epoch``); optionally only older epochs. None before the first epoch."""
+    if not has_epochs(spark, path):
+        return spark.createDataFrame([], f"{schema}, epoch bigint")
     df = spark.read.schema(f"{schema}, epoch bigint").option("basePath", path).parquet(path)
     if before is not None:
         df = df.where(F.col("epoch") < F.lit(before))

@@ -274,6 +274,15 @@ DAY = dt.date(2024, 1, 1)
 
 @pytest.mark.parametrize("query, rows", [
     (streams.dau_by_hour_area_stream, [(DAY, "10", None, 2)]),
+    (streams.device_sessions, [
+        ("a", naive(t(1, 10)), naive(t(1, 10)), 1, 1, 0), ("a", naive(t(1, 11)), naive(t(1, 11, 10)), 2, 1, 1),
+        ("b", naive(t(1, 10, 5)), naive(t(1, 10, 5)), 1, 1, 0),
+    ]),
 ])
 def test_a_table_of_several_files_is_streamed_whole(spark, table_folders, query, rows):
     assert sorted(tuple(r) for r in query(spark, table_folders).collect()) == rows
+
+
+def test_a_feed_without_activity_has_no_sessions(spark, scratch_dir):
+    _land(scratch_dir, "app_logs", [_launch_batch([])])
+    assert streams.device_sessions(spark, scratch_dir).collect() == []
