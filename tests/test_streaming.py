@@ -278,6 +278,7 @@ DAY = dt.date(2024, 1, 1)
         ("a", naive(t(1, 10)), naive(t(1, 10)), 1, 1, 0), ("a", naive(t(1, 11)), naive(t(1, 11, 10)), 2, 1, 1),
         ("b", naive(t(1, 10, 5)), naive(t(1, 10, 5)), 1, 1, 0),
     ]),
+    (streams.device_sessions_daily_summary, [(DAY, 3, 0.0, 4 / 3)]),
 ])
 def test_a_table_of_several_files_is_streamed_whole(spark, table_folders, query, rows):
     assert sorted(tuple(r) for r in query(spark, table_folders).collect()) == rows
