@@ -279,6 +279,7 @@ DAY = dt.date(2024, 1, 1)
         ("b", naive(t(1, 10, 5)), naive(t(1, 10, 5)), 1, 1, 0),
     ]),
     (streams.device_sessions_daily_summary, [(DAY, 3, 0.0, 4 / 3)]),
+    (streams.event_stream_minute_counts, [(naive(t(1, 11, 10)), "item_click", 1, 1)]),
 ])
 def test_a_table_of_several_files_is_streamed_whole(spark, table_folders, query, rows):
     assert sorted(tuple(r) for r in query(spark, table_folders).collect()) == rows
