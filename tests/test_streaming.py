@@ -280,6 +280,7 @@ DAY = dt.date(2024, 1, 1)
     ]),
     (streams.device_sessions_daily_summary, [(DAY, 3, 0.0, 4 / 3)]),
     (streams.event_stream_minute_counts, [(naive(t(1, 11, 10)), "item_click", 1, 1)]),
+    (streams.live_daily_totals, [(DAY, 2, 2, 10.0)]),
 ])
 def test_a_table_of_several_files_is_streamed_whole(spark, table_folders, query, rows):
     assert sorted(tuple(r) for r in query(spark, table_folders).collect()) == rows
