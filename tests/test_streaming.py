@@ -282,6 +282,7 @@ DAY = dt.date(2024, 1, 1)
     (streams.event_stream_minute_counts, [(naive(t(1, 11, 10)), "item_click", 1, 1)]),
     (streams.live_daily_totals, [(DAY, 2, 2, 10.0)]),
     (streams.live_hourly_buckets, [(naive(t(1, 10)), 2, 2, 2), (naive(t(1, 11)), 1, 1, 0)]),
+    (streams.order_amount_stream_hourly, [(DAY, "10", 1, 5.0), (DAY, "11", 1, 5.0)]),
 ])
 def test_a_table_of_several_files_is_streamed_whole(spark, table_folders, query, rows):
     assert sorted(tuple(r) for r in query(spark, table_folders).collect()) == rows
