@@ -15,24 +15,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.operators.ranking import global_row_number
+from storelens.session import checkpoint_root
 
 EVENT_KINDS = ["item_click", "comment_add", "cart_add", "favor_add", "coupon_get"]
 # Implicit-feedback weight of each event kind for recommendations.
 FEEDBACK_WEIGHTS = {"item_click": 1.0, "favor_add": 2.0, "cart_add": 3.0}
 
 
-def device_profiles(launches: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per device: launch and event counts, event mix, active days, hours and pages."""
+#: Received logs per task when copies are dropped. It bounds a task's memory whatever the size of the feed.
+LOGS_PER_TASK = 200_000
+
+
+def device_profiles(launches: DataFrame, events: DataFrame, logs: int) -> DataFrame:
+    """One row per device: launch and event counts, event mix, active days, hours and pages.
+
+    ``logs`` is the number of received logs: the more there are, the more tasks share in dropping copies.
+    """
     acts = launches.select("mid", "log_id", "log_date", "log_hour", F.lit(None).cast("string").alias("evid"),
                            F.lit(None).cast("int").alias("pgid"), F.lit(1).alias("is_launch")).unionByName(
         events.select("mid", "log_id", "log_date", "log_hour", "evid", "pgid", F.lit(0).alias("is_launch"))
-    ).dropDuplicates(["log_id"])
+    ).repartition(logs // LOGS_PER_TASK + 1, "log_id").dropDuplicates(["log_id"])
     n_events = F.count_if(F.col("is_launch") == 0)
     aggs = [
         F.count_if(F.col("is_launch") == 1).alias("launches"),
         n_events.alias("events"),
         F.count_distinct("log_date").alias("active_days"),
-        F.count_distinct("log_hour").alias("active_hours"),
+        F.bit_count(F.bit_or(F.expr("shiftleft(1, int(log_hour))"))).cast("long").alias("active_hours"),
         F.count_distinct("pgid").alias("pages"),
     ] + [F.count_if(F.col("evid") == k).alias(f"n_{k}") for k in EVENT_KINDS]
     prof = acts.groupBy("mid").agg(*aggs)
@@ -46,8 +54,12 @@ PROFILE_FEATURES = ["launches", "events", "active_days", "active_hours", "pages"
 
 
 def cluster_devices(profiles: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
-    """K-means over standardized log-scaled profiles: (mid, cluster, features...)."""
-    logged = profiles.select(
+    """K-means over standardized log-scaled profiles: (mid, cluster, features...).
+
+    Every round reads the profiles again, so they are computed once and stored.
+    """
+    checkpoint_root(profiles.sparkSession)
+    logged = profiles.checkpoint(eager=True).select(
         "mid", *PROFILE_FEATURES,
         *[F.log1p(F.col(c).cast("double")).alias(f"_l_{c}") for c in PROFILE_FEATURES],
     )

@@ -64,7 +64,7 @@ def device_user_components(spark: SparkSession, base_dir: str) -> DataFrame:
 def device_behavior_clusters(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Devices clustered by activity profile (launches, event mix, active days and hours, pages)."""
     logs = _logs(spark, base_dir)
-    return M.cluster_devices(M.device_profiles(AL.launches(logs), AL.events(logs)), k)
+    return M.cluster_devices(M.device_profiles(AL.launches(logs), AL.events(logs), logs.count()), k)
 
 
 def item_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:

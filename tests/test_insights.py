@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import app_logs as AL
 from storelens.operators import graphs as G
+from storelens.operators import models as M
 from storelens.plans import insights, orders
 from storelens.sources.tables import read_table
 
@@ -129,6 +130,35 @@ def test_clusters_cover_every_active_device(spark, sf):
     assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
 
 
+def test_device_profiles_of_copied_logs(spark, monkeypatch):
+    monkeypatch.setattr(M, "LOGS_PER_TASK", 2)
+    # Logs made up for the test: (log_id, device, day, hour, event kind, page).
+    logs = [(1, "a", 1, "00", "item_click", 3), (1, "a", 1, "00", "item_click", 3), (2, "a", 2, "23", "cart_add", 3), (3, "b", 1, "23", None, None)]
+    rows = spark.createDataFrame(logs, "log_id long, mid string, day int, log_hour string, evid string, pgid int")
+    rows = rows.withColumn("log_date", F.make_date(F.lit(2024), F.lit(1), "day"))
+    launches = rows.where("day = 1").withColumn("log_id", F.col("log_id") + 10)
+    profiles = M.device_profiles(launches, rows, 7)
+    got = sorted(tuple(r)[:7] for r in profiles.collect())
+    assert got == [("a", 1, 2, 2, 2, 1, 0.5), ("b", 1, 1, 1, 1, 0, 0.0)]
+    parts = rows.sparkSession._jvm.PythonSQLUtils.explainString(profiles._jdf.queryExecution(), "simple")
+    assert "hashpartitioning(log_id" in parts and ", 4), REPARTITION_BY_NUM" in parts  # as many tasks as the logs need
+
+
+def test_clustering_computes_the_profiles_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(n):
+        computed.add(1)
+        return n
+
+    profiles = spark.range(40).select(
+        F.col("id").cast("string").alias("mid"), counted("id").alias("launches"), *[(F.col("id") % 7).alias(c) for c in M.PROFILE_FEATURES[1:]]
+    )
+    assert M.cluster_devices(profiles, 3).count() == 40
+    assert computed.value == 40
+
+
 def test_stored_sketches_merge_to_the_same_estimate(spark, sf):
     from storelens.operators import sketches as K
 
