@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storelens.llm import archives, bpe_codec, decontamination, line_dedup, personal_data, quality_rules, secret_scan, simhash, token_counts, toxicity
+from storelens.llm.words import WORD
+from tests.llm.test_text_lines import without_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, n string, start string"
 PROSE = "the quick brown fox jumps over the lazy dog while seven wise owls watch from an old oak tree near our quiet river bank today"
@@ -110,6 +112,30 @@ def test_few_copied_passages_keep_over_a_fifth_of_their_words(spark):
     assert sum(len(left[400 + i] & set(p)) > 10 for i, p in enumerate(passages)) < 60
 
 
+def test_line_removal_needs_no_python_workers(spark):
+    docs = documents(spark, [PROSE, PROSE])
+    for result in (line_dedup.line_windows(docs), line_dedup.remove_repeated_lines(docs)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "Scan" in plan and not re.search("Arrow|Python|Pandas", plan)
+
+
+def test_words_and_lines_are_removed_as_in_a_plain_version(spark):
+    pick = random.Random(4)
+    parts = ["a", "b", "é", " ", "\n", "\t", "\r", "cd ", "\n\n"]
+    rows, want = [], []
+    for _ in range(400):
+        text = "".join(pick.choices(parts, k=pick.choice([1, 5, 30])))
+        counts = [n for line in text.split("\n") if (n := len(re.findall(WORD, line)))]
+        lines = [i for i in range(len(counts)) if pick.random() < 0.3]
+        words = [i for i in range(sum(counts)) if pick.random() < 0.4]
+        of_lines = {sum(counts[:i]) + k for i in lines for k in range(counts[i])}
+        rows.append((len(rows), text, lines, words))
+        want.append(without_words(text, of_lines | set(words)))
+    table = spark.createDataFrame(rows, "i int, text string, own array<int>, wrapped array<int>")
+    got = table.select("i", line_dedup._without(F.col("text"), F.col("own"), F.col("wrapped")).alias("rest")).orderBy("i").collect()
+    assert [r.rest for r in got] == want
+
+
 def test_repeated_words_equal_a_count_by_hand(spark):
     pick = random.Random(2)
     texts = [" ".join(pick.choices("abc", k=pick.randint(0, 60))) for _ in range(60)]
