@@ -13,6 +13,9 @@ wrapped alike wherever it stands, be it several lines or the middle of one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ LINE_WORDS = 5
 WINDOW_WORDS = LINES * LINE_WORDS
 #: Wrapped lines start behind a word whose hash is the least among this many words on either side.
 REACH = 2
+#: Repeated windows are picked out in so many shares of all windows, one after the other. Only one is shuffled at a time.
+SHARES = 2
 
 #: Rows equal in doc_id and text are one document.
 _KEY = ["its_id", "its_hash"]
@@ -74,6 +79,18 @@ def line_windows(documents: DataFrame) -> DataFrame:
     return windows.select(*_KEY, F.xxhash64(*its).alias("hash"), F.hash(*its).alias("check"), wrapped.alias("wrapped"), at.alias("at"))
 
 
+def _repeated_windows(documents: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The rows of ``line_windows`` whose first hash occurs more than once, written by ``store``.
+
+    Very few of them are windows that occur once; the second hash tells these later, among far fewer rows.
+    """
+    with tables.passing(documents.sparkSession) as store_here:
+        windows = store_here(line_windows(documents), "line-windows")
+        several = store_here(windows.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
+        shares = [windows.where(F.pmod("hash", F.lit(SHARES)) == i) for i in range(SHARES)]
+        return reduce(DataFrame.union, [store(share.join(tables.growing(several), "hash", "left_semi"), "repeated-windows") for share in shares])
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """Per document with repeated text, the numbers of its own lines and of its wrapped words to remove.
 
@@ -81,18 +98,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     the earliest in its text. Finding it is an aggregate that combines before the
     shuffle, so a passage found in a third of all documents loads no single task.
     """
-    windows = tables.stored(line_windows(documents), "line-windows")
-    same = lambda prefix: (F.col("hash") == F.col(f"{prefix}_hash")) & (F.col("check") == F.col(f"{prefix}_check"))
-    named = lambda prefix: [F.col("hash").alias(f"{prefix}_hash"), F.col("check").alias(f"{prefix}_check")]
-    # Tables are stored before they are joined, so that Spark knows their sizes and can split a skewed join.
-    times = windows.groupBy("hash", "check").agg(F.count(F.lit(1)).alias("times"))
-    several = tables.stored(times.where("times > 1").select(*named("several")), "repeated-windows")
-    found = tables.stored(windows.join(tables.growing(several), same("several")).select(windows.columns), "repeated-places")
     place = F.struct(F.col("its_id").isNull(), *_KEY, "at")
-    first = tables.stored(found.groupBy("hash", "check").agg(F.min(place).alias("first")).select(*named("first"), "first"), "first-places")
-    later = found.join(tables.growing(first), same("first")).where(~place.eqNullSafe(F.col("first")))
     of_kind = lambda wrapped: F.sort_array(F.collect_set(F.when(F.col("wrapped") == wrapped, F.col("at"))))
-    starts = later.groupBy(*_KEY).agg(of_kind(False).alias("own"), of_kind(True).alias("wrapped"))
 
     def covered(name: str, n: int) -> Column:
         """The numbers in windows of ``n``, each once: a window ends early where the next one starts."""
@@ -104,7 +111,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         # Bound, so that the starts are not sorted again for each of them.
         return bind(F.col(name), numbers).alias(name)
 
-    return starts.select(*_KEY, covered("own", LINES), covered("wrapped", WINDOW_WORDS))
+    # Tables are stored before they are joined, so that Spark knows their sizes and can split a skewed join.
+    with tables.passing(documents.sparkSession) as store:
+        found = _repeated_windows(documents, store)
+        first = store(found.groupBy("hash", "check").agg(F.min(place).alias("first")), "first-places")
+        later = found.join(tables.growing(first), ["hash", "check"]).where(~place.eqNullSafe(F.col("first")))
+        starts = later.groupBy(*_KEY).agg(of_kind(False).alias("own"), of_kind(True).alias("wrapped"))
+        return tables.stored(starts.select(*_KEY, covered("own", LINES), covered("wrapped", WINDOW_WORDS)), "repeated-lines")
 
 
 def _pieces(text: Column) -> Column:
@@ -162,7 +175,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     text stays null. Words that stay keep the white space around them. Removed lines are
     counted as they stood in the text or as wrapped, whichever are more.
     """
-    repeated = tables.stored(repeated_lines(documents), "repeated-lines")
+    repeated = repeated_lines(documents)
     rows = documents.select(F.struct(*documents.columns).alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("its_id")) & (F.xxhash64("row.text") == F.col("its_hash"))
     text = F.when(F.col("own").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("own"), F.col("wrapped")))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from storelens.session import job_folder, prepare
 #: far below Spark's default: a thousand of them fit any worker's memory.
 ARROW_ROWS = 1000
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables, with the session set up for text work."""
@@ -27,10 +31,36 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage, survives the loss of an executor, and gives Spark
     the exact size of the data for its choice of joins.
     """
-    spark = df.sparkSession
-    path = job_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, job_folder(df.sparkSession, name))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP, None)
+    # Else the shuffle files of every step stay on disk until the driver happens to collect its garbage.
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(_CLEANUP) if before is None else conf.set(_CLEANUP, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like ``stored``, for results that only the steps inside need: at the end the folders it made go."""
+    made = []
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        made.append(job_folder(spark, name))
+        return _written(df, made[-1])
+
+    try:
+        yield store
+    finally:
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def growing(df: DataFrame) -> DataFrame:
