device_sessions: parse each later micro-batch once

Symptom: From the second micro-batch on, device_sessions read and parsed the feed's rows twice, once to find the batch's days and once for its new rows.
Evidence: 1.9 million logs in four micro-batches of up to 14 MB, on 3 executors of 2 cores: 10.3 million rows read, and in each later batch two stages that parsed the same logs.
Fix: A later batch's parsed rows are persisted until its new ones are stored. Its days are collected from them and choose the partitions of earlier log ids to read, in place of a join. Launches and events still read the batch once each.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1135 -> 994 s, shuffle 2.02 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.84 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 180 -> 180 MB; at 6 GB of input CPU 6931 -> 4706 s, shuffle 22.54 -> 16.51 GB, spill 0.00 -> 0.00 GB, read 34.91 -> 33.13 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 180 -> 180 MB; with hot keys, at 1 GB of input CPU 990 -> 955 s, shuffle 2.02 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.84 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 180 -> 180 MB.

@@ -40,16 +40,23 @@ def fresh_keys(spark: SparkSession, path: str, rows: DataFrame, keys: list[str],
 
     The earlier epochs are read only for the partitions (days) the batch
     touches, and the batch is reduced to one row per key before the anti
-    join, so the work follows the batch, not the table.
+    join, so the work follows the batch, not the table. When there are earlier
+    epochs, ``rows`` is read twice, first for its days: see ``keep_if_reread``.
     """
     batch = rows.dropDuplicates(keys)
     if not has_epochs(spark, path):
         return batch
-    touched = batch.select(part_col).distinct()
-    seen = read_epochs(spark, path, schema, before=epoch).join(touched, part_col, "left_semi").select(*keys)
+    day = F.col(part_col).cast("string")  # Python has no dates after the year 9999
+    days = [r[0] for r in rows.select(day).distinct().collect()]
+    seen = read_epochs(spark, path, schema, before=epoch).where(day.isin(days)).select(*keys)
     return batch.join(seen, keys, "left_anti")
 
 
+def keep_if_reread(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """``rows``, persisted if ``fresh_keys`` will read them twice, so that a feed is read and parsed once."""
+    return rows.persist() if has_epochs(spark, path) else rows
+
+
 def summed(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Current value of each group: the sum of its increments over all epochs."""
     return df.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])

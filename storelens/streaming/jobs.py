@@ -28,7 +28,7 @@ from storelens.operators import orders as O
 from storelens.operators.sessions import activity as activity_rows
 from storelens.operators.sessions import hourly_fragments, merge_fragments
 from storelens.sources.sinks import append_partitioned
-from storelens.streaming.epochs import fresh_keys, has_epochs, read_epochs, summed, write_epoch
+from storelens.streaming.epochs import fresh_keys, has_epochs, keep_if_reread, read_epochs, summed, write_epoch
 
 DEFAULT_DELAY = "30 hours"
 #: A device-day's state must outlive its day, or the device would count twice.
@@ -381,8 +381,10 @@ def start_sessions(raw_logs: DataFrame, root: str, checkpoint: str, gap_minutes:
 
     def batch(df: DataFrame, epoch: int) -> None:
         rows = activity_rows(AL.launches(df), AL.events(df)).withColumn("log_date", F.to_date("t"))
+        rows = keep_if_reread(spark, f"{root}/log_ids", rows)
         new = fresh_keys(spark, f"{root}/log_ids", rows, ["log_id"], "log_date", SEEN_LOG_SCHEMA, epoch).persist()
         write_epoch(new, f"{root}/log_ids", epoch, "log_date")
+        rows.unpersist()
         first = new.agg(F.min("t")).first()[0]
         if first is None:
             new.unpersist()

@@ -188,6 +188,41 @@ def test_sessions_bridge_when_a_late_row_fills_the_gap(spark, scratch_dir):
     ]
 
 
+def _feed_of_repeats(landing):
+    """Three files of events and launches made up for the test; later files repeat logs and bring late ones."""
+    files = [
+        [(1, "a", t(1, 10)), (2, "a", t(1, 10, 20)), (3, "b", t(2, 9)), (3, "b", t(2, 9))],
+        [(2, "a", t(1, 10, 20)), (4, "a", t(1, 10, 20, 5)), (5, "c", t(12, 9)), (6, "a", t(1, 9, 40))],
+        [(5, "c", t(12, 9)), (7, "c", t(12, 9, 0, 30)), (3, "b", t(2, 9)), (1, "a", t(1, 10))],
+    ]
+    tables = []
+    for rows in files:
+        logs = _launch_batch(rows)
+        # Logs with an even id are events, some of them without a kind.
+        kind = {2: ',"evid":"click"', 4: ',"evid":"click"', 6: ""}
+        bodies = [f'{{"type":"event","mid":"{m}"{kind[i]}}}' if i in kind else f'{{"type":"startup","mid":"{m}"}}' for i, m, _ in rows]
+        tables.append(logs.set_column(logs.column_names.index("body"), "body", pa.array(bodies)))
+    _land(landing, "app_logs", tables)
+
+
+def _rows_read(query):
+    """Rows that each micro-batch read from the feed; a row read twice counts twice."""
+    return [p.numInputRows for p in query.recentProgress if p.numInputRows]
+
+
+def test_sessions_read_a_later_batch_no_more_often_than_the_first(spark, scratch_dir):
+    landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    _feed_of_repeats(landing)
+    query = J.run(J.start_sessions(stream_table(spark, landing, "app_logs"), root, f"{root}/ck"))
+    assert _rows_read(query) == [8, 8, 8]  # four logs a file, once for launches and once for events
+    got = sorted(tuple(r) for r in J.read_sessions(spark, root).collect())
+    assert got == [
+        ("a", naive(t(1, 9, 40)), naive(t(1, 10, 20, 5)), 4, 1, 3),
+        ("b", naive(t(2, 9)), naive(t(2, 9)), 1, 1, 0),
+        ("c", naive(t(12, 9)), naive(t(12, 9, 0, 30)), 2, 2, 0),
+    ]
+
+
 def test_reconcile_since_a_day_reads_only_recent_logs(spark, scratch_dir):
     landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/out"
     _land(landing, "app_logs", [_launch_batch(b) for b in SEQUENCE])
