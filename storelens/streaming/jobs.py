@@ -230,8 +230,10 @@ def start_event_minutes(raw_logs: DataFrame, root: str, checkpoint: str, once: b
             "log_id", "mid", "evid", F.date_trunc("minute", "event_time").alias("bucket_start"), "log_date",
             F.coalesce("evid", F.lit("\u0000")).alias("evid_key"),
         )
+        rows = keep_if_reread(spark, f"{root}/events", rows)
         ev = fresh_keys(spark, f"{root}/events", rows, ["log_id"], "log_date", EVENT_SCHEMA + ", evid_key string", epoch).persist()
         write_epoch(ev, f"{root}/events", epoch, "log_date")
+        rows.unpersist()
         pairs = fresh_keys(
             spark, f"{root}/pairs", ev.select("bucket_start", "evid_key", "mid", "log_date"),
             ["bucket_start", "evid_key", "mid"], "log_date", EVENT_PAIR_SCHEMA, epoch,

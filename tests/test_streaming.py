@@ -223,6 +223,15 @@ def test_sessions_read_a_later_batch_no_more_often_than_the_first(spark, scratch
     ]
 
 
+def test_event_minutes_read_every_batch_once(spark, scratch_dir):
+    landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    _feed_of_repeats(landing)
+    query = J.run(J.start_event_minutes(stream_table(spark, landing, "app_logs"), root, f"{root}/ck"))
+    assert _rows_read(query) == [4, 4, 4]
+    got = sorted(tuple(r) for r in J.read_event_minutes(spark, root).collect())
+    assert got == [(naive(t(1, 9, 40)), None, 1, 1), (naive(t(1, 10, 20)), "click", 2, 1)]
+
+
 def test_reconcile_since_a_day_reads_only_recent_logs(spark, scratch_dir):
     landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/out"
     _land(landing, "app_logs", [_launch_batch(b) for b in SEQUENCE])
