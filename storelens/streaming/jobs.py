device_sessions_daily_summary: store only the ids of logs already counted

Symptom: The job behind the daily summary shuffled and stored every log's device, time and type in a table that is only read for log ids.
Evidence: 1.9 million logs in four micro-batches of up to 14 MB, on 3 executors of 2 cores: storing that table shuffled about 11 MB of each batch's 50 MB.
Fix: The table of seen logs holds the log id and its day, which is all that later batches look up. Tables written before can still be read.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1348 -> 1185 s, shuffle 2.05 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.84 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 180 -> 180 MB; at 6 GB of input CPU 7733 -> 5685 s, shuffle 22.73 -> 16.70 GB, spill 0.00 -> 0.00 GB, read 34.91 -> 33.13 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 180 -> 180 MB; with hot keys, at 1 GB of input CPU 1240 -> 1060 s, shuffle 2.05 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.84 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 180 -> 180 MB.

@@ -349,7 +349,6 @@ def read_live_totals(spark: SparkSession, root: str) -> DataFrame:
 
 SESSION_ROW_SCHEMA = "mid string, session_start timestamp, session_end timestamp, items bigint, launches bigint, end_date date"
 REMOVED_SCHEMA = "mid string, session_start timestamp, end_date date"
-SEEN_LOG_SCHEMA = "log_id bigint, mid string, t timestamp, is_launch int, log_date date"
 
 
 def _live_sessions(spark: SparkSession, root: str, before: int | None = None, from_date=None) -> DataFrame:
@@ -384,8 +383,8 @@ def start_sessions(raw_logs: DataFrame, root: str, checkpoint: str, gap_minutes:
     def batch(df: DataFrame, epoch: int) -> None:
         rows = activity_rows(AL.launches(df), AL.events(df)).withColumn("log_date", F.to_date("t"))
         rows = keep_if_reread(spark, f"{root}/log_ids", rows)
-        new = fresh_keys(spark, f"{root}/log_ids", rows, ["log_id"], "log_date", SEEN_LOG_SCHEMA, epoch).persist()
-        write_epoch(new, f"{root}/log_ids", epoch, "log_date")
+        new = fresh_keys(spark, f"{root}/log_ids", rows, ["log_id"], "log_date", LOG_KEY_SCHEMA, epoch).persist()
+        write_epoch(new.select("log_id", "log_date"), f"{root}/log_ids", epoch, "log_date")
         rows.unpersist()
         first = new.agg(F.min("t")).first()[0]
         if first is None:

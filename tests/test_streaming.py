@@ -215,6 +215,7 @@ def test_sessions_read_a_later_batch_no_more_often_than_the_first(spark, scratch
     _feed_of_repeats(landing)
     query = J.run(J.start_sessions(stream_table(spark, landing, "app_logs"), root, f"{root}/ck"))
     assert _rows_read(query) == [8, 8, 8]  # four logs a file, once for launches and once for events
+    assert set(spark.read.parquet(f"{root}/log_ids").columns) == {"log_id", "log_date", "epoch"}  # what tells a repeated log
     got = sorted(tuple(r) for r in J.read_sessions(spark, root).collect())
     assert got == [
         ("a", naive(t(1, 9, 40)), naive(t(1, 10, 20, 5)), 4, 1, 3),
