@@ -211,9 +211,6 @@ def read_hourly_buckets(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ event minutes
 
-EVENT_SCHEMA = "log_id bigint, mid string, evid string, bucket_start timestamp, log_date date"
-
-
 EVENT_PAIR_SCHEMA = "bucket_start timestamp, evid_key string, mid string, log_date date"
 
 
@@ -231,8 +228,8 @@ def start_event_minutes(raw_logs: DataFrame, root: str, checkpoint: str, once: b
             F.coalesce("evid", F.lit("\u0000")).alias("evid_key"),
         )
         rows = keep_if_reread(spark, f"{root}/events", rows)
-        ev = fresh_keys(spark, f"{root}/events", rows, ["log_id"], "log_date", EVENT_SCHEMA + ", evid_key string", epoch).persist()
-        write_epoch(ev, f"{root}/events", epoch, "log_date")
+        ev = fresh_keys(spark, f"{root}/events", rows, ["log_id"], "log_date", LOG_KEY_SCHEMA, epoch).persist()
+        write_epoch(ev.select("log_id", "log_date"), f"{root}/events", epoch, "log_date")
         rows.unpersist()
         pairs = fresh_keys(
             spark, f"{root}/pairs", ev.select("bucket_start", "evid_key", "mid", "log_date"),

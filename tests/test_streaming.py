@@ -229,6 +229,7 @@ def test_event_minutes_read_every_batch_once(spark, scratch_dir):
     _feed_of_repeats(landing)
     query = J.run(J.start_event_minutes(stream_table(spark, landing, "app_logs"), root, f"{root}/ck"))
     assert _rows_read(query) == [4, 4, 4]
+    assert set(spark.read.parquet(f"{root}/events").columns) == {"log_id", "log_date", "epoch"}  # what tells a repeated event
     got = sorted(tuple(r) for r in J.read_event_minutes(spark, root).collect())
     assert got == [(naive(t(1, 9, 40)), None, 1, 1), (naive(t(1, 10, 20)), "click", 2, 1)]
 
